@@ -28,6 +28,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +36,7 @@ from bizlens import DEFAULT_AS_OF
 from bizlens.functions.calendar import add_months, as_date, business_hours, month_start
 from bizlens.functions.text import full_name, placeholder_to, yes_no
 from bizlens.operators.idlists import containment_bridge, split_members
+from bizlens.session import checkpointed
 from bizlens.sources.sinks import dataset_namespace, overwrite_partitions, replace_table, table_location
 from bizlens.sources.tables import Tables
 
@@ -166,22 +168,43 @@ class LeadScoring:
     """All intermediate relations of lead scoring for a scope, built lazily."""
 
     def __init__(self, leads: DataFrame, customers: DataFrame, interactions: DataFrame,
-                 scope: ScoringScope, business_hours_clamp: bool = False):
+                 scope: ScoringScope, business_hours_clamp: bool = False, materialize: bool = True):
         self.scope = scope
+        self.materialize = materialize
         self.clamp = business_hours_clamp
         self.leads = leads
         self.customers = customers
         self.tagged = interactions.filter(F.col("products") == INTERACTION_TAG)
         self._cache: dict[str, DataFrame] = {}
+        self._persisted: list[DataFrame] = []
 
-    def _memo(self, name, build):
+    def _memo(self, name, build, keep: str | None = None):
+        """Build each relation once.
+
+        ``keep='cache'`` persists a relation that several steps read and that is
+        cheap to rebuild if an executor is lost (lead- and list-level rows);
+        ``keep='checkpoint'`` writes the large interaction-level relation to the
+        shared checkpoint folder, cutting its lineage.
+        """
         if name not in self._cache:
-            self._cache[name] = build()
+            df = build()
+            if keep == "cache" and self.materialize:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+                self._persisted.append(df)
+            elif keep == "checkpoint" and self.materialize:
+                df = checkpointed(df)
+            self._cache[name] = df
         return self._cache[name]
 
+    def release(self) -> None:
+        """Drop the cached relations once the results have been written."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
+
     @property
     def eligible(self) -> DataFrame:
-        return self._memo("eligible", lambda: eligible_leads(self.leads, self.customers, self.scope))
+        return self._memo("eligible", lambda: eligible_leads(self.leads, self.customers, self.scope), "cache")
 
     @property
     def bridge(self) -> DataFrame:
@@ -192,7 +215,7 @@ class LeadScoring:
                 (F.col("product") == SCORED_PRODUCT) & (self.scope.in_months(date) | self.scope.eligible_range(date))
             ).select("leadid")
             return containment_bridge(self.tagged.select("customer_ids"), ids)
-        return self._memo("bridge", build)
+        return self._memo("bridge", build, "cache")
 
     @property
     def matched_lists(self) -> DataFrame:
@@ -237,7 +260,7 @@ class LeadScoring:
             return events.join(self.lead_lists, "customer_ids").filter(F.col("date") >= F.col("date_entered")).select(
                 "score_month", "leadid", "date_entered", "date", "interaction", "status"
             )
-        return self._memo("hits", build)
+        return self._memo("hits", build, "checkpoint")
 
     @property
     def first_responses(self) -> DataFrame:
@@ -299,7 +322,7 @@ class LeadScoring:
                 F.lit("None").alias("previous_leadids"),
             )
             return in_lists.unionByName(alone)
-        return self._memo("history", build)
+        return self._memo("history", build, "cache")
 
     @property
     def interaction_counts(self) -> DataFrame:
@@ -426,8 +449,11 @@ def lead_score_load(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -
     The new version becomes visible only after it is fully written; the stored
     table is returned and exposed as the ``lead_scores`` SQL view.
     """
-    return replace_table(lead_scores(spark, source_dir, as_of), SCORE_TABLE, view=SCORE_TABLE,
-                         namespace=dataset_namespace(source_dir))
+    scoring = _scoring(spark, source_dir, as_of)
+    stored = replace_table(scoring.scores.drop("score_month"), SCORE_TABLE, view=SCORE_TABLE,
+                           namespace=dataset_namespace(source_dir))
+    scoring.release()
+    return stored
 
 
 def lead_score_quarantine(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -448,12 +474,14 @@ def lead_score_backfill(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     """
     t = Tables(spark, source_dir)
     scope = ScoringScope.months(first_month, as_date(as_of))
-    rows = LeadScoring(t.leads, t.customers, t.interactions, scope).scores.select(
+    scoring = LeadScoring(t.leads, t.customers, t.interactions, scope)
+    rows = scoring.scores.select(
         "score_month", "leadid", "first_response_hours", "is_returning", "previous_leadids",
         "total_interactions", "lead_quality", "lead_total_score",
     )
     path = table_location(spark, BACKFILL_TABLE, dataset_namespace(source_dir))
     overwrite_partitions(rows, path, ["score_month"])
+    scoring.release()
     stored = spark.read.parquet(path)
     return stored.filter(
         (F.col("score_month") >= F.lit(scope.first_month)) & (F.col("score_month") <= F.lit(scope.last_month))
