@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from bizlens import DEFAULT_AS_OF
 from bizlens.functions.calendar import add_months, as_date, business_hours, month_start
+from bizlens.functions.sql import register_sql_functions
 from bizlens.functions.text import full_name, placeholder_to, yes_no
 from bizlens.operators.idlists import containment_bridge, split_members
 from bizlens.session import checkpointed
@@ -168,7 +169,7 @@ class LeadScoring:
     """All intermediate relations of lead scoring for a scope, built lazily."""
 
     def __init__(self, leads: DataFrame, customers: DataFrame, interactions: DataFrame,
-                 scope: ScoringScope, business_hours_clamp: bool = False, materialize: bool = True):
+                 scope: ScoringScope, business_hours_clamp: bool = False, materialize: bool | str = False):
         self.scope = scope
         self.materialize = materialize
         self.clamp = business_hours_clamp
@@ -181,13 +182,17 @@ class LeadScoring:
     def _memo(self, name, build, keep: str | None = None):
         """Build each relation once.
 
-        ``keep='cache'`` persists a relation that several steps read and that is
-        cheap to rebuild if an executor is lost (lead- and list-level rows);
-        ``keep='checkpoint'`` writes the large interaction-level relation to the
-        shared checkpoint folder, cutting its lineage.
+        With ``materialize`` set, relations that several later steps read are
+        computed once: ``keep='checkpoint'`` writes them to the shared checkpoint
+        folder and reads them back (lineage cut), and ``materialize='cache'``
+        persists all of them in executor memory instead; call ``release()`` after
+        the results are written.  Without it the plan stays one lazy query, in
+        which Spark reuses identical shuffle stages.
         """
         if name not in self._cache:
             df = build()
+            if keep and self.materialize == "cache":
+                keep = "cache"
             if keep == "cache" and self.materialize:
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
                 self._persisted.append(df)
@@ -204,7 +209,7 @@ class LeadScoring:
 
     @property
     def eligible(self) -> DataFrame:
-        return self._memo("eligible", lambda: eligible_leads(self.leads, self.customers, self.scope), "cache")
+        return self._memo("eligible", lambda: eligible_leads(self.leads, self.customers, self.scope), "checkpoint")
 
     @property
     def bridge(self) -> DataFrame:
@@ -215,7 +220,7 @@ class LeadScoring:
                 (F.col("product") == SCORED_PRODUCT) & (self.scope.in_months(date) | self.scope.eligible_range(date))
             ).select("leadid")
             return containment_bridge(self.tagged.select("customer_ids"), ids)
-        return self._memo("bridge", build, "cache")
+        return self._memo("bridge", build, "checkpoint")
 
     @property
     def matched_lists(self) -> DataFrame:
@@ -322,7 +327,7 @@ class LeadScoring:
                 F.lit("None").alias("previous_leadids"),
             )
             return in_lists.unionByName(alone)
-        return self._memo("history", build, "cache")
+        return self._memo("history", build, "checkpoint")
 
     @property
     def interaction_counts(self) -> DataFrame:
@@ -398,12 +403,16 @@ def with_flags_and_score(rows: DataFrame) -> DataFrame:
 # Jobs over a folder of extracts
 # ---------------------------------------------------------------------------
 
-def _scoring(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> LeadScoring:
+def _scoring(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, materialize: bool | str = False) -> LeadScoring:
     t = Tables(spark, source_dir)
-    return LeadScoring(t.leads, t.customers, t.interactions, ScoringScope.current(as_of))
+    return LeadScoring(t.leads, t.customers, t.interactions, ScoringScope.current(as_of), materialize=materialize)
 
 
 def matched_interactions(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """This month's matched interactions; also registers them as the SQL table function
+    ``matched_interactions(as_of)`` (and ``business_hours``) for ad-hoc SQL."""
+    t = Tables(spark, source_dir)
+    register_sql_functions(spark, t.leads, t.interactions)
     return _scoring(spark, source_dir, as_of).matched_interactions.drop("score_month")
 
 
@@ -412,6 +421,8 @@ def current_month_leads(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
 
 
 def first_response_times(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """First response per eligible lead; also registers the ``business_hours`` SQL function."""
+    register_sql_functions(spark)
     return _scoring(spark, source_dir, as_of).first_responses.select(
         "leadid", "date_entered", "first_interaction_at", "entry_channel", "first_response_hours"
     )
@@ -449,7 +460,7 @@ def lead_score_load(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -
     The new version becomes visible only after it is fully written; the stored
     table is returned and exposed as the ``lead_scores`` SQL view.
     """
-    scoring = _scoring(spark, source_dir, as_of)
+    scoring = _scoring(spark, source_dir, as_of, materialize="cache")
     stored = replace_table(scoring.scores.drop("score_month"), SCORE_TABLE, view=SCORE_TABLE,
                            namespace=dataset_namespace(source_dir))
     scoring.release()
@@ -474,7 +485,7 @@ def lead_score_backfill(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     """
     t = Tables(spark, source_dir)
     scope = ScoringScope.months(first_month, as_date(as_of))
-    scoring = LeadScoring(t.leads, t.customers, t.interactions, scope)
+    scoring = LeadScoring(t.leads, t.customers, t.interactions, scope, materialize="cache")
     rows = scoring.scores.select(
         "score_month", "leadid", "first_response_hours", "is_returning", "previous_leadids",
         "total_interactions", "lead_quality", "lead_total_score",
