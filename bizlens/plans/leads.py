@@ -26,6 +26,7 @@ map-side before the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -403,9 +404,41 @@ def with_flags_and_score(rows: DataFrame) -> DataFrame:
 # Jobs over a folder of extracts
 # ---------------------------------------------------------------------------
 
-def _scoring(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, materialize: bool | str = False) -> LeadScoring:
+_PLANS: dict[tuple, LeadScoring] = {}
+_SCORING_INPUTS = ("leads", "customers", "interactions")
+
+
+def _input_stamp(source_dir: str) -> tuple:
+    """Modification times of the scored extracts when they are local files (else the path alone)."""
+    stamps = []
+    for name in _SCORING_INPUTS:
+        path = os.path.join(source_dir, f"{name}.parquet")
+        try:
+            stamps.append(os.stat(path).st_mtime_ns)
+        except OSError:
+            stamps.append(None)
+    return tuple(stamps)
+
+
+def _scoring(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, materialize: bool | str = True) -> LeadScoring:
+    """The lazy scoring plan for one source folder and date.
+
+    Building the plan is driver work (thousands of expression objects), and its
+    shared relations (eligible leads, list bridge, lead-interaction hits, list
+    history) are checkpointed once.  One instance is kept per session,
+    folder, date and input file stamps, so the lead jobs and dashboards of one
+    run share the plan and the persisted relations; a changed input replaces
+    (and releases) the old instance.
+    """
     t = Tables(spark, source_dir)
-    return LeadScoring(t.leads, t.customers, t.interactions, ScoringScope.current(as_of), materialize=materialize)
+    where = (id(spark), spark.sparkContext.applicationId, os.path.abspath(source_dir), str(as_of))
+    key = where + (_input_stamp(source_dir), materialize)
+    if key not in _PLANS:
+        for old in [k for k in _PLANS if k[:4] == where]:
+            _PLANS.pop(old).release()
+        _PLANS[key] = LeadScoring(t.leads, t.customers, t.interactions, ScoringScope.current(as_of),
+                                  materialize=materialize)
+    return _PLANS[key]
 
 
 def matched_interactions(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -460,11 +493,9 @@ def lead_score_load(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -
     The new version becomes visible only after it is fully written; the stored
     table is returned and exposed as the ``lead_scores`` SQL view.
     """
-    scoring = _scoring(spark, source_dir, as_of, materialize="cache")
-    stored = replace_table(scoring.scores.drop("score_month"), SCORE_TABLE, view=SCORE_TABLE,
-                           namespace=dataset_namespace(source_dir))
-    scoring.release()
-    return stored
+    scoring = _scoring(spark, source_dir, as_of)
+    return replace_table(scoring.scores.drop("score_month"), SCORE_TABLE, view=SCORE_TABLE,
+                         namespace=dataset_namespace(source_dir))
 
 
 def lead_score_quarantine(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -485,14 +516,13 @@ def lead_score_backfill(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     """
     t = Tables(spark, source_dir)
     scope = ScoringScope.months(first_month, as_date(as_of))
-    scoring = LeadScoring(t.leads, t.customers, t.interactions, scope, materialize="cache")
+    scoring = LeadScoring(t.leads, t.customers, t.interactions, scope)
     rows = scoring.scores.select(
         "score_month", "leadid", "first_response_hours", "is_returning", "previous_leadids",
         "total_interactions", "lead_quality", "lead_total_score",
     )
     path = table_location(spark, BACKFILL_TABLE, dataset_namespace(source_dir))
     overwrite_partitions(rows, path, ["score_month"])
-    scoring.release()
     stored = spark.read.parquet(path)
     return stored.filter(
         (F.col("score_month") >= F.lit(scope.first_month)) & (F.col("score_month") <= F.lit(scope.last_month))

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import os
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,14 +61,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
-    Used for relations that several later steps read: they are computed once in
-    a single pass, the plan that reads them starts from files (lineage cut), and
-    a lost executor re-reads the files instead of recomputing the chain.  Each
-    call writes a new folder, so concurrent jobs never share one.
+    Used for relations that several later steps read and for the state of
+    iterative loops: they are computed once, the plans that read them start from
+    the checkpoint files, and a lost executor re-reads those files instead of
+    recomputing the whole chain.
     """
-    spark = df.sparkSession
-    path = os.path.join(checkpoint_root(spark), "tables", f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}")
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
