@@ -99,8 +99,9 @@ def account_month_totals(eligible: DataFrame) -> DataFrame:
         .agg(
             F.sum("feature_total_price").alias("raw_total"),
             F.coalesce(F.sum(F.when(is_final, F.col("feature_total_price"))), F.lit(0)).cast(MONEY).alias("final_bill"),
-            F.max(F.when(is_final, F.lit("Y")).otherwise(F.lit("N"))).alias("if_final_bill"),
+            F.max(is_final.cast("int")).alias("has_final_line"),
         )
+        .withColumn("if_final_bill", F.when(F.col("has_final_line") == 1, F.lit("Y")).otherwise(F.lit("N")))
         .withColumn(
             "total_features",
             F.when(F.col("raw_total") < 0, F.lit(0)).otherwise(F.col("raw_total")).cast(MONEY),

@@ -85,7 +85,7 @@ def opportunity_values(leads: DataFrame, opportunities: DataFrame, customers: Da
     acct = customers.groupBy(F.col("accountid").alias("acct_key")).agg(
         F.count(F.lit(1)).alias("acct_rows"), F.sum("estimated_profit").alias("profit")
     )
-    base = distinct_leads(leads).select("leadid", "product", "accountid")
+    base = leads.select("leadid", "product", "accountid").distinct()
     joined = base.join(opp, "leadid", "left").join(acct, base.accountid == acct.acct_key, "left")
     opp_mult = F.greatest(F.coalesce(F.col("opp_rows"), F.lit(0)), F.lit(1))
     acct_mult = F.greatest(F.coalesce(F.col("acct_rows"), F.lit(0)), F.lit(1))
@@ -139,7 +139,7 @@ def customer_rollups(customers: DataFrame, product_sales: DataFrame) -> DataFram
 
 def product_sales_figures(leads: DataFrame, rollups: DataFrame) -> DataFrame:
     """Per lead: customer yes/no, total sales for its product, temporary sales and group labels."""
-    base = distinct_leads(leads).select("leadid", "customer_id", "product")
+    base = leads.select("leadid", "customer_id", "product").distinct()
     r = rollups.withColumnRenamed("customer_id", "r_customer_id")
     joined = base.join(r, base.customer_id == r.r_customer_id, "left")
     cid, product = F.col("customer_id"), F.col("product")
