@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+import re
 from collections import Counter
 
 import duckdb
@@ -14,8 +15,12 @@ SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__)
 
 
 def read_sql(name: str) -> str:
+    """Reference SQL ``name`` with every ``{other}`` placeholder replaced by that query's SQL."""
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
-        return f.read()
+        text = f.read()
+    for other in re.findall(r"\{([a-z_]+)\}", text):
+        text = text.replace("{" + other + "}", read_sql(other))
+    return text
 
 
 def duck_rows(base_dir: str, sql: str, tables) -> list[tuple]:

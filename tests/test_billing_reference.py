@@ -21,5 +21,5 @@ def test_feature_deltas_match_reference(spark, which):
 @pytest.mark.parametrize("which", SETS)
 def test_summary_matches_reference(spark, which):
     base = data_dir(which)
-    sql = read_sql("billing_summary").replace("{billing_deltas}", read_sql("billing_deltas"))
+    sql = read_sql("billing_summary")
     assert_same_rows(billing.billing_summary(spark, base), duck_rows(base, sql, PROJECT_TABLES))

@@ -19,5 +19,5 @@ def test_customer_rollups(spark, which):
 @pytest.mark.parametrize("which", SETS)
 def test_staging_rows(spark, which):
     base = data_dir(which)
-    sql = read_sql("lead_staging").replace("{customer_sales_rollups}", read_sql("customer_sales_rollups"))
+    sql = read_sql("lead_staging")
     assert_same_rows(staging.lead_staging_load(spark, base), duck_rows(base, sql, PROJECT_TABLES))
