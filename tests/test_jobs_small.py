@@ -8,6 +8,7 @@ from bizlens.sources.schemas import INTERACTIONS, PROJECTS, TASKS
 
 
 def test_identity_groups(spark):
+    # Made-up lead ids and contact lists, with padding, empty pieces and ids of no lead.
     D = dt.datetime
     leads = spark.createDataFrame(
         [("L1", D(2025, 1, 5)), ("L2", D(2025, 1, 3)), ("L3", D(2025, 2, 1)), ("L4", D(2025, 3, 1)),
@@ -24,6 +25,7 @@ def test_identity_groups(spark):
 
 
 def test_landing_flags_bad_records(spark):
+    # Made-up tracker records; the second one is deliberately broken (invalid JSON, a fractional id).
     projects = spark.createDataFrame(
         [(1, "p", None, "2025-01-01T10:00:00Z", "2025-01-02T10:00:00+02:00", None, None,
           '{"id": 3, "name": "Ops"}', '{"id": "7"}', None, '[7, "8", 9]'),

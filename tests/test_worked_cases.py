@@ -143,6 +143,7 @@ def test_staging_buckets_and_sales(spark):
 
 
 def test_task_cases(spark):
+    # Made-up people and task texts for the test.
     people = spark.createDataFrame([(1, "Al", "Kim", None), (2, "Bo", "Ray", None)],
                                    "id bigint, first_name string, last_name string, email string")
     long_text = "x" * 4000
