@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from bizlens import DEFAULT_AS_OF
 from bizlens.functions.calendar import add_months, as_date, month_start, quarter_start
+from bizlens.session import checkpointed
 from bizlens.sources.sinks import (
     dataset_namespace,
     overwrite_partitions,
@@ -348,6 +349,11 @@ def _deltas(t: Tables, as_of) -> DataFrame:
     return with_feature_deltas(backfill_final_bills(account_month_totals(eligible)))
 
 
+def input_cut(as_of: str | dt.date) -> dt.date:
+    """Earliest invoice date a run as of ``as_of`` reads."""
+    return max(HISTORY_FLOOR, add_months(as_of_date(as_of), -INPUT_MONTHS))
+
+
 def eligible_lines_job(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, source_dir)
     return eligible_billing_lines(t.feature_lines, t.invoices, t.sales_records, as_of)
@@ -447,12 +453,16 @@ def rolling_refresh(spark: SparkSession, tables: Tables, location: str, run_date
     data_path = os.path.join(location, "data")
     log_path = os.path.join(location, "_runs")
     done = _finished_runs(spark, log_path)
-    for run_as_of in run_dates:
-        if run_as_of in done:
-            continue
-        rows = monthly_update_rows(_deltas(tables, run_as_of), run_as_of).withColumn(
-            "run_as_of", F.lit(run_as_of)
-        )
+    pending = [d for d in run_dates if d not in done]
+    if pending:
+        # Eligibility differs between runs only by the input cut, so the widest
+        # eligible set is joined once, checkpointed, and narrowed per run.
+        widest = checkpointed(eligible_billing_lines(
+            tables.feature_lines, tables.invoices, tables.sales_records, min(pending)))
+    for run_as_of in pending:
+        eligible = widest.filter(F.col("invoice_date") >= F.lit(input_cut(run_as_of)))
+        deltas = with_feature_deltas(backfill_final_bills(account_month_totals(eligible)))
+        rows = monthly_update_rows(deltas, run_as_of).withColumn("run_as_of", F.lit(run_as_of))
         overwrite_partitions(rows, data_path, ["invoice_date"])
         spark.createDataFrame([(run_as_of,)], "run_as_of date").coalesce(1).write.mode("append").parquet(log_path)
     stored = spark.read.parquet(data_path)

@@ -37,3 +37,18 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
+
+
+def land_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read raw JSON-lines records with a declared schema.
+
+    Nested objects and arrays stay nested as declared; a record that does not
+    parse keeps its raw line in ``_corrupt_record`` (which must be declared) so
+    it can be set aside instead of failing the load.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .json(path)
+    )
