@@ -56,3 +56,14 @@ def test_sla_alerts_equal_batch(spark, split_source):
         "leadid", "date_entered", "first_interaction_at", "first_response_hours", "assign_to"
     )
     assert_same_rows(got, [tuple(r) for r in want.collect()])
+
+
+@pytest.mark.parametrize("name", ["interaction_stream_counts", "billing_stream_totals", "sla_breach_stream"])
+def test_streams_match_reference_sql(spark, split_source, name):
+    from tests.compare import duck_rows, read_sql
+    from tests.conftest import PROJECT_TABLES
+
+    job = {"interaction_stream_counts": interaction_counts.interaction_stream_counts,
+           "billing_stream_totals": billing_totals.billing_stream_totals,
+           "sla_breach_stream": sla_breach.sla_breach_stream}[name]
+    assert_same_rows(job(spark, split_source), duck_rows(data_dir("sf0.01"), read_sql(name), PROJECT_TABLES))
