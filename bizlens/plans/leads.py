@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from bizlens import DEFAULT_AS_OF
 from bizlens.functions.calendar import add_months, as_date, business_hours, month_start
-from bizlens.functions.sql import register_sql_functions
+from bizlens.functions.sql import business_hours_sql, register_sql_functions
 from bizlens.functions.text import full_name, placeholder_to, yes_no
 from bizlens.operators.idlists import containment_bridge, split_members
 from bizlens.session import checkpointed
@@ -280,8 +280,8 @@ class LeadScoring:
                 *[c for c in self.eligible.columns],
                 at.alias("first_interaction_at"),
                 channel_of(F.col("first.interaction")).alias("entry_channel"),
-                F.when(at.isNull(), F.lit(None).cast("double"))
-                .otherwise(business_hours(F.col("date_entered"), at, clamp=self.clamp))
+                F.expr(f"CASE WHEN first.date IS NULL THEN CAST(NULL AS DOUBLE) "
+                       f"ELSE {business_hours_sql('date_entered', 'first.date', self.clamp)} END")
                 .alias("first_response_hours"),
             )
         return self._memo("first_responses", build)
@@ -381,8 +381,7 @@ def with_flags_and_score(rows: DataFrame) -> DataFrame:
         "no_outbound_calls": (F.col("answered_calls") == 0) & (F.col("unanswered_calls") == 0),
         "overdue_lifetime": life >= OVERDUE_LIFETIME,
     }
-    for name, test in tests.items():
-        rows = rows.withColumn(name, yes_no(test))
+    rows = rows.withColumns({name: yes_no(test) for name, test in tests.items()})
     y = {name: F.col(name) == "Y" for name in FLAGS}
     critical = y["sla_breach"] | y["unassigned"] | y["returning_lost"] | y["overdue_lifetime"]
     problematic = y["stale_new"] | y["zero_contact"] | y["no_outbound_calls"]
@@ -397,7 +396,8 @@ def with_flags_and_score(rows: DataFrame) -> DataFrame:
     for name, value in TIER_POINTS.items():
         points = points.when(F.col("lead_quality") == name, F.lit(value))
     bonus = F.when((F.col("sold") == "Y") & (status == "Converted"), F.lit(SOLD_BONUS)).otherwise(F.lit(0))
-    return rows.withColumn("lead_quality", tier).withColumn("lead_total_score", (points + bonus).cast("int"))
+    tiered = rows.withColumn("lead_quality", tier)
+    return tiered.withColumn("lead_total_score", (points + bonus).cast("int"))
 
 
 # ---------------------------------------------------------------------------
