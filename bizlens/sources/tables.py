@@ -52,3 +52,28 @@ def land_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .json(path)
     )
+
+
+def conform(df: DataFrame, schema: str) -> DataFrame:
+    """Select and cast ``df``'s columns to a declared DDL schema, matched by name.
+
+    Text with padding spaces that should be a number is trimmed first, and a
+    value that does not convert becomes NULL instead of failing the load
+    (money to DECIMAL(18,2), padded ids to BIGINT and so on).  Columns missing
+    from ``df`` become NULL of the declared type.
+    """
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StringType
+
+    target = df.sparkSession.createDataFrame([], schema).schema
+    present = {f.name: f.dataType for f in df.schema.fields}
+    cols = []
+    for field in target.fields:
+        if field.name not in present:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        value = F.col(field.name)
+        if isinstance(present[field.name], StringType) and not isinstance(field.dataType, StringType):
+            value = F.trim(value)
+        cols.append(value.try_cast(field.dataType).alias(field.name))
+    return df.select(*cols)

@@ -1,6 +1,7 @@
 """Small hand-built inputs, odd rows included, for jobs whose logic sits around an operator."""
 
 import datetime as dt
+import decimal
 
 from bizlens.plans.interactions import identity_groups
 from bizlens.plans.tracker import landing_rows
@@ -38,3 +39,11 @@ def test_landing_flags_bad_records(spark):
     assert got[1].valid and got[1].assigned_ids == [7, 8, 9] and got[1].creator_id == 7
     assert got[1].category_name == "Ops" and got[1].updated_ts == dt.datetime(2025, 1, 2, 10)
     assert not got[2].valid and got[2].assigned_ids == [] and got[2].updated_ts is None
+
+
+def test_conform_casts_by_name(spark):
+    from bizlens.sources.tables import conform
+
+    raw = spark.createDataFrame([(" 12 ", "10.456", "x"), ("abc", None, "y")], "customer_id string, price string, extra string")
+    got = conform(raw, "price decimal(18,2), customer_id bigint, missing int").collect()
+    assert [tuple(r) for r in got] == [(decimal.Decimal("10.46"), 12, None), (None, None, None)]
