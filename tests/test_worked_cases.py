@@ -3,7 +3,6 @@
 import datetime as dt
 import decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from bizlens.functions.calendar import business_hours
