@@ -55,3 +55,34 @@ def test_score_invariants(spark):
     o = reports.lead_overview(spark, base).first()
     assert o.sold_leads + o.not_sold_leads == o.total_leads == total
     assert reports.flag_rates(spark, base).count() == 7
+
+
+def test_results_ignore_partitioning(spark):
+    from bizlens.plans import billing, staging
+
+    base = data_dir("sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        narrow = [tuple(r) for r in billing.feature_deltas(spark, base).collect()]
+        narrow_rollups = [tuple(r) for r in staging.customer_sales_rollups(spark, base).collect()]
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        wide = billing.feature_deltas(spark, base)
+        wide_rollups = staging.customer_sales_rollups(spark, base)
+        from tests.compare import assert_same_rows
+
+        assert_same_rows(wide, narrow)
+        assert_same_rows(wide_rollups, narrow_rollups)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_repeated_reload_gives_the_same_table(spark):
+    from bizlens.plans import staging
+    from tests.compare import assert_same_rows
+
+    base = data_dir("sf0.01")
+    first = [tuple(r) for r in staging.lead_staging_load(spark, base).collect()]
+    assert_same_rows(staging.lead_staging_load(spark, base), first)
+    again = [tuple(r) for r in leads.lead_score_load(spark, base).collect()]
+    assert_same_rows(leads.lead_score_load(spark, base), again)
