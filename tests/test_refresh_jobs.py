@@ -51,3 +51,16 @@ def test_land_json_round_trip(spark, scratch_dir):
     got = {r.id: r for r in land_json(spark, path, schema).collect()}
     assert got[1].category.name == "Ops" and got[1].assigned == [7, 8]
     assert got[2].assigned == [] and got[None]._corrupt_record == "{broken"
+
+
+def test_backfill_rerun_of_one_month_keeps_the_others(spark):
+    base = data_dir("sf0.01")
+    full = leads.lead_score_backfill(spark, base)
+    before = {r.score_month: r["count"] for r in full.groupBy("score_month").count().collect()}
+    one = leads.lead_score_backfill(spark, base, as_of="2026-01-31", first_month=dt.date(2026, 1, 1))
+    assert {r.score_month for r in one.select("score_month").distinct().collect()} == {dt.date(2026, 1, 1)}
+    from bizlens.sources.sinks import dataset_namespace, table_location
+
+    stored = spark.read.parquet(table_location(spark, leads.BACKFILL_TABLE, dataset_namespace(base)))
+    after = {r.score_month: r["count"] for r in stored.groupBy("score_month").count().collect()}
+    assert after == before
