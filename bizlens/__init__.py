@@ -9,9 +9,15 @@ The package turns raw CRM, billing and tracker extracts into reporting tables:
 * ``plans.billing``    - monthly recurring billing: account-month totals,
   final-bill valuation, month-on-month change and the monthly summary.
 * ``plans.tracker``    - project and task flattening for the warehouse.
-* ``plans.reports``    - dashboard tables computed from the outputs above.
+* ``plans.reports``    - dashboard tables computed from the lead scores.
+* ``plans.interactions`` - interaction-log de-duplication, daily volume and
+  person-level lead groups.
+* ``plans.models``     - lead conversion propensity and account churn risk.
 * ``streaming``        - incremental versions of the interaction and billing jobs.
 
+Jobs take ``(spark, source_dir)`` plus an explicit ``as_of`` where dates matter;
+the building blocks take and return DataFrames.
+
 Every job is a lazy DataFrame plan; reading and writing stay in ``sources``.
 """
 
