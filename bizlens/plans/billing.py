@@ -90,13 +90,16 @@ def clean_account(df: DataFrame) -> DataFrame:
     )
 
 
-def account_month_totals(eligible: DataFrame) -> DataFrame:
-    """Roll eligible lines up to (month, account, invoice number, name) with the previous total."""
+def account_month_totals(eligible: DataFrame, run_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Roll eligible lines up to (month, account, invoice number, name) with the previous total.
+
+    ``run_keys`` (e.g. a run date) keep several independent computations apart.
+    """
     is_final = F.col("customerinvoicestatus") == FINAL_BILL
     totals = (
         clean_account(eligible)
         .withColumn("month", month_start("invoice_date"))
-        .groupBy(*ROW_KEY)
+        .groupBy(*run_keys, *ROW_KEY)
         .agg(
             F.sum("feature_total_price").alias("raw_total"),
             F.coalesce(F.sum(F.when(is_final, F.col("feature_total_price"))), F.lit(0)).cast(MONEY).alias("final_bill"),
@@ -108,9 +111,9 @@ def account_month_totals(eligible: DataFrame) -> DataFrame:
             F.when(F.col("raw_total") < 0, F.lit(0)).otherwise(F.col("raw_total")).cast(MONEY),
         )
     )
-    by_row = Window.partitionBy(*ACCOUNT).orderBy("month", "invoice_num", "customer_name")
+    by_row = Window.partitionBy(*run_keys, *ACCOUNT).orderBy("month", "invoice_num", "customer_name")
     return totals.withColumn("prev_month_total", F.lag("total_features").over(by_row)).select(
-        "month", "domain", "customer_id", "invoice_num", "customer_name", "raw_total",
+        *run_keys, "month", "domain", "customer_id", "invoice_num", "customer_name", "raw_total",
         "total_features", "final_bill", "if_final_bill", "prev_month_total",
     )
 
@@ -120,7 +123,7 @@ def _month_index(c: Column | str) -> Column:
     return F.year(col) * 12 + F.month(col) - 1
 
 
-def backfill_final_bills(totals: DataFrame) -> DataFrame:
+def backfill_final_bills(totals: DataFrame, run_keys: tuple[str, ...] = ()) -> DataFrame:
     """Value each final bill at the account's last positive total, up to two months back.
 
     For an account-month m with a 'Y' row: p0 is the largest previous total among
@@ -128,7 +131,7 @@ def backfill_final_bills(totals: DataFrame) -> DataFrame:
     m-2.  Range frames over a month index look up exact calendar months, so a
     gap in the history yields NULL rather than another month's value.
     """
-    by_month = Window.partitionBy(*ACCOUNT).orderBy("month_idx")
+    by_month = Window.partitionBy(*run_keys, *ACCOUNT).orderBy("month_idx")
     same = by_month.rangeBetween(0, 0)
     prev_n = F.when(F.col("if_final_bill") == "N", F.col("prev_month_total"))
     looked = (
@@ -146,7 +149,7 @@ def backfill_final_bills(totals: DataFrame) -> DataFrame:
         .otherwise(F.col("final_bill"))
     )
     return looked.withColumn("final_bill", F.when(applies, valued).otherwise(F.col("final_bill")).cast(MONEY)).select(
-        "month", "domain", "customer_id", "invoice_num", "customer_name", "total_features",
+        *run_keys, "month", "domain", "customer_id", "invoice_num", "customer_name", "total_features",
         "final_bill", "if_final_bill", "prev_month_total",
     )
 
@@ -446,7 +449,8 @@ ROLLING_TABLE = "billing_csm_history"
 def rolling_refresh(spark: SparkSession, tables: Tables, location: str, run_dates: list[dt.date]) -> DataFrame:
     """Replay the monthly job for each run date, each run replacing only its own months.
 
-    A run log beside the table records finished runs; a restart skips the runs
+    The pending runs are computed together (one plan keyed by run date) and then
+    written in order.  A run log beside the table records finished runs; a restart skips the runs
     already logged and continues from the next one, so stopping after any run and
     starting again yields the same table.
     """
@@ -455,14 +459,27 @@ def rolling_refresh(spark: SparkSession, tables: Tables, location: str, run_date
     done = _finished_runs(spark, log_path)
     pending = [d for d in run_dates if d not in done]
     if pending:
-        # Eligibility differs between runs only by the input cut, so the widest
-        # eligible set is joined once, checkpointed, and narrowed per run.
-        widest = checkpointed(eligible_billing_lines(
-            tables.feature_lines, tables.invoices, tables.sales_records, min(pending)))
+        # Runs differ only in their input cut and output months.  Every line is
+        # assigned to the pending runs whose input window holds it, and all runs
+        # are computed in one plan keyed by run date, then written run by run.
+        widest = eligible_billing_lines(tables.feature_lines, tables.invoices, tables.sales_records, min(pending))
+        runs = F.array(*[F.lit(d) for d in pending])
+        per_run = widest.withColumn(
+            "run_as_of",
+            F.explode(F.filter(runs, lambda d: F.col("invoice_date") >= F.greatest(
+                F.lit(HISTORY_FLOOR), F.add_months(d, -INPUT_MONTHS)))),
+        )
+        keys = ("run_as_of",)
+        deltas = with_feature_deltas(backfill_final_bills(account_month_totals(per_run, keys), keys))
+        stored_rows = checkpointed(
+            deltas.filter(F.col("month") >= F.add_months(F.col("run_as_of"), -OUTPUT_MONTHS)).select(
+                "run_as_of", F.col("month").alias("invoice_date"), "domain", "customer_id", "customer_name",
+                "invoice_num", F.col("total_features").alias("current_month_total_features"), "final_bill",
+                "if_final_bill", "prev_month_total", "diff_features",
+            )
+        )
     for run_as_of in pending:
-        eligible = widest.filter(F.col("invoice_date") >= F.lit(input_cut(run_as_of)))
-        deltas = with_feature_deltas(backfill_final_bills(account_month_totals(eligible)))
-        rows = monthly_update_rows(deltas, run_as_of).withColumn("run_as_of", F.lit(run_as_of))
+        rows = stored_rows.filter(F.col("run_as_of") == F.lit(run_as_of))
         overwrite_partitions(rows, data_path, ["invoice_date"])
         spark.createDataFrame([(run_as_of,)], "run_as_of date").coalesce(1).write.mode("append").parquet(log_path)
     stored = spark.read.parquet(data_path)
