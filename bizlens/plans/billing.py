@@ -60,8 +60,7 @@ def eligible_billing_lines(feature_lines: DataFrame, invoices: DataFrame, sales_
     invoice's customer (left), so a customer with two sales records doubles its
     lines, as the source system does.  Literal filters reach the Parquet scans.
     """
-    as_of = as_of_date(as_of)
-    since = max(HISTORY_FLOOR, add_months(as_of, -INPUT_MONTHS))
+    since = input_cut(as_of)
     lines = feature_lines.filter(
         F.col("customer_type").isin(*BILLED_TYPES)
         & (F.col("is_deleted") == F.lit(False))
