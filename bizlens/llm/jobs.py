@@ -10,9 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm import html_text, pieces, quality, text_links, vector_links
+from bizlens.llm import html_text, mixing, nearest, pieces, privacy, quality, shards, text_links, vector_links
+from bizlens.llm.common import free_name
+from bizlens.session import checkpointed
 from bizlens.sources.tables import read_table
 
+# Shares of the training mix: long texts before notes, and less English than the crawl holds.
+TARGET_MIX = {
+    ("article",): 0.85, ("note",): 0.15,
+    ("article", "en"): 0.5, ("article", "de"): 0.2, ("article", "fr"): 0.2, ("article", "es"): 0.1,
+}
+
 
 def set_aside(key: str, parts: int, part: int) -> Column:
     """Whether a row belongs to the held-out part; rows without an id never do."""
@@ -52,3 +60,40 @@ def document_pieces(spark: SparkSession, source_dir: str, tokenizer_dir: str | N
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in eight shards, and where it would be with a ninth."""
+    placed = shards.placed_documents(read_table(spark, source_dir, "documents"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The ten nearest embeddings, by their sign codes, of every fiftieth one."""
+    rows = read_table(spark, source_dir, "embeddings")
+    codes = checkpointed(rows.select(F.col("vec_id").alias("id"), nearest.sign_code(F.col("embedding")).alias("code")))
+    found = nearest.nearest_codes(codes, codes.filter(F.col("id") % 50 == 0), k)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "distance")
+
+
+def mix_documents(docs: DataFrame, epoch: str | None = None) -> DataFrame:
+    """``docs`` drawn to ``TARGET_MIX``, by length, language and source; sources keep their natural shares."""
+    domain = free_name(docs, "domain")
+    mix = mixing.mixed(docs.withColumn(domain, mixing.by_length()), [domain, "lang", "source"], TARGET_MIX, epoch=epoch)
+    return mix.drop(domain)
+
+
+def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents of the training mix, each with the epoch that reads it."""
+    return mix_documents(read_table(spark, source_dir, "documents"), epoch="epoch").select("doc_id", "lang", "source", "epoch")
+
+
+def document_privacy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data and disclosing terms of every document, as counts and places."""
+    found = privacy.private_data(read_table(spark, source_dir, "documents"))
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in privacy.KINDS]
+    base = privacy.span_list(F.col("spans"))
+    return found.select(
+        "doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"),
+        privacy.span_list(F.concat("spans", "terms")).alias("spans"))

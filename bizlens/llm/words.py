@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -15,15 +17,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(words: list[str]) -> np.ndarray:
+    return pd.util.hash_array(np.array(words, dtype=object), categorize=False)
+
+
+def word_hashes(texts: pa.Array, form: Callable[[str], str] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a batch, and where each text's words start (one more entry than texts).
 
-    Words are runs of characters other than ASCII white space.  A null text has none.
+    Words are runs of characters other than ASCII white space; ``form`` may bring
+    each to a common form first.  A null text has none.
     """
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.fill_null(texts, "").cast(pa.large_string())))
     starts = words.offsets.to_numpy().astype(np.int64)
     coded = words.flatten().dictionary_encode()
-    hashes = pd.util.hash_array(np.array(coded.dictionary.to_pylist(), dtype=object), categorize=False)[coded.indices.to_numpy()]
+    known = coded.dictionary.to_pylist()
+    hashes = hash_words([form(x) for x in known] if form else known)[coded.indices.to_numpy()]
     blank = np.flatnonzero(np.diff(starts) == 1)  # a blank text comes back as one empty word
     blank = blank[pc.equal(pc.binary_length(words.flatten().take(pa.array(starts[blank]))), 0).to_numpy(zero_copy_only=False)]
     if len(blank):
