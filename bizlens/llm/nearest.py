@@ -51,7 +51,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     known = checkpointed(members.filter("place = 1").select("code", F.col("id").alias("least_id")))
     asked = queries.filter("code IS NOT NULL").select(F.col("id").alias("query_id"), F.col("code").alias("query"))
     rows = known.count()
-    segments = max(1, round(64 / max(math.log2(max(rows, 2)), 4)))
+    segments = max(1, math.floor(64 / max(math.log2(max(rows, 2)), 4)))  # about one code for each value of a segment, or fewer
     width = math.ceil(64 / segments)
 
     def cut(code: str) -> Column:
