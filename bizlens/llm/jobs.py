@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm import html_text, mixing, nearest, pieces, privacy, quality, shards, text_links, vector_links
+from bizlens.llm import html_text, katz, mixing, nearest, pieces, privacy, quality, shards, text_links, vector_links
 from bizlens.llm.common import free_name
 from bizlens.session import checkpointed
 from bizlens.sources.tables import read_table
@@ -97,3 +97,8 @@ def document_privacy(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(base.cast("binary"), 256).alias("base_sha256"),
         privacy.span_list(F.concat("spans", "terms")).alias("spans"))
+
+
+def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document, by a model of four fifths of them."""
+    return katz.score_texts(read_table(spark, source_dir, "documents"), set_aside("doc_id", 5, 1))
