@@ -21,13 +21,14 @@ from bizlens.session import checkpointed
 BLOCK = 1500  # rows; two blocks meet in a matrix of twice that side
 
 
-def in_blocks(df: DataFrame, group: str, member: str) -> DataFrame:
+def in_blocks(df: DataFrame, group: str, member: str, groups: DataFrame | None = None) -> DataFrame:
     """Split the large groups of ``df`` so that every two members still meet exactly once.
 
+    ``groups`` may give the same rows' ``group`` from a cheaper source, to count them by.
     Adds ``block`` and ``other_block`` and renews ``group``.  In a group whose two blocks
     differ, only members of different blocks are to be compared.
     """
-    large = checkpointed(df.groupBy(group).count().filter(F.col("count") > BLOCK).withColumnRenamed("count", "group_rows"))
+    large = checkpointed((df if groups is None else groups).groupBy(group).count().filter(F.col("count") > BLOCK).withColumnRenamed("count", "group_rows"))
     if large.isEmpty():
         return df.withColumns({"block": F.lit(0), "other_block": F.lit(0)})
     blocks = F.ceil(F.coalesce("group_rows", F.lit(1)) / BLOCK).cast("int")

@@ -139,14 +139,15 @@ def text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     reached = distinct.select("node", F.explode("leaves").alias("leaf"))
     met = reached.join(reached.groupBy("leaf").count().filter("count > 1").select("leaf"), "leaf")
-    met = in_blocks(met.join(distinct.select("node", "size", "sketch"), "node"), "leaf", "node")
+    met = in_blocks(met.join(distinct.select("node", "size", "sketch"), "node"), "leaf", "node", groups=reached)
     candidates = checkpointed(by_group(met, "leaf", alike, "src long, dst long").distinct())
     clusters = connected_components(candidates.select(F.explode(F.array("src", "dst")).alias("node")), candidates)
 
     members = distinct.select("key", "node", "copies", F.col("least_id").alias("id")).join(clusters, "node")
     same_row = (F.col("r.key") == F.col("m.key")) & F.col("r.id").eqNullSafe(F.col("m.id"))
     texts = rows.alias("r").join(members.alias("m"), same_row).select("node", "copies", "component", "text").dropDuplicates(["node"])
-    compared = checkpointed(by_group(in_blocks(_with_sets(texts), "component", "node"), "component", exact, "src long, dst long, links long"))
+    sets = in_blocks(_with_sets(texts), "component", "node", groups=clusters)
+    compared = checkpointed(by_group(sets, "component", exact, "src long, dst long, links long"))
     classes = connected_components(compared.select(F.col("src").alias("node")), compared)
     links = compared.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
 
@@ -184,4 +185,4 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     keep = classes.filter(F.col("key") == F.col("keep_key")).select(F.col("key").alias(key), F.col("keep_id").alias(keep_id))
     rows = docs.withColumn(key, text_key(F.col(text_col)))
     kept = rows.alias("r").join(keep.alias("k"), (F.col(f"r.{key}") == F.col(f"k.{key}")) & F.col(f"r.{id_col}").eqNullSafe(F.col(f"k.{keep_id}")))
-    return kept.select("r.*").dropDuplicates([key]).select(*docs.columns)
+    return kept.select("r.*").dropDuplicates([key, id_col]).select(*docs.columns)
