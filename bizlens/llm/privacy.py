@@ -32,6 +32,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 NEARBY = 8  # words on either side of an entity that may give it away
+TEXTS_AT_ONCE = 2500
 LEAST_CONTEXTS = 3  # different surroundings in which a term must occur with an entity
 SPAN = "struct<kind:string,start:int,end:int>"
 
@@ -116,7 +117,7 @@ def _texts_with_term(texts: DataFrame) -> DataFrame:
     """(term, texts): in how many rows each word of the corpus occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             hashes, starts = word_hashes(batch.column("text"), term)
             row = np.repeat(np.arange(len(starts) - 1, dtype=np.uint64), np.diff(starts))
             known, code = np.unique(hashes, return_inverse=True)
