@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bizlens.plans import billing, leads
+from bizlens.sources.tables import Tables
 from bizlens.streaming import billing_totals, interaction_counts, sla_breach
+from bizlens.streaming.common import read_upserted, upsert
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -67,3 +69,43 @@ def test_streams_match_reference_sql(spark, split_source, name):
            "billing_stream_totals": billing_totals.billing_stream_totals,
            "sla_breach_stream": sla_breach.sla_breach_stream}[name]
     assert_same_rows(job(spark, split_source), duck_rows(data_dir("sf0.01"), read_sql(name), PROJECT_TABLES))
+
+
+def test_a_key_updated_many_times_stays_one_row(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "upserted")
+    for buckets, n in (("200", 0), ("8", 1), ("50", 2)):
+        spark.conf.set("spark.sql.shuffle.partitions", buckets)
+        try:
+            upsert(spark.createDataFrame([("d", n), (None, n)], "k string, n int"), path, ["k"])
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert_same_rows(read_upserted(spark, path), [("d", 2), (None, 2)])
+
+
+def test_tables_stored_as_folders_and_files_added_later(spark, scratch_dir):
+    src = data_dir("sf0.001")
+    table = pq.read_table(os.path.join(src, "interactions.parquet"))
+    half = table.num_rows // 2
+    os.mkdir(os.path.join(scratch_dir, "interactions.parquet"))
+    pq.write_table(table.slice(0, half), os.path.join(scratch_dir, "interactions.parquet", "part-0.parquet"))
+    pq.write_table(table, os.path.join(scratch_dir, "interactions_archive.parquet"))
+    for name in ["leads", "customers"]:
+        shutil.copy(os.path.join(src, f"{name}.parquet"), scratch_dir)
+    for later in (False, True):
+        if later:
+            pq.write_table(table.slice(half), os.path.join(scratch_dir, "interactions.parquet", "part-1.parquet"))
+        got = interaction_counts.interaction_stream_counts(spark, scratch_dir)
+        seen = spark.read.parquet(os.path.join(scratch_dir, "interactions.parquet"))
+        assert_same_rows(got, [tuple(r) for r in interaction_counts.running_counts(seen).collect()])
+    assert sla_breach.sla_breach_stream(spark, scratch_dir).count() == sla_breach.sla_breach_stream(spark, src).count() > 0
+
+
+def test_a_replayed_batch_alerts_once(spark, scratch_dir):
+    src = data_dir("sf0.001")
+    tables = Tables(spark, src)
+    eligible = leads.eligible_leads(tables.leads, tables.customers, leads.ScoringScope.current("2026-02-26")).drop("score_month")
+    contacts, alerts, log = (os.path.join(scratch_dir, name) for name in ("contacts", "alerts", "log"))
+    for batch_id in (0, 0, 1):
+        sla_breach.apply_batch(tables.interactions, batch_id, eligible, contacts, alerts, log)
+    told = spark.read.parquet(log)
+    assert told.count() == told.select("leadid").distinct().count() == read_upserted(spark, alerts).filter("breached").count() > 0
