@@ -158,7 +158,7 @@ def _json_int(c: str, field: str = "id") -> tuple[Column, Column]:
 def _id_list(c: str) -> tuple[Column, Column]:
     elements = id_array(c)
     values = F.transform(elements, lambda x: F.trim(x).try_cast("bigint"))
-    ok = F.forall(elements, lambda x: x.rlike(_INTEGER_TEXT))
+    ok = F.forall(elements, lambda x: F.coalesce(x.rlike(_INTEGER_TEXT), F.lit(False)))
     return F.filter(values, lambda x: x.isNotNull()), ok
 
 
