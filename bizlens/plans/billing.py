@@ -23,7 +23,6 @@ bounded by months x invoice numbers, whatever the data volume.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +32,9 @@ from bizlens.functions.calendar import add_months, as_date, month_start, quarter
 from bizlens.session import checkpointed
 from bizlens.sources.sinks import (
     dataset_namespace,
-    overwrite_partitions,
+    publish_since,
+    published_runs,
+    read_since,
     table_location,
 )
 from bizlens.sources.tables import Tables
@@ -383,32 +384,24 @@ SUMMARY_VIEW = "csm_dashboard"
 def billing_monthly_update(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run the monthly billing job and store its months in the month-partitioned billing table.
 
-    Only the months this run outputs are replaced; older months stay.  The
-    stored rows of this run's months are returned.
+    All months from the run's first one on are replaced, also those that have no
+    rows any more; older months stay.  The stored rows of this run's months are
+    returned, and the view ``billing_csm_data`` shows the whole table.
     """
     rows = monthly_update_rows(_deltas(Tables(spark, source_dir), as_of), as_of)
-    path = table_location(spark, BILLING_TABLE, dataset_namespace(source_dir))
-    overwrite_partitions(rows, path, ["invoice_date"])
+    location = table_location(spark, BILLING_TABLE, dataset_namespace(source_dir))
     cut = add_months(as_of_date(as_of), -OUTPUT_MONTHS)
-    return read_billing_table(spark, path).filter(F.col("invoice_date") >= F.lit(cut))
-
-
-def read_billing_table(spark: SparkSession, path: str) -> DataFrame:
-    stored = spark.read.parquet(path)
-    return stored.select(
-        F.col("invoice_date").cast("date").alias("invoice_date"), "domain", "customer_id", "customer_name",
-        "invoice_num", "current_month_total_features", "final_bill", "if_final_bill", "prev_month_total",
-        "diff_features",
-    )
+    publish_since(rows, location, "invoice_date", cut, as_of_date(as_of))
+    stored = read_since(spark, location, "invoice_date", rows.schema)
+    stored.createOrReplaceTempView(BILLING_TABLE)
+    return stored.filter(F.col("invoice_date") >= F.lit(cut))
 
 
 def billing_summary(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Refresh the billing table, then expose it and its monthly summary as SQL views."""
-    billing_monthly_update(spark, source_dir, as_of)
-    stored = read_billing_table(spark, table_location(spark, BILLING_TABLE, dataset_namespace(source_dir)))
-    stored.createOrReplaceTempView(BILLING_TABLE)
+    """Refresh the billing table and summarise the run's months; the view ``csm_dashboard`` spans all stored months."""
+    rows = billing_monthly_update(spark, source_dir, as_of)
     summarize_billing(spark.table(BILLING_TABLE)).createOrReplaceTempView(SUMMARY_VIEW)
-    return spark.table(SUMMARY_VIEW)
+    return summarize_billing(rows)
 
 
 def quarterly_billing(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -449,55 +442,39 @@ def rolling_refresh(spark: SparkSession, tables: Tables, location: str, run_date
     """Replay the monthly job for each run date, each run replacing only its own months.
 
     The pending runs are computed together (one plan keyed by run date) and then
-    written in order.  A run log beside the table records finished runs; a restart skips the runs
-    already logged and continues from the next one, so stopping after any run and
-    starting again yields the same table.
+    published in order.  A replay that was stopped continues after its last
+    finished run; one that had finished starts again, over the input as it is now.
     """
-    data_path = os.path.join(location, "data")
-    log_path = os.path.join(location, "_runs")
-    done = _finished_runs(spark, log_path)
-    pending = [d for d in run_dates if d not in done]
-    if pending:
-        # Runs differ only in their input cut and output months.  Every line is
-        # assigned to the pending runs whose input window holds it, and all runs
-        # are computed in one plan keyed by run date, then written run by run.
-        widest = eligible_billing_lines(tables.feature_lines, tables.invoices, tables.sales_records, min(pending))
-        runs = F.array(*[F.lit(d) for d in pending])
-        per_run = widest.withColumn(
-            "run_as_of",
-            F.explode(F.filter(runs, lambda d: F.col("invoice_date") >= F.greatest(
-                F.lit(HISTORY_FLOOR), F.add_months(d, -INPUT_MONTHS)))),
-        )
-        keys = ("run_as_of",)
-        deltas = with_feature_deltas(backfill_final_bills(account_month_totals(per_run, keys), keys))
-        stored_rows = checkpointed(
-            deltas.filter(F.col("month") >= F.add_months(F.col("run_as_of"), -OUTPUT_MONTHS)).select(
-                "run_as_of", F.col("month").alias("invoice_date"), "domain", "customer_id", "customer_name",
-                "invoice_num", F.col("total_features").alias("current_month_total_features"), "final_bill",
-                "if_final_bill", "prev_month_total", "diff_features",
-            )
+    done = published_runs(spark, location)
+    pending = [d for d in run_dates if done and d > done[-1].run] or run_dates
+    # Runs differ only in their input cut and output months.  Every line is
+    # assigned to the pending runs whose input window holds it, and all runs
+    # are computed in one plan keyed by run date, then written run by run.
+    widest = eligible_billing_lines(tables.feature_lines, tables.invoices, tables.sales_records, min(pending))
+    runs = F.array(*[F.lit(d) for d in pending])
+    per_run = widest.withColumn(
+        "run_as_of",
+        F.explode(F.filter(runs, lambda d: F.col("invoice_date") >= F.greatest(
+            F.lit(HISTORY_FLOOR), F.add_months(d, -INPUT_MONTHS)))),
+    )
+    keys = ("run_as_of",)
+    deltas = with_feature_deltas(backfill_final_bills(account_month_totals(per_run, keys), keys))
+    stored_rows = checkpointed(
+        deltas.filter(F.col("month") >= F.add_months(F.col("run_as_of"), -OUTPUT_MONTHS)).select(
+            "run_as_of", F.col("month").alias("invoice_date"), "domain", "customer_id", "customer_name",
+            "invoice_num", F.col("total_features").alias("current_month_total_features"), "final_bill",
+            "if_final_bill", "prev_month_total", "diff_features",
         )
+    )
     for run_as_of in pending:
         rows = stored_rows.filter(F.col("run_as_of") == F.lit(run_as_of))
-        overwrite_partitions(rows, data_path, ["invoice_date"])
-        spark.createDataFrame([(run_as_of,)], "run_as_of date").coalesce(1).write.mode("append").parquet(log_path)
-    stored = spark.read.parquet(data_path)
-    return stored.select(
-        "run_as_of", F.col("invoice_date").cast("date").alias("invoice_date"), "domain", "customer_id",
-        "invoice_num", "customer_name", "current_month_total_features", "final_bill", "if_final_bill",
-        "prev_month_total", "diff_features",
+        publish_since(rows, location, "invoice_date", add_months(run_as_of, -OUTPUT_MONTHS), run_as_of)
+    return read_since(spark, location, "invoice_date", stored_rows.schema).select(
+        "run_as_of", "invoice_date", "domain", "customer_id", "invoice_num", "customer_name",
+        "current_month_total_features", "final_bill", "if_final_bill", "prev_month_total", "diff_features",
     )
 
 
-def _finished_runs(spark: SparkSession, log_path: str) -> set[dt.date]:
-    try:
-        return {r.run_as_of for r in spark.read.parquet(log_path).distinct().collect()}
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-
-
 def billing_rolling_refresh(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The stored billing table after month-end runs from March of the previous year to ``as_of``."""
     final = as_of_date(as_of)

@@ -1,4 +1,4 @@
-"""Writing results: full replacement, month-partition refresh, views, JDBC.
+"""Writing results: full replacement, refresh since a date, partition refresh, JDBC.
 
 ``publish_snapshot`` gives the "replace the whole table in one step" behaviour of
 a transactional truncate-and-load on plain files: each run writes a new,
@@ -9,13 +9,16 @@ empty or half-written table, and a failed run leaves the previous one readable.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from bizlens.session import warehouse_root
 
@@ -97,10 +100,41 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     )
 
 
-def register_views(outputs: dict[str, DataFrame]) -> None:
-    """Expose results as named SQL relations for ad-hoc queries and dashboards."""
-    for name, df in outputs.items():
-        df.createOrReplaceTempView(name)
+def publish_since(df: DataFrame, location: str, date_col: str, since: dt.date, run: dt.date) -> None:
+    """Replace all rows of the table at ``location`` dated ``since`` or later by ``df``, in one step.
+
+    Earlier rows stay, and a month that ``df`` no longer has keeps nothing.  The
+    rows go to a new folder, partitioned by ``date_col``; they count once the
+    version log names it.  ``run`` is noted there as the date the run stands for.
+    """
+    version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").partitionBy(date_col).parquet(f"{location}/{_DATA}/version={version}")
+    log = df.sparkSession.createDataFrame([(version, since, run)], "version string, since date, run date")
+    log.coalesce(1).write.mode("append").parquet(f"{location}/{_VERSIONS}")
+
+
+def published_runs(spark: SparkSession, location: str) -> list[Row]:
+    """(version, since, run) of every ``publish_since``, oldest first; one small row for each run."""
+    try:
+        return sorted(spark.read.parquet(f"{location}/{_VERSIONS}").collect())
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+
+
+def read_since(spark: SparkSession, location: str, date_col: str, schema: StructType) -> DataFrame:
+    """The current rows of a table written by ``publish_since``: each date's from the newest run that covers it."""
+    live, until = [], dt.date.max
+    for version, since, _ in reversed(published_runs(spark, location)):
+        if since < until:
+            live.append((version, until))
+            until = since
+    paths = [f"{location}/{_DATA}/version={version}" for version, _ in live]
+    schema = StructType([f for f in schema.fields] + [StructField("version", StringType())])
+    rows = spark.read.schema(schema).option("basePath", f"{location}/{_DATA}").parquet(*paths)
+    bounds = spark.createDataFrame(live, "version string, until date")
+    return rows.join(bounds, "version").filter(F.col(date_col) < F.col("until")).drop("version", "until")
 
 
 def read_remote(spark: SparkSession, url: str, query: str, properties: dict[str, str] | None = None,

@@ -3,7 +3,10 @@
 import datetime as dt
 import json
 import os
+import shutil
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from bizlens.plans import billing, leads
@@ -64,3 +67,19 @@ def test_backfill_rerun_of_one_month_keeps_the_others(spark):
     stored = spark.read.parquet(table_location(spark, leads.BACKFILL_TABLE, dataset_namespace(base)))
     after = {r.score_month: r["count"] for r in stored.groupBy("score_month").count().collect()}
     assert after == before
+
+
+def test_a_month_emptied_in_the_input_disappears(spark, scratch_dir):
+    for name in ["feature_lines", "invoices", "sales_records"]:
+        shutil.copy(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), scratch_dir)
+    before = billing.billing_monthly_update(spark, scratch_dir, "2025-12-31").select("invoice_date").distinct().collect()
+    lines = pq.read_table(os.path.join(scratch_dir, "feature_lines.parquet"))
+    february = pc.and_(pc.equal(pc.year(lines["invoice_date"]), 2026), pc.equal(pc.month(lines["invoice_date"]), 2))
+    pq.write_table(lines.filter(pc.invert(february)), os.path.join(scratch_dir, "feature_lines.parquet"))
+    spark.catalog.clearCache()
+    after = billing.billing_monthly_update(spark, scratch_dir).select("invoice_date").distinct().collect()
+    months = {r.invoice_date for r in after}
+    assert dt.date(2026, 2, 1) in {r.invoice_date for r in before} and dt.date(2026, 2, 1) not in months
+    stored = {r.invoice_date for r in spark.table(billing.BILLING_TABLE).select("invoice_date").distinct().collect()}
+    assert stored == {r.invoice_date for r in before} - {dt.date(2026, 2, 1)} and min(stored) < min(months)
+    assert billing.billing_summary(spark, scratch_dir).count() == len(months)
