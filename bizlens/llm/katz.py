@@ -65,7 +65,7 @@ def text_pairs(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class KatzModel:
-    """``words`` (word, seen), ``pairs`` (history, word, pair_probability) and ``histories`` (history, back_off)."""
+    """``words`` (word, seen), ``pairs`` (history, word, pair_probability, alone) and ``histories`` (history, back_off)."""
 
     words: DataFrame
     pairs: DataFrame
@@ -113,8 +113,9 @@ def fit(pairs: DataFrame) -> KatzModel:
         "history", (kept_total / F.col("kept") / F.col("history_seen")).alias("scale"),
         ((1 - kept_total / F.col("history_seen")) / (1 - F.col("followers"))).alias("back_off"))
     model.histories = stored(histories, "histories")
-    probability = F.col("pair_seen") * kept * F.col("scale")
-    model.pairs = stored(counts.join(model.histories, "history").select("history", "word", probability.alias("pair_probability")), "pairs")
+    model.pairs = counts.join(model.histories, "history").join(words, "word").select(
+        "history", "word", (F.col("pair_seen") * kept * F.col("scale")).alias("pair_probability"),
+        model.word_probability(F.col("seen")).alias("alone"))
     return model
 
 
@@ -127,12 +128,21 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     """
     pairs = text_pairs(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), held_out.alias("held_out")))
     model = fit(pairs.filter("NOT held_out"))
+    # Pairs that the model has seen are added up at once; only the others go on to the lower order.
+    new = F.col("pair_probability").isNull()
+    spread = F.xxhash64("row")  # seen pairs have no word left to look up, and must not all meet in one task
+    parts = pairs.join(model.pairs, ["history", "word"], "left").groupBy(
+        "row", "id", "held_out", new.alias("new"), F.when(new, F.col("history")).otherwise(spread).alias("history"),
+        F.when(new, F.col("word")).otherwise(spread).alias("word"),
+    ).agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log10("alone")).alias("base"),
+          F.sum(F.col("n") * F.log10("pair_probability")).alias("pair_score"))
+    # Recursion of the model: the history's back-off weight times the probability of the word alone.
     alone = F.log10(model.word_probability(F.col("seen")))
-    # Recursion of the model: the pair if it was seen, else the history's back-off weight times the word alone.
-    chosen = F.coalesce(F.log10("pair_probability"), F.coalesce(F.log10("back_off"), F.lit(0.0)) + alone)
-    joined = pairs.join(model.pairs, ["history", "word"], "left").join(model.words, "word", "left").join(
-        model.histories.select("history", "back_off"), "history", "left")
+    backed_off = F.coalesce(F.log10("back_off"), F.lit(0.0)) + alone
+    joined = parts.join(model.words, "word", "left").join(model.histories.select("history", "back_off"), "history", "left")
     return joined.groupBy("row").agg(
         F.first("id").alias(id_col), F.first("held_out").alias("held_out"), F.sum("n").alias("n_tokens"),
-        F.sum(F.when(F.col("seen") > 0, F.col("n")).otherwise(0)).alias("n_known"), F.lit(model.tokens).cast("long").alias("train_tokens"),
-        F.sum(F.col("n") * alone).alias("base_score"), F.sum(F.col("n") * chosen).alias("score")).drop("row")
+        F.sum(F.when(~F.col("new") | (F.col("seen") > 0), F.col("n")).otherwise(0)).alias("n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.sum(F.when(F.col("new"), F.col("n") * alone).otherwise(F.col("base"))).alias("base_score"),
+        F.sum(F.when(F.col("new"), F.col("n") * backed_off).otherwise(F.col("pair_score"))).alias("score")).drop("row")
