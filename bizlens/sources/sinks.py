@@ -131,10 +131,10 @@ def read_since(spark: SparkSession, location: str, date_col: str, schema: Struct
             live.append((version, until))
             until = since
     paths = [f"{location}/{_DATA}/version={version}" for version, _ in live]
-    schema = StructType([f for f in schema.fields] + [StructField("version", StringType())])
-    rows = spark.read.schema(schema).option("basePath", f"{location}/{_DATA}").parquet(*paths)
+    stored = StructType([*schema.fields, StructField("version", StringType())])
+    rows = spark.read.schema(stored).option("basePath", f"{location}/{_DATA}").parquet(*paths)
     bounds = spark.createDataFrame(live, "version string, until date")
-    return rows.join(bounds, "version").filter(F.col(date_col) < F.col("until")).drop("version", "until")
+    return rows.join(bounds, "version").filter(F.col(date_col) < F.col("until")).select(*schema.names)
 
 
 def read_remote(spark: SparkSession, url: str, query: str, properties: dict[str, str] | None = None,
