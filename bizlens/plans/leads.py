@@ -17,19 +17,18 @@ The plan, for one scoring month (or for many at once, keyed by ``score_month``):
 * flags, tier and score.
 
 Interactions are joined once, by list text, to the (list, lead) pairs of the
-month; every later step runs on per-lead or per-list rows.  The hot switchboard
-list that carries a large share of all interactions is one join key; adaptive
-execution splits its shuffle partition, and all aggregations on it combine
-map-side before the shuffle.
+month, and added up in the same step; every later step runs on per-lead or
+per-list rows.  The switchboard list that carries a large share of all
+interactions is one join key: adaptive execution can split its partition, since
+the sums that follow are keyed by lead and combine before their own shuffle.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +37,6 @@ from bizlens.functions.calendar import add_months, as_date, business_hours, mont
 from bizlens.functions.sql import business_hours_sql, register_sql_functions
 from bizlens.functions.text import full_name, placeholder_to, yes_no
 from bizlens.operators.idlists import containment_bridge, split_members
-from bizlens.session import checkpointed
 from bizlens.sources.sinks import dataset_namespace, overwrite_partitions, replace_table, table_location
 from bizlens.sources.tables import Tables
 
@@ -69,6 +67,7 @@ SCORE_COLUMNS = [
     "whatsapp_messages", "emails", *FLAGS, "lead_quality", "lead_total_score",
 ]
 
+COUNTS = ["total_interactions", "answered_calls", "unanswered_calls", "whatsapp_messages", "emails"]
 HISTORY_KEY = ["score_month", "leadid", "next_date_entered", "previous_status", "is_returning", "previous_leadids"]
 
 
@@ -166,51 +165,32 @@ def channel_of(interaction: Column) -> Column:
     return expr.otherwise(F.lit("Unknown"))
 
 
+def contact_status() -> Column:
+    """Status of an interaction; an e-mail is always 'Sent', so that it never counts as an answered call."""
+    return F.when(F.col("interaction") == "email", F.lit("Sent")).otherwise(F.col("status"))
+
+
 class LeadScoring:
     """All intermediate relations of lead scoring for a scope, built lazily."""
 
     def __init__(self, leads: DataFrame, customers: DataFrame, interactions: DataFrame,
-                 scope: ScoringScope, business_hours_clamp: bool = False, materialize: bool | str = False):
+                 scope: ScoringScope, business_hours_clamp: bool = False):
         self.scope = scope
-        self.materialize = materialize
         self.clamp = business_hours_clamp
         self.leads = leads
         self.customers = customers
         self.tagged = interactions.filter(F.col("products") == INTERACTION_TAG)
         self._cache: dict[str, DataFrame] = {}
-        self._persisted: list[DataFrame] = []
-
-    def _memo(self, name, build, keep: str | None = None):
-        """Build each relation once.
 
-        With ``materialize`` set, relations that several later steps read are
-        computed once: ``keep='checkpoint'`` writes them to the shared checkpoint
-        folder and reads them back (lineage cut), and ``materialize='cache'``
-        persists all of them in executor memory instead; call ``release()`` after
-        the results are written.  Without it the plan stays one lazy query, in
-        which Spark reuses identical shuffle stages.
-        """
+    def _memo(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Build each relation once, so that steps which share one also share its shuffles."""
         if name not in self._cache:
-            df = build()
-            if keep and self.materialize == "cache":
-                keep = "cache"
-            if keep == "cache" and self.materialize:
-                df = df.persist(StorageLevel.MEMORY_AND_DISK)
-                self._persisted.append(df)
-            elif keep == "checkpoint" and self.materialize:
-                df = checkpointed(df)
-            self._cache[name] = df
+            self._cache[name] = build()
         return self._cache[name]
 
-    def release(self) -> None:
-        """Drop the cached relations once the results have been written."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
-
     @property
     def eligible(self) -> DataFrame:
-        return self._memo("eligible", lambda: eligible_leads(self.leads, self.customers, self.scope), "checkpoint")
+        return self._memo("eligible", lambda: eligible_leads(self.leads, self.customers, self.scope))
 
     @property
     def bridge(self) -> DataFrame:
@@ -221,7 +201,7 @@ class LeadScoring:
                 (F.col("product") == SCORED_PRODUCT) & (self.scope.in_months(date) | self.scope.eligible_range(date))
             ).select("leadid")
             return containment_bridge(self.tagged.select("customer_ids"), ids)
-        return self._memo("bridge", build, "checkpoint")
+        return self._memo("bridge", build)
 
     @property
     def matched_lists(self) -> DataFrame:
@@ -240,7 +220,7 @@ class LeadScoring:
             return self.tagged.join(self.matched_lists, "customer_ids").select(
                 "score_month", "customer_ids", F.col("interaction").alias("interaction_type"), "date", "duration",
                 F.coalesce(F.col("direction"), F.lit("NONE")).alias("direction"),
-                F.when(F.col("interaction") == "email", F.lit("Sent")).otherwise(F.col("status")).alias("status"),
+                contact_status().alias("status"),
                 "phone_number", F.col("admin_user_name").alias("user_name"), "department", "from_email",
                 "to_email",
             )
@@ -255,25 +235,36 @@ class LeadScoring:
         return self._memo("lead_lists", build)
 
     @property
-    def hits(self) -> DataFrame:
-        """Matched interactions at or after each eligible lead's entry, one row per (interaction, lead).
+    def activity(self) -> DataFrame:
+        """One row per eligible lead with matched interactions since its entry, summed in ``spans``.
 
-        The large side (interactions) is the left, streamed side, so a skewed
-        list key can be split by adaptive execution.
+        A span ends (``until``) where the next lead of one of the lead's lists
+        enters; the last one has no end.  Each also holds its first interaction.
         """
         def build():
-            events = self.tagged.select("customer_ids", "date", "interaction", "status")
-            return events.join(self.lead_lists, "customer_ids").filter(F.col("date") >= F.col("date_entered")).select(
-                "score_month", "leadid", "date_entered", "date", "interaction", "status"
+            ends = self.history.groupBy("score_month", "leadid").agg(F.collect_set("next_date_entered").alias("ends"))
+            lists = self.lead_lists.join(ends, ["score_month", "leadid"])
+            events = self.tagged.select("customer_ids", "date", "interaction", contact_status().alias("status"))
+            until = F.array_min(F.filter("ends", lambda end: end > F.col("date")))
+            spans = events.join(lists, "customer_ids").filter(F.col("date") >= F.col("date_entered")).groupBy(
+                "score_month", "leadid", until.alias("until")
+            ).agg(
+                F.count(F.lit(1)).alias("total_interactions"),
+                F.count_if(F.col("status") == "answered").alias("answered_calls"),
+                F.count_if(F.col("status") == "not_answered").alias("unanswered_calls"),
+                F.count_if(F.col("interaction") == "omni_channel").alias("whatsapp_messages"),
+                F.count_if(F.col("interaction") == "email").alias("emails"),
+                F.min(F.struct("date", F.col("interaction").isNull().alias("no_type"), "interaction")).alias("first"),
+            )
+            return spans.groupBy("score_month", "leadid").agg(
+                F.collect_list(F.struct("until", *COUNTS, "first")).alias("spans")
             )
-        return self._memo("hits", build, "checkpoint")
+        return self._memo("activity", build)
 
     @property
     def first_responses(self) -> DataFrame:
         def build():
-            first = self.hits.groupBy("score_month", "leadid").agg(
-                F.min(F.struct("date", F.col("interaction").isNull().alias("no_type"), "interaction")).alias("first")
-            )
+            first = self.activity.select("score_month", "leadid", F.array_min("spans.first").alias("first"))
             joined = self.eligible.join(first, ["score_month", "leadid"], "left")
             at = F.col("first.date")
             return joined.select(
@@ -328,34 +319,20 @@ class LeadScoring:
                 F.lit("None").alias("previous_leadids"),
             )
             return in_lists.unionByName(alone)
-        return self._memo("history", build, "checkpoint")
+        return self._memo("history", build)
 
     @property
     def interaction_counts(self) -> DataFrame:
         """Per history row: matched interactions from entry up to the next lead of the list."""
         def build():
-            h = self.history.alias("h")
-            x = self.hits.alias("x")
-            cond = [
-                F.col("x.score_month") == F.col("h.score_month"),
-                F.col("x.leadid") == F.col("h.leadid"),
-                F.col("h.next_date_entered").isNull() | (F.col("x.date") < F.col("h.next_date_entered")),
+            end = F.col("next_date_entered")
+            covered = F.filter("spans", lambda span: end.isNull() | (span["until"] <= end))
+            rows = self.history.join(self.activity, ["score_month", "leadid"], "left").withColumn("covered", covered)
+            totals = [
+                F.coalesce(F.aggregate(f"covered.{name}", F.lit(0).cast("bigint"), lambda a, b: a + b), F.lit(0)).alias(name)
+                for name in COUNTS
             ]
-            counted = x.join(h, cond).groupBy(*[F.col(f"h.{k}").alias(k) for k in HISTORY_KEY]).agg(
-                F.count(F.lit(1)).alias("total_interactions"),
-                F.count_if(F.col("x.status") == "answered").alias("answered_calls"),
-                F.count_if(F.col("x.status") == "not_answered").alias("unanswered_calls"),
-                F.count_if(F.col("x.interaction") == "omni_channel").alias("whatsapp_messages"),
-                F.count_if(F.col("x.interaction") == "email").alias("emails"),
-            )
-            c = counted.alias("c")
-            hh = self.history.alias("hh")
-            keys = [F.col(f"hh.{k}").eqNullSafe(F.col(f"c.{k}")) for k in HISTORY_KEY]
-            counts = ["total_interactions", "answered_calls", "unanswered_calls", "whatsapp_messages", "emails"]
-            return hh.join(c, keys, "left").select(
-                *[F.col(f"hh.{k}").alias(k) for k in HISTORY_KEY],
-                *[F.coalesce(F.col(f"c.{n}"), F.lit(0)).cast("bigint").alias(n) for n in counts],
-            )
+            return rows.select(*HISTORY_KEY, *totals)
         return self._memo("interaction_counts", build)
 
     @property
@@ -404,41 +381,9 @@ def with_flags_and_score(rows: DataFrame) -> DataFrame:
 # Jobs over a folder of extracts
 # ---------------------------------------------------------------------------
 
-_PLANS: dict[tuple, LeadScoring] = {}
-_SCORING_INPUTS = ("leads", "customers", "interactions")
-
-
-def _input_stamp(source_dir: str) -> tuple:
-    """Modification times of the scored extracts when they are local files (else the path alone)."""
-    stamps = []
-    for name in _SCORING_INPUTS:
-        path = os.path.join(source_dir, f"{name}.parquet")
-        try:
-            stamps.append(os.stat(path).st_mtime_ns)
-        except OSError:
-            stamps.append(None)
-    return tuple(stamps)
-
-
-def _scoring(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, materialize: bool | str = True) -> LeadScoring:
-    """The lazy scoring plan for one source folder and date.
-
-    Building the plan is driver work (thousands of expression objects), and its
-    shared relations (eligible leads, list bridge, lead-interaction hits, list
-    history) are checkpointed once.  One instance is kept per session,
-    folder, date and input file stamps, so the lead jobs and dashboards of one
-    run share the plan and the persisted relations; a changed input replaces
-    (and releases) the old instance.
-    """
+def _scoring(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> LeadScoring:
     t = Tables(spark, source_dir)
-    where = (id(spark), spark.sparkContext.applicationId, os.path.abspath(source_dir), str(as_of))
-    key = where + (_input_stamp(source_dir), materialize)
-    if key not in _PLANS:
-        for old in [k for k in _PLANS if k[:4] == where]:
-            _PLANS.pop(old).release()
-        _PLANS[key] = LeadScoring(t.leads, t.customers, t.interactions, ScoringScope.current(as_of),
-                                  materialize=materialize)
-    return _PLANS[key]
+    return LeadScoring(t.leads, t.customers, t.interactions, ScoringScope.current(as_of))
 
 
 def matched_interactions(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -536,10 +481,9 @@ def first_response_all_leads(leads: DataFrame, interactions: DataFrame, clamp: b
     """Business-hours first response of every lead (any product or month), over all interactions."""
     distinct = leads.select("leadid", "product", "date_entered").dropDuplicates(["leadid", "date_entered"])
     bridge = containment_bridge(interactions.select("customer_ids"), distinct.select("leadid"))
-    events = interactions.select("customer_ids", "date", "interaction")
+    entered = bridge.join(distinct.select("leadid", "date_entered"), "leadid")
     hits = (
-        events.join(bridge, "customer_ids")
-        .join(distinct.select("leadid", "date_entered"), "leadid")
+        interactions.select("customer_ids", "date", "interaction").join(entered, "customer_ids")
         .filter(F.col("date") >= F.col("date_entered"))
         .groupBy("leadid", "date_entered")
         .agg(F.min(F.struct("date", F.col("interaction").isNull().alias("no_type"), "interaction")).alias("first"))
