@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from bizlens import DEFAULT_AS_OF
 from bizlens.functions.calendar import add_months, as_date, month_start
 from bizlens.functions.text import blank_bucket
-from bizlens.operators.sizing import broadcast_if_small
 from bizlens.sources.sinks import dataset_namespace, replace_table
 from bizlens.sources.tables import Tables
 
@@ -34,14 +33,16 @@ LEAD_COLUMNS = [
     "date_converted", "description", "lead_source", "campaign", "campaignnum", "media", "date_modified",
     "status_changed", "do_not_call", "statustype", "campaign_date_entered", "marketing_campaign", "country",
 ]
+FOUND_COLUMNS = [
+    "cost_per_lead_usd", "cost_per_lead_ils", "opportunity_sale", "opportunity_failed", "open_opportunity",
+    "sales_yes_or_no", "total_sales", "local_temp_sales", "group", "group_category",
+]
 STAGING_MONTHS_BACK = 6
 EXCLUDED_STATUS = "Invalid_test"
 WON_STATUSES = ("SetupEnded", "Support_Sale")
 FAILED_STATUS = "Failed"
 LIVE_PRODUCT_TYPE = "features"
 PROFIT_PRODUCT = "product_a"
-# Campaign costs are a fixed reference table; broadcast below this many rows.
-CAMPAIGN_BROADCAST_ROWS = 1_000_000
 
 
 def distinct_leads(leads: DataFrame) -> DataFrame:
@@ -49,29 +50,31 @@ def distinct_leads(leads: DataFrame) -> DataFrame:
     return leads.dropDuplicates(["leadid"])
 
 
+def add_campaign_costs(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """``rows`` with the cost (USD, ILS) of their campaign in the month of entry; NULL when it has none."""
+    costs = campaigns.select(
+        F.col("campaignid").alias("campaignnum"), F.col("year").alias("entry_year"),
+        F.col("month").alias("entry_month"), "cost_per_lead_usd", "cost_per_lead_ils",
+    )
+    entered = {"entry_year": F.year("date_entered"), "entry_month": F.month("date_entered")}
+    return rows.withColumns(entered).join(costs, ["campaignnum", "entry_year", "entry_month"], "left")
+
+
 def campaign_costs(leads: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Cost per lead (USD, ILS) of the lead's campaign in its month of entry; NULL costs when none."""
-    keyed = leads.select(
-        "leadid", "campaignnum",
-        F.year("date_entered").alias("entry_year"), F.month("date_entered").alias("entry_month"),
-    ).distinct()
-    costs = broadcast_if_small(
-        campaigns.select(
-            F.col("campaignid").alias("campaignnum"), F.col("year").alias("entry_year"),
-            F.col("month").alias("entry_month"), "cost_per_lead_usd", "cost_per_lead_ils",
-        ),
-        CAMPAIGN_BROADCAST_ROWS,
-    )
-    return keyed.join(costs, ["campaignnum", "entry_year", "entry_month"], "left").select(
+    keyed = leads.select("leadid", "campaignnum", month_start("date_entered").alias("date_entered")).distinct()
+    return add_campaign_costs(keyed, campaigns).select(
         "leadid", "campaignnum", "entry_year", "entry_month", "cost_per_lead_usd", "cost_per_lead_ils"
     )
 
 
-def opportunity_values(leads: DataFrame, opportunities: DataFrame, customers: DataFrame) -> DataFrame:
-    """Won, failed and open value per lead; estimated profit stands in as won value for product_a.
+def add_opportunity_values(rows: DataFrame, opportunities: DataFrame, customers: DataFrame,
+                           dedupe: bool = False) -> DataFrame:
+    """``rows`` with won, failed and open value; estimated profit stands in as won value for product_a.
 
     Equal to summing over every (opportunity row, matching customer row) pair of
-    the lead, with one empty row standing in for a missing side.
+    the lead, with one empty row standing in for a missing side.  With ``dedupe``
+    each opportunity counts once, and so does the largest profit of an account.
     """
     value = F.col("product_amount") * F.col("product_price")
     live = (F.col("is_deleted") == F.lit(False)) & (F.col("product_type_c") == LIVE_PRODUCT_TYPE)
@@ -83,15 +86,16 @@ def opportunity_values(leads: DataFrame, opportunities: DataFrame, customers: Da
         F.sum(F.when(live & status.isNotNull() & ~status.isin(*WON_STATUSES, FAILED_STATUS), value)).alias("open"),
     )
     acct = customers.groupBy(F.col("accountid").alias("acct_key")).agg(
-        F.count(F.lit(1)).alias("acct_rows"), F.sum("estimated_profit").alias("profit")
+        F.count(F.lit(1)).alias("acct_rows"),
+        (F.max("estimated_profit") if dedupe else F.sum("estimated_profit")).alias("profit"),
     )
-    base = leads.select("leadid", "product", "accountid").distinct()
-    joined = base.join(opp, "leadid", "left").join(acct, base.accountid == acct.acct_key, "left")
-    opp_mult = F.greatest(F.coalesce(F.col("opp_rows"), F.lit(0)), F.lit(1))
-    acct_mult = F.greatest(F.coalesce(F.col("acct_rows"), F.lit(0)), F.lit(1))
+    joined = rows.join(opp, "leadid", "left").join(acct, F.col("accountid") == F.col("acct_key"), "left")
+    once = F.lit(1)
+    opp_mult = once if dedupe else F.greatest(F.coalesce("opp_rows", F.lit(0)), once)
+    acct_mult = once if dedupe else F.greatest(F.coalesce("acct_rows", F.lit(0)), once)
     is_profit = F.col("product") == PROFIT_PRODUCT
     return joined.select(
-        "leadid", "product",
+        *rows.columns,
         F.when(is_profit, F.round(F.col("profit") * opp_mult, 2))
         .otherwise(F.round(F.col("won") * acct_mult, 2)).cast("decimal(18,2)").alias("opportunity_sale"),
         F.when(is_profit, F.lit(None)).otherwise(F.col("failed") * acct_mult).cast("decimal(28,2)")
@@ -101,6 +105,13 @@ def opportunity_values(leads: DataFrame, opportunities: DataFrame, customers: Da
     )
 
 
+def opportunity_values(leads: DataFrame, opportunities: DataFrame, customers: DataFrame,
+                       dedupe: bool = False) -> DataFrame:
+    """Won, failed and open value per lead, by the rules of ``add_opportunity_values``."""
+    keyed = leads.select("leadid", "product", "accountid").distinct()
+    return add_opportunity_values(keyed, opportunities, customers, dedupe).drop("accountid")
+
+
 def _sorted_labels(values: Column) -> Column:
     """Distinct non-NULL labels, sorted, joined with ','; NULL when there are none."""
     labels = F.array_sort(F.collect_set(values))
@@ -137,11 +148,10 @@ def customer_rollups(customers: DataFrame, product_sales: DataFrame) -> DataFram
     )
 
 
-def product_sales_figures(leads: DataFrame, rollups: DataFrame) -> DataFrame:
-    """Per lead: customer yes/no, total sales for its product, temporary sales and group labels."""
-    base = leads.select("leadid", "customer_id", "product").distinct()
+def add_sales_figures(rows: DataFrame, rollups: DataFrame) -> DataFrame:
+    """``rows`` with customer yes/no, total sales for their product, temporary sales and group labels."""
     r = rollups.withColumnRenamed("customer_id", "r_customer_id")
-    joined = base.join(r, base.customer_id == r.r_customer_id, "left")
+    joined = rows.join(r, F.col("customer_id") == F.col("r_customer_id"), "left")
     cid, product = F.col("customer_id"), F.col("product")
     total = (
         F.when(cid == 0, F.lit(0))
@@ -151,7 +161,7 @@ def product_sales_figures(leads: DataFrame, rollups: DataFrame) -> DataFrame:
         .otherwise(F.lit(1))
     )
     return joined.select(
-        "leadid", "customer_id", "product",
+        *rows.columns,
         F.when(cid.isNotNull() & (cid != 0), F.lit("Yes")).otherwise(F.lit("No")).alias("sales_yes_or_no"),
         total.cast("bigint").alias("total_sales"),
         F.coalesce(F.col("temp_sales"), F.lit(0)).cast("bigint").alias("local_temp_sales"),
@@ -160,9 +170,18 @@ def product_sales_figures(leads: DataFrame, rollups: DataFrame) -> DataFrame:
     )
 
 
+def product_sales_figures(leads: DataFrame, rollups: DataFrame) -> DataFrame:
+    """Per lead: customer yes/no, total sales for its product, temporary sales and group labels."""
+    return add_sales_figures(leads.select("leadid", "customer_id", "product").distinct(), rollups)
+
+
 def staged_leads(leads: DataFrame, opportunities: DataFrame, campaigns: DataFrame, customers: DataFrame,
-                 product_sales: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The staging rows: recent live leads with cost, opportunity value and sales figures."""
+                 product_sales: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF, dedupe: bool = False) -> DataFrame:
+    """The staging rows: recent live leads with cost, opportunity value and sales figures.
+
+    All lookups run on the few key columns of a lead; the wide rows, with their
+    long texts, are joined once at the end.
+    """
     since = add_months(as_date(as_of).replace(day=1), -STAGING_MONTHS_BACK)
     recent = distinct_leads(
         leads.filter(
@@ -170,19 +189,15 @@ def staged_leads(leads: DataFrame, opportunities: DataFrame, campaigns: DataFram
             & F.col("status").isNotNull() & (F.col("status") != EXCLUDED_STATUS)
         )
     ).select(*LEAD_COLUMNS)
-    costs = campaign_costs(recent, campaigns).select("leadid", "cost_per_lead_usd", "cost_per_lead_ils").distinct()
-    values = opportunity_values(recent, opportunities, customers).drop("product")
-    figures = product_sales_figures(recent, customer_rollups(customers, product_sales)).drop("customer_id", "product")
+    keys = recent.select("leadid", "product", "accountid", "customer_id", "campaignnum", "date_entered")
+    costed = add_campaign_costs(keys, campaigns.distinct())
+    valued = add_opportunity_values(costed, opportunities, customers, dedupe)
+    found = add_sales_figures(valued, customer_rollups(customers, product_sales)).select("leadid", *FOUND_COLUMNS)
     media = F.when(F.col("media").isNull() | (F.col("media") == ""), F.lit("NoMedia")).otherwise(F.col("media"))
     return (
         recent.withColumn("media", media)
-        .join(costs, "leadid", "left")
-        .join(values, "leadid", "left")
-        .join(figures, "leadid", "left")
-        .select(
-            *LEAD_COLUMNS, "cost_per_lead_usd", "cost_per_lead_ils", "opportunity_sale", "opportunity_failed",
-            "open_opportunity", "sales_yes_or_no", "total_sales", "local_temp_sales", "group", "group_category",
-        )
+        .join(found, "leadid", "left")
+        .select(*LEAD_COLUMNS, *FOUND_COLUMNS)
     )
 
 

@@ -21,3 +21,11 @@ def test_staging_rows(spark, which):
     base = data_dir(which)
     sql = read_sql("lead_staging")
     assert_same_rows(staging.lead_staging_load(spark, base), duck_rows(base, sql, PROJECT_TABLES))
+
+
+def test_staging_scans_leads_twice(spark):
+    base = data_dir("sf0.001")
+    names = ("leads", "opportunities", "campaigns", "customers", "product_sales")
+    staged = staging.staged_leads(*(spark.read.parquet(f"{base}/{name}.parquet") for name in names))
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in line and "leads.parquet" in line for line in plan.splitlines()) == 2

@@ -100,9 +100,6 @@ def test_billing_backfill_accounts(spark):
     assert float(summary[4].final_bill) == 330 and float(summary[4].total_features) == 0
 
 
-LEAD_DDL = ", ".join(f"{c} string" for c in staging.LEAD_COLUMNS)
-
-
 def test_staging_buckets_and_sales(spark):
     def lead(leadid, product, customer_id=0, accountid=None):
         return (leadid, product, accountid, customer_id)
@@ -133,6 +130,8 @@ def test_staging_buckets_and_sales(spark):
     assert (values["B"].opportunity_sale, values["B"].opportunity_failed, values["B"].open_opportunity) == (20, 5, 21)
     assert values["A"].opportunity_sale == 100 and values["A"].opportunity_failed is None
     assert values["A2"].opportunity_sale == 200
+    once = {r.leadid: r for r in staging.opportunity_values(leads, opps, customers.union(customers), dedupe=True).collect()}
+    assert once["A2"].opportunity_sale == 100 and once["A"].opportunity_sale == 100 and once["B"].opportunity_sale == 20
     sales = spark.createDataFrame([], "customer_id bigint, product_line string, `group` string, saley_n string, "
                                       "sale_date timestamp_ntz")
     figures = {r.leadid: r for r in staging.product_sales_figures(
