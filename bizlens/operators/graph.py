@@ -1,6 +1,6 @@
-"""Iterative graph jobs on DataFrames: connected components and ancestor closure.
+"""Iterative graph jobs on DataFrames: connected components, depths and sums of trees.
 
-Both run as a loop of joins and aggregations until nothing changes.  Each
+All run as a loop of joins and aggregations until nothing changes.  Each
 round's state is checkpointed to the shared checkpoint folder, so the lineage
 stays one round deep and a lost executor only repeats the current round.
 """
@@ -41,25 +41,46 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "no
     return labels.select(F.col("node").alias(node_col), F.col("label").alias("component"))
 
 
-def ancestor_closure(parents: DataFrame) -> DataFrame:
-    """All (node, ancestor) pairs reachable by following ``parent`` links one or more steps.
+def any_rows(df: DataFrame) -> bool:
+    return df.limit(1).count() > 0
 
-    ``parents`` has ``node`` and ``parent`` (a known node).  Each round extends
-    the newest pairs by one link and drops pairs already found, so cycles end
-    once every pair around them is known.  The pair count is the sum of the
-    nodes' depths: a chain of links is walked once per node on it.
+
+def chain_depths(parents: DataFrame) -> DataFrame:
+    """How far each node is from the end of its chain of parents, and which cycle it lies on.
+
+    ``parents`` has ``node`` (unique) and ``parent`` (a known node); nodes without a
+    parent are left out.  Each round doubles the steps that every row looks ahead,
+    so a chain takes as many rounds as its length has binary digits, and there is
+    one row per node throughout.  Returns (``node``, ``depth``, ``cycle``): depth is
+    NULL when the chain runs into a cycle, and ``cycle`` is the smallest node of the
+    cycle that the node itself lies on, or NULL.
     """
-    links = checkpointed(parents.select("node", "parent").distinct())
-    frontier = links.select("node", F.col("parent").alias("ancestor"))
-    found = checkpointed(frontier)
-    frontier = found
-    while True:
-        step = frontier.join(links.withColumnRenamed("node", "ancestor"), "ancestor").select(
-            "node", F.col("parent").alias("ancestor")
-        ).distinct()
-        fresh = checkpointed(step.join(found, ["node", "ancestor"], "left_anti"))
-        if fresh.limit(1).count() == 0:
-            break
-        found = checkpointed(found.unionByName(fresh))
-        frontier = fresh
-    return found
+    rows = checkpointed(parents.select("node", F.col("parent").alias("ahead"), F.lit(1).alias("steps"), F.col("parent").alias("least")))
+    links, reach = rows.count(), 1
+    while reach <= links and any_rows(rows.filter("ahead IS NOT NULL")):
+        there = rows.select(
+            F.col("node").alias("ahead"), F.col("ahead").alias("beyond"), F.col("steps").alias("more"), F.col("least").alias("other"))
+        rows = checkpointed(rows.join(there, "ahead", "left").select(
+            "node", F.col("beyond").alias("ahead"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+            F.least("least", "other").alias("least")))
+        reach *= 2
+    # Whoever still has a node ahead, after more steps than there are links, is going round a cycle.
+    circling = rows.filter("ahead IS NOT NULL").select(F.col("ahead").alias("node"), F.lit(True).alias("on_cycle")).distinct()
+    return rows.join(circling, "node", "left").select(
+        "node", F.when(F.col("ahead").isNull(), F.col("steps")).alias("depth"), F.when(F.col("on_cycle"), F.col("least")).alias("cycle"))
+
+
+def subtree_sums(nodes: DataFrame, values: list[str]) -> DataFrame:
+    """Each node's ``values`` added up over the node and all nodes below it.
+
+    ``nodes`` has ``node`` (unique), ``parent`` (NULL or unknown at a root) and the
+    columns ``values``, without NULLs; parents must not form a cycle.  Every round
+    hands the sums so far to the ancestor twice as far up as the round before.
+    """
+    rows = checkpointed(nodes.select("node", "parent", *values))
+    while any_rows(rows.filter("parent IS NOT NULL")):
+        handed = rows.filter("parent IS NOT NULL").groupBy(F.col("parent").alias("node")).agg(*[F.sum(v).alias(f"add_{v}") for v in values])
+        above = rows.select(F.col("node").alias("parent"), F.col("parent").alias("next"))
+        rows = checkpointed(rows.join(above, "parent", "left").join(handed, "node", "left").select(
+            "node", F.col("next").alias("parent"), *[(F.col(v) + F.coalesce(f"add_{v}", F.lit(0))).alias(v) for v in values]))
+    return rows.drop("parent")

@@ -27,8 +27,9 @@ from bizlens import DEFAULT_AS_OF
 from bizlens.functions.calendar import as_date, wall_clock, week_monday
 from bizlens.functions.json import id_array, is_valid_json, json_field, json_id
 from bizlens.functions.text import clean_description, full_name, truncate
-from bizlens.operators.graph import ancestor_closure
+from bizlens.operators.graph import chain_depths, subtree_sums
 from bizlens.operators.sizing import broadcast_if_small
+from bizlens.session import checkpointed
 from bizlens.sources.sinks import (
     current_snapshot_path,
     dataset_namespace,
@@ -388,42 +389,32 @@ def project_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
 def subtree_rollup(latest: DataFrame) -> DataFrame:
     """Per task: tasks below it, its depth, done tasks below it and mean progress of its subtree.
 
-    Parent links are followed to any depth through ``ancestor_closure``.  A
-    parent that is not a known task ends the chain; a task whose chain enters a
-    cycle has no depth, and tasks in a cycle count each other but never
-    themselves.
+    Sums rise from the leaves to the top, one row per task.  A parent that is not
+    a known task ends the chain; a task whose chain enters a cycle has no depth,
+    and tasks in a cycle count each other but never themselves.
     """
-    nodes = latest.select(
+    done = (F.coalesce("completed", F.lit(False))).cast("bigint")
+    progress = F.col("percent_progress")
+    tasks = latest.select(
         F.col("id").cast("bigint").alias("node"), F.col("parent_id").cast("bigint").alias("parent"),
-        "completed", "percent_progress",
+        F.lit(1).cast("bigint").alias("tasks"), done.alias("done"), done.alias("own_done"),
+        F.coalesce(progress, F.lit(0)).cast("bigint").alias("progress"), progress.isNotNull().cast("bigint").alias("measured"),
     )
-    known = nodes.select(F.col("node").alias("parent"))
-    closure = ancestor_closure(nodes.select("node", "parent").join(known, "parent"))
-    in_cycle = closure.filter(F.col("node") == F.col("ancestor")).select(F.col("node").alias("cyc")).distinct()
-    proper = closure.filter(F.col("node") != F.col("ancestor"))
-    attrs = nodes.select("node", "completed", "percent_progress")
-    below = proper.join(attrs, "node").groupBy(F.col("ancestor").alias("node")).agg(
-        F.count(F.lit(1)).alias("descendants"),
-        F.count_if(F.col("completed") == F.lit(True)).alias("subtree_done"),
-        F.sum("percent_progress").alias("progress_sum"),
-        F.count("percent_progress").alias("progress_n"),
-    )
-    cycle_reach = closure.join(in_cycle, closure.ancestor == in_cycle.cyc).select("node").unionByName(
-        in_cycle.select(F.col("cyc").alias("node"))
-    ).distinct().withColumn("cyclic", F.lit(True))
-    up = proper.groupBy("node").agg(F.count(F.lit(1)).alias("ancestors"))
-    own_n = F.when(F.col("percent_progress").isNotNull(), 1).otherwise(0)
-    total_n = own_n + F.coalesce(F.col("progress_n"), F.lit(0))
-    total_sum = F.coalesce(F.col("percent_progress"), F.lit(0)) + F.coalesce(F.col("progress_sum"), F.lit(0))
-    return (
-        attrs.join(below, "node", "left").join(up, "node", "left").join(cycle_reach, "node", "left")
-        .select(
-            F.col("node").alias("task_id"),
-            F.coalesce(F.col("descendants"), F.lit(0)).cast("bigint").alias("descendants"),
-            F.when(F.col("cyclic"), F.lit(None)).otherwise(F.coalesce(F.col("ancestors"), F.lit(0))).cast("int").alias("depth"),
-            F.coalesce(F.col("subtree_done"), F.lit(0)).cast("bigint").alias("subtree_done"),
-            F.when(total_n > 0, total_sum.cast("double") / total_n).alias("subtree_mean_progress"),
-        )
+    sums = ["tasks", "done", "progress", "measured"]
+    places = checkpointed(chain_depths(tasks.select("node", "parent").join(tasks.select(F.col("node").alias("parent")), "parent"))
+                          .withColumn("parent_known", F.lit(True)))
+    placed = tasks.join(places, "node", "left")
+    # A cycle has no top: each of its tasks is summed as a root first, then gets the sum of them all.
+    trees = subtree_sums(placed.withColumn("parent", F.when(F.col("cycle").isNull(), F.col("parent"))), sums)
+    rows = placed.select("node", "parent", "own_done", "depth", "cycle", "parent_known").join(trees, "node", "left")
+    rings = rows.filter("cycle IS NOT NULL").groupBy("cycle").agg(*[F.sum(name).alias(f"ring_{name}") for name in sums])
+    whole = {name: F.coalesce(f"ring_{name}", name) for name in sums}
+    return rows.join(rings, "cycle", "left").select(
+        F.col("node").alias("task_id"),
+        F.coalesce(whole["tasks"] - 1, F.lit(0)).alias("descendants"),
+        F.when(F.col("parent_known"), F.col("depth")).otherwise(0).cast("int").alias("depth"),
+        F.coalesce(whole["done"] - F.col("own_done"), F.lit(0)).alias("subtree_done"),
+        F.when(whole["measured"] > 0, whole["progress"].cast("double") / whole["measured"]).alias("subtree_mean_progress"),
     )
 
 

@@ -1,6 +1,6 @@
 """Graph operators against brute-force Python on small hand-built inputs."""
 
-from bizlens.operators.graph import ancestor_closure, connected_components
+from bizlens.operators.graph import chain_depths, connected_components, subtree_sums
 from bizlens.plans.tracker import subtree_rollup
 
 
@@ -73,6 +73,13 @@ def test_subtree_rollup_matches_brute_force(spark):
     assert got == brute_subtree(rows)
 
 
-def test_closure_is_empty_without_links(spark):
-    empty = spark.createDataFrame([], "node bigint, parent bigint")
-    assert ancestor_closure(empty).count() == 0
+def test_deep_chain_takes_few_rounds(spark):
+    # 1 <- 2 <- ... <- 300, each with the value 1
+    chain = spark.range(1, 301).selectExpr("id AS node", "nullif(id - 1, 0) AS parent", "1L AS n")
+    depths = {r.node: r.depth for r in chain_depths(chain.filter("parent IS NOT NULL")).collect()}
+    assert depths == {node: node - 1 for node in range(2, 301)}
+    assert {r.node: r.n for r in subtree_sums(chain, ["n"]).collect()} == {node: 301 - node for node in range(1, 301)}
+
+
+def test_depths_without_links(spark):
+    assert chain_depths(spark.createDataFrame([], "node bigint, parent bigint")).count() == 0
