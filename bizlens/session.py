@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from runtime
@@ -36,28 +34,23 @@ def build_session(master: str | None = None, app: str = "bizlens", **conf: str)
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Root folder for stored tables: the session's warehouse directory."""
-    root = spark.conf.get("spark.sql.warehouse.dir", None) or "spark-warehouse"
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root.rstrip("/")
+    """Root folder for stored tables: the session's warehouse directory, as the session names it."""
+    return (spark.conf.get("spark.sql.warehouse.dir", None) or "spark-warehouse").rstrip("/")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints.
+    """Shared folder for checkpoints, as ``spark.checkpoint.dir`` names it.
 
-    Uses ``spark.checkpoint.dir`` as the cluster names it.  Only when it is unset
-    (a local session) does it fall back to a folder inside the warehouse, which on
-    a cluster is shared storage as well.
+    A local session may leave it unset and gets a folder inside the warehouse.  On
+    a cluster that could be a folder which only one machine sees, so it must be set.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = os.path.join(warehouse_root(spark), "_checkpoints")
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir() or configured
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        configured = context.getConf().get("spark.checkpoint.dir", None)
+        if not configured and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(configured or f"{warehouse_root(spark)}/_checkpoints")
+    return context.getCheckpointDir()
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import re
 import time
 import uuid
 
@@ -27,8 +28,8 @@ _DATA = "data"
 
 
 def dataset_namespace(source_dir: str) -> str:
-    """Stable folder name for the tables derived from one set of extracts."""
-    norm = os.path.abspath(source_dir).rstrip("/")
+    """Stable folder name for the tables derived from one set of extracts; a URI is taken as it stands."""
+    norm = (source_dir if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", source_dir) else os.path.abspath(source_dir)).rstrip("/")
     digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
     return f"{os.path.basename(norm) or 'root'}-{digest}"
 
