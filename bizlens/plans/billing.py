@@ -53,6 +53,18 @@ ACCOUNT = ["domain", "customer_id"]
 ROW_KEY = ["month", "domain", "customer_id", "invoice_num", "customer_name"]
 
 
+def billed_lines(feature_lines: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Live lines of the billed customer types, from the start of the input window on."""
+    return feature_lines.filter(
+        F.col("customer_type").isin(*BILLED_TYPES)
+        & (F.col("is_deleted") == F.lit(False))
+        & (F.col("invoice_date") >= F.lit(input_cut(as_of)))
+    ).select(
+        "invoice_id", "invoice_date", "domain", "customer_id", "customer_name", "feature_name",
+        "feature_total_price", "customerinvoicestatus",
+    )
+
+
 def eligible_billing_lines(feature_lines: DataFrame, invoices: DataFrame, sales_records: DataFrame,
                            as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Feature lines that count for billing, paired with invoice number and sales department.
@@ -61,15 +73,7 @@ def eligible_billing_lines(feature_lines: DataFrame, invoices: DataFrame, sales_
     invoice's customer (left), so a customer with two sales records doubles its
     lines, as the source system does.  Literal filters reach the Parquet scans.
     """
-    since = input_cut(as_of)
-    lines = feature_lines.filter(
-        F.col("customer_type").isin(*BILLED_TYPES)
-        & (F.col("is_deleted") == F.lit(False))
-        & (F.col("invoice_date") >= F.lit(since))
-    ).select(
-        "invoice_id", "invoice_date", "domain", "customer_id", "customer_name", "feature_name",
-        "feature_total_price", "customerinvoicestatus",
-    )
+    lines = billed_lines(feature_lines, as_of)
     live_invoices = invoices.filter(F.col("is_deleted") == F.lit(False)).select(
         "invoice_id", "invoice_num", F.col("customer_id").alias("billed_customer_id")
     )

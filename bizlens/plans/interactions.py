@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.operators.graph import connected_components
@@ -65,6 +65,24 @@ def identity_groups(leads: DataFrame, interactions: DataFrame) -> DataFrame:
     )
 
 
+def workload_balance(leads: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Per agent and working week (from Sunday): leads assigned, interactions handled, and the agent's share of each."""
+    def week(date: str) -> Column:
+        return F.date_sub(F.to_date(date), F.dayofweek(date) - 1).alias("week")
+
+    assigned = leads.filter("leadid IS NOT NULL").groupBy(F.col("assign_to").alias("agent"), week("date_entered")).agg(
+        F.count_distinct("leadid").alias("leads_assigned"))
+    handled = interactions.groupBy(F.col("admin_user_name").alias("agent"), week("date")).agg(F.count("*").alias("interactions_handled"))
+    numbers = ["leads_assigned", "interactions_handled"]
+    rows = assigned.unionByName(handled, allowMissingColumns=True).filter("week IS NOT NULL").groupBy("agent", "week").agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in numbers])
+    in_week = Window.partitionBy("week")
+    lead_pct, interaction_pct = [F.try_divide(100.0 * F.col(n), F.sum(n).over(in_week)) for n in numbers]
+    return rows.select(
+        "agent", "week", *numbers, F.try_divide("interactions_handled", "leads_assigned").alias("interactions_per_lead"),
+        lead_pct.alias("lead_pct"), interaction_pct.alias("interaction_pct"))
+
+
 def interaction_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the deduplicated log and quarantine the rows that name no lead; return the log."""
     ns = dataset_namespace(source_dir)
@@ -82,3 +100,8 @@ def interaction_daily_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 def lead_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return identity_groups(t.leads, t.interactions)
+
+
+def agent_workload_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return workload_balance(t.leads, t.interactions)

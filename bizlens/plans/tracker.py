@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens import DEFAULT_AS_OF
@@ -386,6 +386,31 @@ def project_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     return timeline_rows(Tables(spark, source_dir).projects, _latest(spark, source_dir))
 
 
+def burndown_rows(latest: DataFrame) -> DataFrame:
+    """Per project and week, without gaps: tasks created, completed, and open at the week's end."""
+    created = week_monday(wall_clock("created_at"))
+    finished = week_monday(wall_clock(F.coalesce("completed_at", "updated_at")))
+    tasks = latest.select(
+        task_project_id().alias("project_id"), created.alias("created"),
+        F.when(F.col("completed"), F.greatest(created, finished)).alias("finished"),
+    ).filter("created IS NOT NULL")
+    one, none = F.lit(1), F.lit(0)
+    changes = tasks.select("project_id", F.col("created").alias("week"), one.alias("new"), none.alias("done")).union(
+        tasks.filter("finished IS NOT NULL").select("project_id", "finished", none, one)
+    ).groupBy("project_id", "week").agg(F.sum("new").alias("created_tasks"), F.sum("done").alias("completed_tasks"))
+    last = changes.agg(F.max("week")).scalar()
+    # Each week with a change also stands for the quiet weeks after it.
+    by_week = Window.partitionBy("project_id").orderBy("week")
+    until = F.coalesce(F.date_sub(F.lead("week").over(by_week), 7), last)
+    still_open = F.sum(F.col("created_tasks") - F.col("completed_tasks")).over(by_week)
+    spans = changes.select("*", still_open.alias("open_tasks"), until.alias("until"))
+    weeks = spans.select("*", F.explode(F.sequence("week", "until", F.expr("INTERVAL 7 DAYS"))).alias("each"))
+    changed = F.col("each") == F.col("week")
+    return weeks.select(
+        "project_id", F.col("each").alias("week"), F.when(changed, F.col("created_tasks")).otherwise(0).alias("created_tasks"),
+        F.when(changed, F.col("completed_tasks")).otherwise(0).alias("completed_tasks"), "open_tasks")
+
+
 def subtree_rollup(latest: DataFrame) -> DataFrame:
     """Per task: tasks below it, its depth, done tasks below it and mean progress of its subtree.
 
@@ -420,3 +445,7 @@ def subtree_rollup(latest: DataFrame) -> DataFrame:
 
 def task_subtree_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return subtree_rollup(_latest(spark, source_dir))
+
+
+def project_burndown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return burndown_rows(_latest(spark, source_dir))
