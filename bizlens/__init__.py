@@ -12,6 +12,8 @@ The package turns raw CRM, billing and tracker extracts into reporting tables:
 * ``plans.reports``    - dashboard tables computed from the lead scores.
 * ``plans.interactions`` - interaction-log de-duplication, daily volume and
   person-level lead groups.
+* ``plans.customers``  - customer life cycle, campaign returns, billing cohorts and
+  amounts counted twice.
 * ``plans.models``     - lead conversion propensity and account churn risk.
 * ``streaming``        - incremental versions of the interaction and billing jobs.
 

@@ -43,6 +43,12 @@ def containment_bridge(lists: DataFrame, ids: DataFrame, list_col: str = "custom
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def member_bridge(lists: DataFrame, ids: DataFrame, list_col: str = "customer_ids", id_col: str = "leadid") -> DataFrame:
+    """Distinct (list, id) pairs where the id is a whole member of the list, outer white space aside."""
+    members = split_members(lists.select(list_col).distinct(), list_col, trim=True).select(list_col, F.col("member").alias(id_col))
+    return members.join(ids.select(id_col).distinct(), id_col).select(list_col, id_col).distinct()
+
+
 def split_members(df: DataFrame, list_col: str = "customer_ids", trim: bool = False,
                   drop_empty: bool = False) -> DataFrame:
     """One row per piece of the list split on ',' (with its position), plus ``list_size``.

@@ -36,7 +36,7 @@ from bizlens import DEFAULT_AS_OF
 from bizlens.functions.calendar import add_months, as_date, business_hours, month_start
 from bizlens.functions.sql import business_hours_sql, register_sql_functions
 from bizlens.functions.text import full_name, placeholder_to, yes_no
-from bizlens.operators.idlists import containment_bridge, split_members
+from bizlens.operators.idlists import containment_bridge, member_bridge, split_members
 from bizlens.sources.sinks import dataset_namespace, overwrite_partitions, replace_table, table_location
 from bizlens.sources.tables import Tables
 
@@ -171,10 +171,17 @@ def contact_status() -> Column:
 
 
 class LeadScoring:
-    """All intermediate relations of lead scoring for a scope, built lazily."""
+    """All intermediate relations of lead scoring for a scope, built lazily.
+
+    ``match`` says when an id list names a lead: ``substring``, as the source system
+    does, finds its id anywhere in the text; ``token`` wants it as a whole member.
+    """
 
     def __init__(self, leads: DataFrame, customers: DataFrame, interactions: DataFrame,
-                 scope: ScoringScope, business_hours_clamp: bool = False):
+                 scope: ScoringScope, business_hours_clamp: bool = False, match: str = "substring"):
+        if match not in ("substring", "token"):
+            raise ValueError(f"match must be substring or token, not {match}")
+        self.name_lists = containment_bridge if match == "substring" else member_bridge
         self.scope = scope
         self.clamp = business_hours_clamp
         self.leads = leads
@@ -200,7 +207,7 @@ class LeadScoring:
             ids = self.leads.filter(
                 (F.col("product") == SCORED_PRODUCT) & (self.scope.in_months(date) | self.scope.eligible_range(date))
             ).select("leadid")
-            return containment_bridge(self.tagged.select("customer_ids"), ids)
+            return self.name_lists(self.tagged.select("customer_ids"), ids)
         return self._memo("bridge", build)
 
     @property
@@ -427,9 +434,20 @@ SCORE_TABLE = "lead_scores"
 QUARANTINE_TABLE = "lead_scores_quarantine"
 
 
-def lead_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The current month's score rows, computed (not stored)."""
-    return _scoring(spark, source_dir, as_of).scores.drop("score_month")
+def one_per_lead(scores: DataFrame) -> DataFrame:
+    """Of a lead's score rows, the one that covers most interactions (then the one naming most other leads)."""
+    order = Window.partitionBy("leadid").orderBy(
+        F.desc("total_interactions"), F.desc(F.length("previous_leadids")), "previous_leadids", F.asc_nulls_last("previous_status"))
+    return scores.withColumn("place", F.row_number().over(order)).filter("place = 1").drop("place")
+
+
+def lead_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, one_row_per_lead: bool = False) -> DataFrame:
+    """The current month's score rows, computed (not stored).
+
+    A lead found in lists with different members has a row for each, unless ``one_row_per_lead`` is set.
+    """
+    scores = _scoring(spark, source_dir, as_of).scores.drop("score_month")
+    return one_per_lead(scores) if one_row_per_lead else scores
 
 
 def lead_score_load(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

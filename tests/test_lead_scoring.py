@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from bizlens.plans.leads import LeadScoring, ScoringScope, response_hours_history
+from bizlens.plans.leads import LeadScoring, ScoringScope, one_per_lead, response_hours_history
 from bizlens.sources.schemas import SCHEMAS
 from tests.conftest import data_dir
 
@@ -40,11 +40,14 @@ CONTACTS = [
 ]
 
 
-def scored(spark, contacts):
-    scoring = LeadScoring(
+def score_rows(spark, contacts, **options):
+    return LeadScoring(
         table(spark, "leads", LEADS), table(spark, "customers", [{"accountid": "a1"}]),
-        table(spark, "interactions", contacts), ScoringScope.current("2024-01-30"))
-    return scoring.scores.collect()
+        table(spark, "interactions", contacts), ScoringScope.current("2024-01-30"), **options).scores
+
+
+def scored(spark, contacts, **options):
+    return score_rows(spark, contacts, **options).collect()
 
 
 def test_scores_of_hand_worked_leads(spark):
@@ -65,9 +68,17 @@ def test_scores_of_hand_worked_leads(spark):
 
 
 def test_each_list_of_a_lead_gives_a_row(spark):
-    rows = [r for r in scored(spark, CONTACTS + [contact("L04", "sms", D(2024, 1, 12, 12))]) if r.leadid == "L04"]
+    scores = score_rows(spark, CONTACTS + [contact("L04", "sms", D(2024, 1, 12, 12))])
+    rows = scores.filter("leadid = 'L04'").collect()
     # Alone in a list, the lead keeps every later contact; beside L05 only those before L05 entered.
     assert sorted((r.previous_leadids, r.total_interactions) for r in rows) == [("", 3), ("L05", 1)]
+    assert [r.total_interactions for r in one_per_lead(scores).collect() if r.leadid == "L04"] == [3]
+
+
+def test_lists_can_be_matched_by_whole_ids(spark):
+    contacts = [contact("L011, L03", "call", D(2024, 1, 9, 11))]
+    for match, named in (("substring", {"L01", "L03"}), ("token", {"L03"})):
+        assert {r.leadid for r in scored(spark, contacts, match=match) if r.first_interaction_at} == named
 
 
 def planned(df):
