@@ -4,9 +4,10 @@ A page is read into a light tree.  Parts that never belong to an article
 (menus, page headers, footers, sidebars, notices, adverts, forms, scripts,
 styles, reader comments) are left out.  Every remaining node gets a density:
 its characters for each tag, lowered where much of its text is in links.  The
-node whose children's densities sum highest leads to the article; from there
-the path towards the body is climbed while the nodes stay as dense as the
-thinnest node on that path allows.
+container whose children's densities sum highest is the core of the article.
+The densities on the path from there to the body set a threshold: what stands
+beside that path belongs to the article only if it is dense enough or between
+two parts that are, and thin blocks of links go first, wherever they are.
 """
 
 from __future__ import annotations
@@ -46,6 +47,10 @@ BLOCKS = {
 # An opening tag of the first kind ends an open element of the second, up to the named container.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
         "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
+CONTAINERS = {"article", "main", "body", "div", "section", "td", "center", "form", "html", "#page"}  # may be the core of an article
+LINK_BLOCKS = {"div", "section", "ul", "ol", "dl", "table", "td", "center"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "header"}
+DENSE_PART = 0.25  # of the highest density on the path: sections of one article differ, menus and footers are far thinner
 HOLDERS = {"article", "main", "body", "div", "section", "td", "th", "li", "blockquote", "table", "html"}
 
 
@@ -72,8 +77,8 @@ def _is_left_out(tag: str, attributes: str, parent: Node) -> bool:
     return any(word in LEFT_OUT_NAMES for name in names for word in re.split(r"[^a-z]+", name.lower()))
 
 
-def read_page(html: str) -> tuple[Node, list[Node]]:
-    """The root of the page's tree and all its nodes, parents first.  Unclosed and stray tags are allowed."""
+def read_page(html: str) -> list[Node]:
+    """All nodes of the page's tree, parents first.  Unclosed and stray tags are allowed."""
     root = here = Node("#page", None)
     nodes, at, end = [root], 0, len(html)
     while at < end:
@@ -115,14 +120,26 @@ def read_page(html: str) -> tuple[Node, list[Node]]:
             at = close.end() if close else end
         elif tag not in VOID and not found[3].endswith("/"):
             here = new
-    return root, nodes
+    return nodes
 
 
-def _measure(nodes: list[Node]) -> None:
+def _density(c: int, t: int, lc: int, lt: int, linked: float) -> float:
+    """Composite density of ``c`` characters in ``t`` tags, ``lc`` and ``lt`` of them in links."""
+    t, out = max(t, 1), max(c - lc, 1)
+    lc, lt = max(lc, 1), max(lt, 1)
+    base = math.log(c * lc / out + linked * c + math.e)
+    return c / t * max(math.log(max(c * t / (lc * lt), 1.0)), 0.0) / max(math.log(max(base, math.e)), 1.0)
+
+
+def _measure(kept: list[Node]) -> None:
     """Characters, tags and densities of every node, children before parents."""
-    kept = [node for node in nodes if not node.left_out]
+    own = []
+    for node in kept:
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
+        node.density = node.children_sum = 0.0
     for node in reversed(kept):
-        node.chars += sum(len(part) - part.count(" ") for part in node.parts if isinstance(part, str))
+        own.append(sum(len(part) - part.count(" ") for part in node.parts if isinstance(part, str)))
+        node.chars += own[-1]
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.tags + 1
         if node.parent is not None:
@@ -133,31 +150,49 @@ def _measure(nodes: list[Node]) -> None:
             up.link_tags += node.link_tags
     body = next((node for node in kept if node.tag == "body"), kept[0])
     linked = body.link_chars / max(body.chars, 1)
-    for node in reversed(kept):
+    for node, chars in zip(reversed(kept), own, strict=True):
         if node.chars:
-            c, t, lc, lt = node.chars, max(node.tags, 1), max(node.link_chars, 1), max(node.link_tags, 1)
-            base = math.log(c * lc / max(c - node.link_chars, 1) + linked * c + math.e)
-            node.density = c / t * max(math.log(max(c * t / (lc * lt), 1.0)), 0.0) / max(math.log(max(base, math.e)), 1.0)
+            node.density = _density(node.chars, node.tags, node.link_chars, node.link_tags, linked)
+        if chars and node.tag in CONTAINERS:  # text without a paragraph of its own counts as one
+            node.children_sum += _density(chars, 1, 0, 0, linked)
         if node.parent is not None:
             node.parent.children_sum += node.density
 
 
-def _article(root: Node, nodes: list[Node]) -> Node:
-    _measure(nodes)
-    kept = [node for node in nodes if not node.left_out]
-    best = max(kept, key=lambda node: node.children_sum)
-    path = [best]
+def _path(kept: list[Node]) -> tuple[list[Node], float]:
+    """The core of the article and the nodes around it up to the body, and the density that other parts must reach."""
+    _measure(kept)
+    path = [max((node for node in kept if node.tag in CONTAINERS), key=lambda node: node.children_sum)]
     while path[-1].parent is not None and path[-1].tag != "body":
         path.append(path[-1].parent)
-    marked = [node for node in path if node.tag in ("article", "main")]
-    if marked:
-        return marked[-1]
-    threshold = min(node.density for node in path)
-    for node in path[1:]:
-        if node.density < threshold or node.tag in ("html", "#page"):
-            break
-        best = node
-    return best
+    return path, DENSE_PART * max(node.density for node in path)
+
+
+def _article(nodes: list[Node]) -> Node:
+    """The node that holds the article; everything below it that does not belong there is cut off or left out."""
+    kept = [node for node in nodes if not node.left_out]
+    path, threshold = _path(kept)
+    links = [node for node in kept if node.tag in LINK_BLOCKS and node.link_tags > 1 and 2 * node.link_chars > node.chars
+             and node.density < threshold and node not in path]
+    if links:  # they also thin out what is around them, so the rest is measured again
+        for node in links:
+            node.left_out = True
+        for node in kept:
+            node.left_out = node.left_out or (node.parent is not None and node.parent.left_out)
+        path, threshold = _path([node for node in kept if not node.left_out])
+    core = max((at for at, node in enumerate(path) if node.tag == "article"), default=0)  # an article says itself where it ends
+    for inner, outer in zip(path[core:], path[core + 1:], strict=False):
+        parts = outer.parts
+        dense = [at for at, part in enumerate(parts) if part is inner or (
+            isinstance(part, Node) and not part.left_out and part.density >= threshold)]
+        first = dense[0]
+        for at in range(first - 1, -1, -1):  # headings right above the text belong to it
+            if isinstance(parts[at], Node) and parts[at].tag in HEADINGS:
+                first = at
+            elif isinstance(parts[at], Node) or parts[at].strip():
+                break
+        outer.parts = parts[first:dense[-1] + 1]
+    return path[-1]
 
 
 def main_text(html: str | None) -> str:
@@ -167,9 +202,9 @@ def main_text(html: str | None) -> str:
     """
     if not html:
         return ""
-    root, nodes = read_page(html)
+    nodes = read_page(html)
     blocks: list[list[str]] = [[]]
-    stack: list[Node | str | None] = [_article(root, nodes)]
+    stack: list[Node | str | None] = [_article(nodes)]
     while stack:
         part = stack.pop()
         if part is None:

@@ -20,6 +20,22 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert html_text.main_text(page) == f"Fish & chips\n{body}\nOne more line."
 
 
+@pytest.mark.parametrize("wrap", ["{}", "<div class='x0'>{}</div>", "<table><tr><td>{}</td></tr></table>"])
+def test_density_finds_the_article_without_telling_names(wrap):
+    # A made-up page: neither tags nor class names say what is a menu, a comment or a footer.
+    links = "".join(f"<li><a href='/{i}'>Section {i}</a></li>" for i in range(12))
+    long = [f"Paragraph {i} tells at some length what happened on the river, who saw it, and why it mattered to the town. " * 3 for i in range(8)]
+    sections = ["".join(f"<p>{text}</p>" for text in part) for part in (long[:5], long[5:])]
+    comments = "".join(f"<div><b>Reader {i}</b> <i>3 May</i> <a href='#'>Reply</a> <span>Nice one.</span></div>" for i in range(4))
+    page = (
+        f"<div class='x1'><ul>{links}</ul></div>"
+        f"<div class='x2'><h1>The river</h1><div>{sections[0]}<ul>{links}</ul></div><h2>Later</h2><div>{sections[1]}<p>The end.</p></div></div>"
+        f"<div class='x3'>{comments}</div><div class='x4'>Example Press, all rights reserved <a href='/i'>Imprint</a></div>"
+    )
+    want = ["The river", *long[:5], "Later", *long[5:], "The end."]
+    assert html_text.main_text(f"<html><body>{wrap.format(page)}</body></html>") == "\n".join(x.strip() for x in want)
+
+
 @pytest.mark.parametrize("page", [None, "", "   ", "<html></html>", "<!-- only", "<", "</div></p>"])
 def test_pages_without_text(page):
     assert html_text.main_text(page) in ("", "<")
