@@ -2,7 +2,8 @@
 
 A page is read into a light tree.  Parts that never belong to an article
 (menus, page headers, footers, sidebars, notices, adverts, forms, scripts,
-styles, reader comments) are left out.  Every remaining node gets a density:
+styles, reader comments) are left out, unless such a name stands on a wrapper
+around the article or most of the page's text.  Every remaining node gets a density:
 its characters for each tag, lowered where much of its text is in links.  The
 container whose children's densities sum highest is the core of the article.
 The densities on the path from there to the body set a threshold: what stands
@@ -31,8 +32,9 @@ SPACE = re.compile(r"\s+")
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}  # their content is no markup
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 LEFT_OUT = RAW | {
-    "head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "object", "canvas", "audio", "video",
+    "head", "nav", "footer", "aside", "button", "select", "dialog", "menu", "svg", "object", "canvas", "audio", "video",
 }
+COMMENTS = {"comment", "comments", "disqus"}
 LEFT_OUT_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "cookie", "cookies", "consent", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
@@ -55,26 +57,58 @@ HOLDERS = {"article", "main", "body", "div", "section", "td", "th", "li", "block
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "left_out", "chars", "tags", "link_chars", "link_tags", "density", "children_sum")
+    __slots__ = ("tag", "parent", "parts", "left_out", "names", "text", "chars", "tags", "link_chars", "link_tags", "density", "children_sum")
 
     def __init__(self, tag: str, parent: Node | None, left_out: bool = False):
         self.tag, self.parent, self.left_out = tag, parent, left_out
+        self.names: set[str] = set()  # what marks the node as something beside the article
+        self.text = 0  # characters outside links
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.children_sum = 0.0
 
 
-def _is_left_out(tag: str, attributes: str, parent: Node) -> bool:
-    if tag in LEFT_OUT:
-        return True
-    if tag in ("html", "body", "article", "main"):
-        return False
+def _is_left_out(tag: str, parent: Node) -> bool:
     if tag == "header":  # an article's own header holds its headline
-        while parent is not None and parent.tag not in ("article", "main"):
-            parent = parent.parent
-        return parent is None
+        return all(node.tag not in ("article", "main") for node in (parent, *_around(parent)))
+    return tag in LEFT_OUT
+
+
+def _names(tag: str, attributes: str) -> set[str]:
+    """The words that mark an element as something beside the article, or as a wrapper that holds such a thing."""
+    if tag in ("html", "body", "article", "main"):
+        return set()
     names = NAMING.findall(attributes) if "=" in attributes else ()
-    return any(word in LEFT_OUT_NAMES for name in names for word in re.split(r"[^a-z]+", name.lower()))
+    found = {word for name in names for word in re.split(r"[^a-z]+", name.lower()) if word in LEFT_OUT_NAMES}
+    return found | {tag} if tag == "form" else found
+
+
+def _around(node: Node) -> Iterator[Node]:
+    while node.parent is not None:
+        node = node.parent
+        yield node
+
+
+def _leave_out_named(nodes: list[Node]) -> None:
+    """Leave out what is named as something beside the article, but no wrapper around the article or most of the text."""
+    for node in reversed(nodes):
+        if not node.left_out and node.tag != "a":
+            node.text += sum(len(part) - part.count(" ") for part in node.parts if isinstance(part, str))
+            if node.parent is not None:
+                node.parent.text += node.text
+        else:
+            node.text = 0
+    whole = nodes[0].text
+    # The largest article element, unless it is a mere teaser or a reader's comment; else the main element or the page.
+    marked = [node for node in nodes if node.tag == "article" and 10 * node.text > whole and not any(up.names & COMMENTS for up in _around(node))]
+    marked = marked or [node for node in nodes if node.tag == "main" and 10 * node.text > whole]
+    core = max(marked, key=lambda node: node.text, default=nodes[0])
+    wrappers = set(_around(core))
+    for node in nodes:
+        if node.names and node not in wrappers:
+            least = 0.9 if node.names & COMMENTS else 0.5  # comments can be longer than the article above them
+            node.left_out = node.left_out or node.text <= least * core.text or core not in _around(node)
+        node.left_out = node.left_out or (node.parent is not None and node.parent.left_out)
 
 
 def read_page(html: str) -> list[Node]:
@@ -112,7 +146,8 @@ def read_page(html: str) -> list[Node]:
                 node = node.parent
             if node.tag in closed:
                 here = node.parent
-        new = Node(tag, here, here.left_out or _is_left_out(tag, found[3], here))
+        new = Node(tag, here, here.left_out or _is_left_out(tag, here))
+        new.names = _names(tag, found[3])
         here.parts.append(new)
         nodes.append(new)
         if tag in RAW:
@@ -170,6 +205,7 @@ def _path(kept: list[Node]) -> tuple[list[Node], float]:
 
 def _article(nodes: list[Node]) -> Node:
     """The node that holds the article; everything below it that does not belong there is cut off or left out."""
+    _leave_out_named(nodes)
     kept = [node for node in nodes if not node.left_out]
     path, threshold = _path(kept)
     links = [node for node in kept if node.tag in LINK_BLOCKS and node.link_tags > 1 and 2 * node.link_chars > node.chars

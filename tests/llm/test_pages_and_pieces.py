@@ -36,6 +36,21 @@ def test_density_finds_the_article_without_telling_names(wrap):
     assert html_text.main_text(f"<html><body>{wrap.format(page)}</body></html>") == "\n".join(x.strip() for x in want)
 
 
+@pytest.mark.parametrize("tag", ["article", "div", "main"])
+@pytest.mark.parametrize("wrap", ["div class='has-sidebar'", "div class='no-sidebar wide'", "div id='with-banner'", "form action='/'"])
+def test_wrappers_around_the_article_are_kept(wrap, tag):
+    # A made-up page, wrapped as a whole in an element that is named after something beside the article.
+    text = "A long line about the river and the town that lives from it, told by those who know both. " * 4
+    page = (
+        f"<html><body><{wrap}><nav><a href='/'>Home</a></nav><{tag}><h1>The river</h1><p>{text}</p><p>{text}</p></{tag}>"
+        f"<div class='sidebar'><p>Most read this week, chosen by the editors of the paper.</p></div></{wrap.split()[0]}>"
+        "<div class='comments'><p>Nice one, thank you for this.</p></div></body></html>"
+    )
+    assert html_text.main_text(page) == f"The river\n{text.strip()}\n{text.strip()}"
+    within = page.replace("<html><body>", "<html><body><main>").replace("</body>", "</main></body>")
+    assert html_text.main_text(within) == html_text.main_text(page)
+
+
 @pytest.mark.parametrize("page", [None, "", "   ", "<html></html>", "<!-- only", "<", "</div></p>"])
 def test_pages_without_text(page):
     assert html_text.main_text(page) in ("", "<")
