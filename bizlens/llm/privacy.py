@@ -4,13 +4,15 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers.  Hiding
 them may not be enough: a term that hardly occurs without one of them still
 tells whom a text is about.  The corpus shows how strongly a term does so.  The
 information that term and entity share, as a part of the information in the
-entity itself, is 1 where the term occurs with that entity only.  Terms beyond
-a threshold are generalised to a label, and those that fully reveal an entity
-are removed.
+entity itself, is 1 where the term occurs with that entity only.  Both count as
+occurring together anywhere in a text, and every distinct text counts once.
+Terms beyond a threshold are generalised to a label, and those that fully reveal
+an entity are removed, in all texts: where the entity is absent, they still name it.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -20,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizlens.llm import text_links
 from bizlens.llm.common import free_name, text_key
 from bizlens.llm.words import hash_words, word_hashes
 from bizlens.session import checkpointed
@@ -31,9 +34,10 @@ IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-NEARBY = 8  # words on either side of an entity that may give it away
+WORD = re.compile(r"[^ \t\n\v\f\r]+")
 TEXTS_AT_ONCE = 2500
-LEAST_CONTEXTS = 3  # different surroundings in which a term must occur with an entity
+LEAST_TEXTS = 3  # texts, near copies counted once, in which a term must occur with an entity
+MARKS = 1 << 23  # bits of the table that tells in passing which hashes may be among those looked for
 SPAN = "struct<kind:string,start:int,end:int>"
 
 
@@ -82,39 +86,61 @@ def term(word: str) -> str:
     return word.lower().strip(".,;:!?\"'()[]{}<>*#$%&|")
 
 
-def _surroundings(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """The words near each span, each with its place and a hash of its own neighbours."""
-    out = []
-    for kind, start, end in spans:
-        reach = 60 * NEARBY
-        before = [m.span() for m in re.finditer(r"\S+", text[max(0, start - reach):start])][-NEARBY:]
-        places = [(max(0, start - reach) + a, max(0, start - reach) + b) for a, b in before]
-        places += [(end + a, end + b) for a, b in (m.span() for m in re.finditer(r"\S+", text[end:end + reach]))][:NEARBY]
-        words = [term(text[a:b]) for a, b in places]
-        hashes, entity = hash_words(["", *words, ""]).view(np.int64), int(hash_words([f"{kind} {text[start:end].lower()}"]).view(np.int64)[0])
-        for i, ((a, b), word) in enumerate(zip(places, words, strict=True)):
-            if len(word) >= 3 and word.isalpha() and not any(a < e and s < b for _, s, e in spans):
-                out.append({"entity": entity, "term": int(hashes[i + 1]), "around": int(hashes[i] ^ (hashes[i + 2] >> 1)), "start": a, "end": b})
-    return out
+def _may_disclose(word: str) -> bool:
+    return len(word) >= 3 and word.isalpha()
 
 
 def _scan(texts: DataFrame) -> DataFrame:
-    """Spans of each text, and the words near them."""
-    near = "array<struct<entity:long,term:long,around:long,start:int,end:int>>"
+    """Spans of each text and hashes of its entities; only texts that have some are kept as ``text``."""
 
-    @F.pandas_udf(f"struct<spans:array<{SPAN}>,near:{near}>")
+    @F.pandas_udf(f"struct<spans:array<{SPAN}>,entities:array<long>>")
     def scan(batch: pd.Series) -> pd.DataFrame:
         spans = [private_spans(text) for text in batch]
         return pd.DataFrame({
             "spans": [[dict(zip(("kind", "start", "end"), x, strict=True)) for x in found] for found in spans],
-            "near": [_surroundings(text, found) if found else [] for text, found in zip(batch, spans, strict=True)],
+            "entities": [np.unique(hash_words([f"{kind} {text[a:b].lower()}" for kind, a, b in found]).view(np.int64)) if found else []
+                         for text, found in zip(batch, spans, strict=True)],
         })
 
-    return texts.withColumn("found", scan("text")).select("id", "key", "found.spans", "found.near")
+    return texts.withColumn("found", scan("text")).select(
+        "id", "key", "found.spans", "found.entities", F.when(F.size("found.entities") > 0, F.col("text")).alias("text"))
+
+
+def _terms(texts: pd.Series) -> pd.Series:
+    """Hashes of the distinct words of each text that may disclose something."""
+    words = [sorted({word for word in map(term, WORD.findall(text)) if _may_disclose(word)}) for text in texts]
+    return pd.Series([hash_words(x).view(np.int64) if x else [] for x in words], dtype=object)
+
+
+def _marks(rows: DataFrame, hashed: Column) -> np.ndarray:
+    """A table of bits, packed, in which the low bits of each hash are set; others may share them."""
+    marks = np.zeros(MARKS, bool)
+    marks[rows.select(_mark(hashed).alias("mark")).distinct().toArrow()["mark"].to_numpy()] = True
+    return np.packbits(marks)
+
+
+def _mark(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(MARKS - 1).cast("long"))
+
+
+def _is_marked(packed: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    return (packed[marks >> 3] >> (7 - (marks & 7)).astype(np.uint8)) & 1 == 1
 
 
 def _texts_with_term(texts: DataFrame) -> DataFrame:
-    """(term, texts): in how many rows each word of the corpus occurs."""
+    """(term, texts): in how many distinct texts each word of the corpus occurs.
+
+    Only texts that may have copies are moved to count them once; the others stay where they are.
+    """
+    copied = _marks(texts.groupBy("key").count().filter("count > 1"), F.xxhash64("key"))
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~_is_marked(copied, batch.column("mark").to_numpy())))
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_is_marked(copied, batch.column("mark").to_numpy()))).select(["key", "text"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
@@ -125,40 +151,69 @@ def _texts_with_term(texts: DataFrame) -> DataFrame:
             seen = np.bincount((once % np.uint64(max(len(known), 1))).astype(np.int64), minlength=len(known))
             yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(seen)], ["term", "texts"])
 
-    return texts.select("text").mapInArrow(count, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+    marked = texts.select("key", "text", _mark(F.xxhash64("key")).alias("mark"))
+    counts = marked.mapInArrow(lambda batches: count(single(batches)), "term long, texts long").unionByName(
+        marked.mapInArrow(repeated, "key binary, text string").dropDuplicates(["key"]).select("text").mapInArrow(count, "term long, texts long"))
+    return counts.groupBy("term").agg(F.sum("texts").alias("texts"))
 
 
-def disclosing_terms(found: DataFrame, texts: DataFrame, threshold: float = 0.9) -> DataFrame:
-    """(entity, term, disclosure) of terms that reveal an entity to ``threshold`` or more.
+def _places(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(term, key, start, end, disclosure): where each of ``terms`` occurs, once for each distinct text."""
+    wanted = _marks(terms, F.col("term"))
 
-    A pair counts only if it occurs in several different surroundings, so the many
-    near copies of one text prove nothing.
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
+            hashes, starts = word_hashes(batch.column("text"), term)
+            hits = np.flatnonzero(_is_marked(wanted, (hashes & np.uint64(MARKS - 1)).astype(np.int64)))
+            rows = np.searchsorted(starts, hits, side="right") - 1
+            places = []
+            for row in np.unique(rows):
+                words = [m.span() for m in WORD.finditer(batch.column("text")[int(row)].as_py())]
+                places += [words[hit - starts[row]] for hit in hits[rows == row]]
+            start, end = zip(*places, strict=True) if places else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(pa.array(rows)), pa.array(hashes[hits].view(np.int64)), pa.array(start, pa.int32()), pa.array(end, pa.int32())],
+                ["key", "term", "start", "end"])
+
+    found = texts.select("key", "text").mapInArrow(find, "key binary, term long, start int, end int")
+    return found.join(terms, "term").distinct()
+
+
+def disclosing_terms(found: DataFrame, texts: DataFrame, threshold: float = 0.9) -> DataFrame | None:
+    """(term, key, start, end, disclosure) of all terms that reveal an entity to ``threshold`` or more; None if there are none.
+
+    All counts are of distinct texts.  A pair counts only if it occurs in several texts
+    that are no near copies of each other, and in more than chance would bring together.
     """
-    rows = texts.count()
-    pairs = found.select("key", F.explode("near").alias("near")).select("key", "near.*")
-    entities = pairs.select("entity", "key").groupBy("entity").agg(F.countDistinct("key").alias("with_entity"))
-    together = pairs.groupBy("entity", "term").agg(
-        F.countDistinct("key").alias("together"), F.countDistinct("around").alias("contexts")
-    ).filter((F.col("contexts") >= LEAST_CONTEXTS) & (2 * F.col("contexts") >= F.col("together")))
-    shared = F.log(rows * F.col("together") / (F.col("with_entity") * F.greatest("texts", "together")))
-    own = F.log(F.lit(float(rows)) / F.col("with_entity"))
-    return (
-        together.join(entities, "entity").join(_texts_with_term(texts), "term")
-        .select("entity", "term", F.when(own > 0, F.least(shared / own, F.lit(1.0))).otherwise(0.0).alias("disclosure"))
-        .filter(F.col("disclosure") >= threshold)
-    )
-
-
-def _revealed(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """The spans of each row of ``docs``, and the disclosing terms of each distinct text."""
+    pairs = found.select("key", F.explode("entities").alias("entity")).distinct()
+    repeated = pairs.groupBy("entity").agg(F.count("*").alias("with_entity")).filter(F.col("with_entity") >= LEAST_TEXTS)
+    pairs = checkpointed(pairs.join(repeated, "entity"))
+    if pairs.isEmpty():
+        return None
+    total = found.select("key").distinct().count()
+    known = checkpointed(found.filter("text IS NOT NULL").select("key", "text").join(pairs, "key", "left_semi").dropDuplicates(["key"]))
+    classes = text_links.text_classes(known, "key").select("key", F.col("keep_key").alias("class"))
+    together = known.select("key", F.explode(F.pandas_udf(_terms, "array<long>")("text")).alias("term")).join(pairs, "key").join(classes, "key").groupBy("entity", "term").agg(
+        F.count("*").alias("together"), F.countDistinct("class").alias("support"), F.first("with_entity").alias("with_entity"))
+    by_chance = F.col("support") * F.log(F.lit(float(total)) / F.col("with_entity")) < math.log(total)
+    together = together.filter((F.col("support") >= LEAST_TEXTS) & ~by_chance)
+    own = F.log(F.lit(float(total)) / F.col("with_entity"))
+    shared = F.log(F.lit(float(total)) * F.col("together") / (F.col("with_entity") * F.col("texts")))
+    disclosure = F.when(own > 0, F.least(F.round(shared / own, 9), F.lit(1.0))).otherwise(0.0)
+    terms = together.join(_texts_with_term(texts), "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    terms = checkpointed(terms.filter(F.col("disclosure") >= threshold))
+    return None if terms.isEmpty() else _places(texts, terms)
+
+
+def _revealed(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> tuple[DataFrame, DataFrame | None]:
+    """The spans of each row of ``docs``, and the disclosing terms of each distinct text, if there are any."""
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), text_key(F.col(text_col)).alias("key"))
     found = checkpointed(_scan(texts))
-    near = found.select("key", F.explode("near").alias("near")).select("key", "near.*")
-    terms = near.join(disclosing_terms(found, texts, threshold), ["entity", "term"]).groupBy("key", "start", "end").agg(
-        F.max("disclosure").alias("disclosure"))
-    kind = F.when(F.col("disclosure") >= 1, "removed").otherwise("term")
-    spans = terms.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(kind.alias("kind"), "start", "end"))).alias("terms"))
-    return found.select("id", "key", "spans"), checkpointed(spans)
+    terms = disclosing_terms(found, texts, threshold)
+    if terms is not None:
+        kind = F.when(F.col("disclosure") >= 1, "removed").otherwise("term")
+        terms = checkpointed(terms.groupBy("key").agg(F.sort_array(F.collect_list(F.struct(kind.alias("kind"), "start", "end"))).alias("terms")))
+    return found.select("id", "key", "spans"), terms
 
 
 def private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.9) -> DataFrame:
@@ -170,6 +225,8 @@ def private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     treated alike.
     """
     found, terms = _revealed(docs, id_col, text_col, threshold)
+    if terms is None:
+        return found.select(F.col("id").alias(id_col), "spans", F.array().cast(f"array<{SPAN}>").alias("terms"))
     return found.join(terms, "key", "left").select(
         F.col("id").alias(id_col), "spans", F.coalesce("terms", F.array().cast(f"array<{SPAN}>")).alias("terms"))
 
@@ -193,7 +250,7 @@ def without_private_data(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with personal data and disclosing terms replaced in ``text_col``; null texts stay null."""
     terms = _revealed(docs, id_col, text_col, threshold)[1]
     key, added = free_name(docs, "text_key"), free_name(docs, "terms")
-    if terms.isEmpty():  # then no text has to be shuffled
+    if terms is None:  # then no text has to be shuffled
         rows = docs.withColumn(added, F.array().cast(f"array<{SPAN}>"))
     else:
         rows = docs.withColumn(key, text_key(F.col(text_col))).join(terms.select(F.col("key").alias(key), F.col("terms").alias(added)), key, "left")

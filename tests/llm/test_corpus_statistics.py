@@ -84,6 +84,19 @@ def test_terms_that_disclose_an_entity_are_hidden(spark):
     assert hidden.filter("text LIKE '%Zorblax%'").count() == 0 and hidden.filter("text LIKE '%wrote%'").count() == 72
 
 
+def test_disclosing_terms_are_hidden_wherever_they_occur(spark):
+    # Made-up letters: the name opens the text, the address closes it, and one text has the name alone.
+    draw = random.Random(7)
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(["Zorblax", *draw.choices(words, k=40), "zed@mail.example.org"]) for _ in range(12)]
+    texts += [" ".join([*draw.choices(words, k=20), "Zorblax,", *draw.choices(words, k=20), "zorblax"])]
+    texts += [" ".join(draw.choices(words, k=40)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    assert privacy.without_private_data(docs).filter("lower(text) LIKE '%zorblax%'").count() == 0
+    found = {r.doc_id: [texts[r.doc_id][x.start:x.end] for x in r.terms] for r in privacy.private_data(docs).collect()}
+    assert found[0] == ["Zorblax"] and found[12] == ["Zorblax,", "zorblax"] and not any(found[i] for i in range(13, len(texts)))
+
+
 def katz_by_hand(train, text):
     """log10 probability of ``text`` and the sum over all next words after each seen history."""
     pairs = Counter(p for t in train for p in zip(["<s>"] + t, t + ["</s>"], strict=True))
