@@ -97,6 +97,19 @@ def test_disclosing_terms_are_hidden_wherever_they_occur(spark):
     assert found[0] == ["Zorblax"] and found[12] == ["Zorblax,", "zorblax"] and not any(found[i] for i in range(13, len(texts)))
 
 
+def test_copies_and_fixed_signatures_do_not_hide_a_disclosing_term(spark):
+    # Made-up letters: one is there 400 times, and the second name always stands in the same signature.
+    draw = random.Random(8)
+    words = [f"w{i}" for i in range(300)]
+    letters = [" ".join([*draw.choices(words, k=30), "Zorblax", *draw.choices(words, k=5), "zed@mail.example.org"]) for _ in range(5)]
+    signed = [" ".join([*draw.choices(words, k=30), "Regards, Quillor <quill@mail.example.org> +44 20 7946 0958"]) for _ in range(40)]
+    copies = [" ".join([*draw.choices(words, k=30), "Vexmoor", "vex@mail.example.org"])] * 50  # one text proves nothing
+    texts = letters + letters[:1] * 400 + signed + copies + [" ".join(draw.choices(words, k=30)) for _ in range(800)]
+    hidden = privacy.without_private_data(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    assert hidden.filter("text LIKE '%Zorblax%' OR text LIKE '%Quillor%'").count() == 0
+    assert hidden.filter("text LIKE '%Vexmoor%'").count() == 50
+
+
 def katz_by_hand(train, text):
     """log10 probability of ``text`` and the sum over all next words after each seen history."""
     pairs = Counter(p for t in train for p in zip(["<s>"] + t, t + ["</s>"], strict=True))
