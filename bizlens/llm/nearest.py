@@ -38,6 +38,13 @@ def _masks(width: int, bits: int) -> list[int]:
     return [sum(1 << i for i in chosen) for chosen in combinations(range(width), bits)]
 
 
+def segments_and_width(rows: int) -> tuple[int, int]:
+    """Into how many segments of how many bits to cut 64 bits; the last segment may be shorter."""
+    segments = math.floor(64 / max(math.log2(max(rows, 2)), 4))  # about one code for each value of a segment, or fewer
+    width = math.ceil(64 / max(segments, 1))
+    return math.ceil(64 / width), width
+
+
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, id, distance): the ``k`` rows of ``codes`` nearest to each query, ties by smaller id.
 
@@ -51,8 +58,7 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     known = checkpointed(members.filter("place = 1").select("code", F.col("id").alias("least_id")))
     asked = queries.filter("code IS NOT NULL").select(F.col("id").alias("query_id"), F.col("code").alias("query"))
     rows = known.count()
-    segments = max(1, math.floor(64 / max(math.log2(max(rows, 2)), 4)))  # about one code for each value of a segment, or fewer
-    width = math.ceil(64 / segments)
+    segments, width = segments_and_width(rows)
 
     def cut(code: str) -> Column:
         return F.posexplode(F.array(*(

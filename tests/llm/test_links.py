@@ -77,6 +77,19 @@ def test_rows_without_an_id_are_compared_too(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in text_links.one_of_each(rows).collect()) == [(0, ""), (7, text)]
 
 
+def test_segments_cover_every_bit_once():
+    for rows in [*range(151), 10**6, 10**12]:
+        segments, width = nearest.segments_and_width(rows)
+        assert (segments - 1) * width < 64 <= segments * width
+
+
+def test_nearest_of_few_codes(spark):
+    codes = spark.createDataFrame([(i, (i * 0x9E3779B97F4A7C15) % 2**63) for i in range(20)], "id long, code long")
+    values = {r.id: r.code for r in codes.collect()}
+    want = {(q, d, i) for q in (0, 7) for d, i in sorted(((values[q] ^ values[i]).bit_count(), i) for i in values)[:5]}
+    assert {(r.query_id, r.distance, r.id) for r in nearest.nearest_codes(codes, codes.filter("id IN (0, 7)"), 5).collect()} == want
+
+
 def test_nearest_codes_equal_a_full_search(spark):
     draw = random.Random(5)
     codes = [draw.getrandbits(64) for _ in range(300)]
