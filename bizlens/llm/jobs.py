@@ -18,8 +18,9 @@ from bizlens.sources.tables import read_table
 # Shares of the training mix: long texts before notes, and less English than the crawl holds.
 TARGET_MIX = {
     ("article",): 0.85, ("note",): 0.15,
-    ("article", "en"): 0.5, ("article", "de"): 0.2, ("article", "fr"): 0.2, ("article", "es"): 0.1,
+    **{(domain, lang): weight for domain in ("article", "note") for lang, weight in {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}.items()},
 }
+SOURCE_TEMPER = 0.5  # sources are not known beforehand: each weighs as the square root of its tokens, so that no large one drowns the others
 
 
 def set_aside(key: str, parts: int, part: int) -> Column:
@@ -77,9 +78,9 @@ def nearest_embeddings(spark: SparkSession, source_dir: str, k: int = 10) -> Dat
 
 
 def mix_documents(docs: DataFrame, epoch: str | None = None) -> DataFrame:
-    """``docs`` drawn to ``TARGET_MIX``, by length, language and source; sources keep their natural shares."""
+    """``docs`` drawn to ``TARGET_MIX``, by length and language, and to tempered shares of the sources."""
     domain = free_name(docs, "domain")
-    mix = mixing.mixed(docs.withColumn(domain, mixing.by_length()), [domain, "lang", "source"], TARGET_MIX, epoch=epoch)
+    mix = mixing.mixed(docs.withColumn(domain, mixing.by_length()), [domain, "lang", "source"], TARGET_MIX, epoch=epoch, temper=SOURCE_TEMPER)
     return mix.drop(domain)
 
 

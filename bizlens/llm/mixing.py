@@ -21,11 +21,13 @@ NO_VALUE = "(none)"  # the branch of rows without a value
 STEPS = 4096  # parts into which a leaf's random order is cut to find where its budget ends
 
 
-def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float], total: float, epochs: int) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float], total: float, epochs: int, temper: float = 1.0) -> DataFrame:
     """Add ``budget`` to ``leaves``, one row for each combination of ``levels`` with its ``tokens``.
 
     ``weights`` maps a path from the root, such as ("web", "en"), to its weight among its
-    siblings; a path that is not named weighs as much as its share of their tokens.
+    siblings.  The paths that are not named weigh together as much as their share of the
+    family's tokens, dealt among them by their tokens to the power of ``temper``: 1 keeps
+    their natural shares, 0 makes them equal.
     """
     budgets = None
     for depth in range(1, len(levels) + 1):
@@ -37,7 +39,9 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple[str,
             nodes = nodes.join(budgets.withColumnRenamed("budget", "given"), parent)
         family = Window.partitionBy(*parent)
         named = [F.when(F.concat_ws("\n", *path) == "\n".join(key), float(weight)) for key, weight in weights.items() if len(key) == depth]
-        weight = F.coalesce(*named, F.col("tokens") / F.sum("tokens").over(family))
+        unnamed = F.when(F.coalesce(*named, F.lit(None).cast("double")).isNull(), F.col("tokens"))
+        dealt = F.pow(unnamed, F.lit(temper)) / F.sum(F.pow(unnamed, F.lit(temper))).over(family)
+        weight = F.coalesce(*named, dealt * F.sum(unnamed).over(family) / F.sum("tokens").over(family))
         nodes = nodes.select(*path, "given", (F.col("tokens") * epochs).cast("double").alias("most"), weight.alias("weight")).filter("weight > 0 AND most > 0")
         # From the child that runs out first: what is left, over the weights left, is the rate at which the others are served.
         order = family.orderBy(F.col("most") / F.col("weight"), *path)
@@ -49,11 +53,12 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[tuple[str,
 
 
 def mixed(docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float], share: float = 1.0, epochs: int = 2,
-          seed: int = 5, text_col: str = "text", epoch: str | None = "epoch") -> DataFrame:
+          seed: int = 5, text_col: str = "text", epoch: str | None = "epoch", temper: float = 1.0) -> DataFrame:
     """``docs`` drawn to the target weights; a document read in two epochs is there twice.
 
     The whole budget is ``share`` times the words of ``docs``, and no document is read more
-    than ``epochs`` times.  ``epoch`` adds the number of the reading.  A document is taken
+    than ``epochs`` times.  ``temper`` evens out branches without a weight, as in
+    ``leaf_budgets``.  ``epoch`` adds the number of the reading.  A document is taken
     if its leaf's budget isn't used up before it.  Rows with the same content share a place
     in the order.  Rows without a value at a level form a branch called ``(none)``; texts
     without words count one token; an empty table gives an empty result.
@@ -68,7 +73,7 @@ def mixed(docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...], flo
 
     leaves = order.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     total = share * (leaves.agg(F.sum("tokens")).first()[0] or 0)
-    leaves = leaf_budgets(leaves, names, weights, total, epochs)
+    leaves = leaf_budgets(leaves, names, weights, total, epochs, temper)
     leaves = leaves.withColumn("whole", F.floor(F.col("budget") / F.col("tokens") + 1e-9)).withColumn(
         "rest", F.greatest(F.col("budget") - F.col("whole") * F.col("tokens"), F.lit(0.0)))
 

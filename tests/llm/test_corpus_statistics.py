@@ -6,7 +6,7 @@ from math import isclose, log10
 
 from pyspark.sql import functions as F
 
-from bizlens.llm import katz, mixing, privacy, quality, shards
+from bizlens.llm import jobs, katz, mixing, privacy, quality, shards
 from tests.conftest import data_dir
 
 DOCS = "doc_id long, text string"
@@ -43,6 +43,16 @@ def test_mix_reaches_its_weights_and_passes_shortages_to_siblings(spark):
     assert mixing.mixed(odd.limit(0), ["lang"], {}).count() == 0
 
 
+def test_a_large_source_does_not_keep_its_natural_share(spark):
+    text = "word " * 300
+    rows = [(i, text, lang, "big" if i % 10 else "small") for i in range(1000) for lang in ("en", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    drawn = {(r.lang, r.source): r["count"] for r in jobs.mix_documents(docs).groupBy("lang", "source").count().collect()}
+    for lang in ("en", "de"):  # a tenth of the rows; the square roots ask for a quarter, or two readings of all there is
+        share = drawn[lang, "small"] / (drawn[lang, "small"] + drawn[lang, "big"])
+        assert drawn[lang, "small"] == 200 or abs(share - 0.25) < 0.01
+
+
 def test_quality_ranks_held_out_labels(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir('sf0.01')}/labels.parquet")
