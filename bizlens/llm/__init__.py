@@ -12,5 +12,6 @@ stored tables.  Nothing else in the library imports this package.
 * ``nearest``      - exact nearest binary codes by multi-index hashing
 * ``mixing``       - source mixing by hierarchical token budgets
 * ``pieces``       - SentencePiece encoding and decoding
+* ``manifest``     - Merkle tree over a dataset and proofs of single rows
 * ``privacy``      - personal data and the terms that give it away
 """

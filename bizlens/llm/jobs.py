@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm import html_text, katz, mixing, nearest, pieces, privacy, quality, shards, text_links, vector_links
+from bizlens.llm import html_text, katz, manifest, mixing, nearest, pieces, privacy, quality, shards, text_links, vector_links
 from bizlens.llm.common import free_name
 from bizlens.session import checkpointed
 from bizlens.sources.tables import read_table
@@ -103,3 +103,18 @@ def document_privacy(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     """Log probability of every document, by a model of four fifths of them."""
     return katz.score_texts(read_table(spark, source_dir, "documents"), set_aside("doc_id", 5, 1))
+
+
+def document_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's place in the dataset manifest, and whether it can be verified after a trial change.
+
+    Every other document, by a checksum of its id, loses its line breaks first; those that had some must fail.
+    """
+    docs = read_table(spark, source_dir, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.when(set_aside("doc_id", 2, 0), F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    found = manifest.row_proofs(
+        docs, "doc_id", "source", manifest.row_digest(*fields, F.col("text")), received=manifest.row_digest(*fields, changed))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(F.flatten("proof.others"), "").cast("binary"), 256).alias("proof_sha256"),
+        manifest.folded(F.col("received"), F.col("proof")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
