@@ -13,5 +13,6 @@ stored tables.  Nothing else in the library imports this package.
 * ``mixing``       - source mixing by hierarchical token budgets
 * ``pieces``       - SentencePiece encoding and decoding
 * ``manifest``     - Merkle tree over a dataset and proofs of single rows
+* ``repeats``      - long passages repeated between documents
 * ``privacy``      - personal data and the terms that give it away
 """

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm import html_text, katz, manifest, mixing, nearest, pieces, privacy, quality, shards, text_links, vector_links
+from bizlens.llm import html_text, katz, manifest, mixing, nearest, pieces, privacy, quality, repeats, shards, text_links, vector_links
 from bizlens.llm.common import free_name
 from bizlens.session import checkpointed
 from bizlens.sources.tables import read_table
@@ -118,3 +118,9 @@ def document_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(F.flatten("proof.others"), "").cast("binary"), 256).alias("proof_sha256"),
         manifest.folded(F.col("received"), F.col("proof")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the passages of 50 or more words that an earlier one has, as counts and a checksum."""
+    return repeats.without_repeats(read_table(spark, source_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

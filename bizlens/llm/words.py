@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,12 +42,28 @@ def word_hashes(texts: pa.Array, form: Callable[[str], str] | None = None) -> tu
     return hashes, starts
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about ``most`` bytes of text, so that memory does not depend on the texts' lengths."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = np.flatnonzero(np.diff(ends // most)) + 1
+        for start, end in zip(np.r_[0, cuts], np.r_[cuts, batch.num_rows], strict=True):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
+def word_grams(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words that start at each word; the last ones run out of words and mean nothing."""
+    padded = np.concatenate([hashes, np.zeros(size, np.uint64)])
+    turns = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
+    return mix(sum(padded[i:len(hashes) + i] * turns[i] for i in range(size)))
+
+
 def shingle_sets(texts: pa.Array, size: int = 5) -> list[np.ndarray]:
     """The distinct hashed ``size``-word shingles of each text; a shorter text is one shingle, a blank one has none."""
     hashes, starts = word_hashes(texts)
-    padded = np.concatenate([hashes, np.zeros(size, np.uint64)])
     turns = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
-    grams = mix(sum(padded[i:len(hashes) + i] * turns[i] for i in range(size)))
+    grams = word_grams(hashes, size)
     out = []
     for start, end in zip(starts[:-1], starts[1:], strict=True):
         if end - start >= size:
