@@ -10,6 +10,7 @@ stored tables.  Nothing else in the library imports this package.
 * ``quality``      - quality scores from boosted trees over text statistics
 * ``katz``         - back-off language model and text probabilities
 * ``nearest``      - exact nearest binary codes by multi-index hashing
+* ``negatives``    - hard negatives by inner product over a cover tree
 * ``mixing``       - source mixing by hierarchical token budgets
 * ``pieces``       - SentencePiece encoding and decoding
 * ``manifest``     - Merkle tree over a dataset and proofs of single rows

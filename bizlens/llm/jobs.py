@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm import html_text, katz, manifest, mixing, nearest, pieces, privacy, quality, repeats, shards, text_links, vector_links
+from bizlens.llm import html_text, katz, manifest, mixing, nearest, negatives, pieces, privacy, quality, repeats, shards, text_links, vector_links
 from bizlens.llm.common import free_name
 from bizlens.session import checkpointed
 from bizlens.sources.tables import read_table
@@ -124,3 +124,17 @@ def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the passages of 50 or more words that an earlier one has, as counts and a checksum."""
     return repeats.without_repeats(read_table(spark, source_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def embedding_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding: five for each of its five best positives.
+
+    Components are cut to 256ths, which makes all scores exact.  Every seventh
+    row gets the next label, so that near vectors with another label are certain to exist.
+    """
+    rows = read_table(spark, source_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return negatives.hard_negatives(
+        rows.filter(finite).select("vec_id", label.alias("label"), whole.alias("embedding")), F.col("vec_id") % 100 == 0, "vec_id", "embedding", "label")
