@@ -124,8 +124,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 ["id", "key", "path", "start", "words"])
 
     places = stored(rows.mapInArrow(shared_paths, f"id {id_type}, key long, path long, start int, words int"), "shared_paths")
-    sources = places.groupBy("key", "path").agg(F.min(F.struct("id", "start")).alias("source"), F.max("id").alias("last"))
-    repeated = places.join(sources.filter("source.id < last"), ["key", "path"]).filter("id > source.id").select(
+    sources = places.groupBy("key", "path").agg(F.min(F.struct("id", "start")).alias("source"), F.max("id").alias("last")).filter("source.id < last")
+    # Stored, so that the join reads both sides as they are and can split a path that very many texts have.
+    sources = stored(sources.select("key", "path", "source"), "path_sources")
+    repeated = places.join(sources, ["key", "path"]).filter("id > source.id").select(
         "id", "start", (F.col("start") + F.col("words")).alias("end"), F.col("source.id").alias("source_id"), F.col("source.start").alias("source_start"))
     # A place that goes on where the one before it does, in the text and in its source, belongs to the same span.
     beside = ["source_id", F.col("start") - F.col("source_start")]
