@@ -69,6 +69,11 @@ def by_group(df: DataFrame, group: str, work: Callable[[pa.Table], pa.RecordBatc
     return df.repartition(group).sortWithinPartitions(group).mapInArrow(walk, schema)
 
 
+def row_parts(matrix: np.ndarray, rows: int = 256) -> Iterator[np.ndarray]:
+    """``matrix`` in slices of a few rows, so that calculations on them need little memory."""
+    return (matrix[start:start + rows] for start in range(0, len(matrix), rows))
+
+
 def different_blocks(table: pa.Table, linked: np.ndarray) -> np.ndarray:
     """``linked`` without the diagonal and, in a group of two blocks, without pairs of one block."""
     block = table["block"].to_numpy()
@@ -82,7 +87,7 @@ def stars(linked: np.ndarray, ids: np.ndarray) -> pa.RecordBatch | None:
     """Links (src, dst) from each member to the first member of its connected part of the matrix."""
     label = np.arange(len(ids))
     while True:
-        least = np.where(linked, label[None, :], len(ids)).min(axis=1)
+        least = np.concatenate([np.where(part, label[None, :], len(ids)).min(axis=1) for part in row_parts(linked)])
         new = np.minimum(label, least)
         new = new[new]
         if (new == label).all():

@@ -24,18 +24,16 @@ from pyspark.sql import functions as F
 
 from bizlens.llm import text_links
 from bizlens.llm.common import free_name, text_key
-from bizlens.llm.words import hash_words, word_hashes
+from bizlens.llm.words import hash_words, text_slices, word_hashes
 from bizlens.session import checkpointed
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-EMAIL_NAME_END = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 WORD = re.compile(r"[^ \t\n\v\f\r]+")
-TEXTS_AT_ONCE = 2500
 LEAST_TEXTS = 3  # texts, near copies counted once, in which a term must occur with an entity
 MARKS = 1 << 23  # bits of the table that tells in passing which hashes may be among those looked for
 SPAN = "struct<kind:string,start:int,end:int>"
@@ -143,7 +141,7 @@ def _texts_with_term(texts: DataFrame) -> DataFrame:
             yield batch.filter(pa.array(_is_marked(copied, batch.column("mark").to_numpy()))).select(["key", "text"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
+        for batch in text_slices(batches):
             hashes, starts = word_hashes(batch.column("text"), term)
             row = np.repeat(np.arange(len(starts) - 1, dtype=np.uint64), np.diff(starts))
             known, code = np.unique(hashes, return_inverse=True)
@@ -162,7 +160,7 @@ def _places(texts: DataFrame, terms: DataFrame) -> DataFrame:
     wanted = _marks(terms, F.col("term"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole.slice(at, TEXTS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, TEXTS_AT_ONCE)):
+        for batch in text_slices(batches):
             hashes, starts = word_hashes(batch.column("text"), term)
             hits = np.flatnonzero(_is_marked(wanted, (hashes & np.uint64(MARKS - 1)).astype(np.int64)))
             rows = np.searchsorted(starts, hits, side="right") - 1

@@ -171,10 +171,10 @@ def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> Da
     """The rows of ``docs`` whose score is at least ``least``, with their columns unchanged.
 
     The model is fitted on the labelled rows first; each text is then scored
-    where it is read, so no text is shuffled.
+    where it is read, so no text is shuffled.  A null text counts as empty, repeated
+    rows stay or go together, and an empty table gives an empty result.
     """
-    narrow = docs.select("doc_id", "text").join(one_label(labels), "doc_id")
-    model = fit(with_statistics(narrow))
+    model = fit(with_statistics(docs.select("doc_id", "text")).join(one_label(labels), "doc_id"))
 
     @F.pandas_udf("boolean")
     def good(texts: pd.Series) -> pd.Series:

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizlens.llm.common import free_name, text_key
-from bizlens.llm.groups import by_group, different_blocks, in_blocks, stars
-from bizlens.llm.words import mix, shingle_sets
+from bizlens.llm.groups import by_group, different_blocks, in_blocks, row_parts, stars
+from bizlens.llm.words import mix, shingle_sets, text_slices
 from bizlens.operators.graph import connected_components
 from bizlens.session import checkpointed
 
@@ -30,7 +30,6 @@ SPREAD = 1.25  # shared shingles that a pair just at the bound follows together,
 MISSED = 1e-3  # share of such pairs that no run may bring to a common leaf
 SKETCH = 128  # smallest hashes kept of each set
 SKETCH_SLACK = 0.12  # a sketch may understate the similarity by this much
-TEXTS_AT_ONCE = 500
 
 
 def splits_and_runs(texts: int) -> tuple[int, int]:
@@ -75,15 +74,13 @@ def shared_counts(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
 
 def _sketches(docs: DataFrame, least: float, depth: int, runs: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch = whole.slice(start, TEXTS_AT_ONCE)
-                sets = shingle_sets(batch.column("text"))
-                smallest = [np.sort(x)[:SKETCH].tobytes() for x in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), batch.column("key"), pa.array([len(x) for x in sets], pa.int64()), pa.array(smallest, pa.binary()),
-                     pa.array([leaves(x, least, depth, runs) for x in sets], pa.list_(pa.int64()))],
-                    ["id", "key", "size", "sketch", "leaves"])
+        for batch in text_slices(batches):
+            sets = shingle_sets(batch.column("text"))
+            smallest = [np.sort(x)[:SKETCH].tobytes() for x in sets]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("key"), pa.array([len(x) for x in sets], pa.int64()), pa.array(smallest, pa.binary()),
+                 pa.array([leaves(x, least, depth, runs) for x in sets], pa.list_(pa.int64()))],
+                ["id", "key", "size", "sketch", "leaves"])
 
     return docs.mapInArrow(sketch, f"id {dict(docs.dtypes)['id']}, key binary, size long, sketch binary, leaves array<long>")
 
@@ -92,12 +89,10 @@ def _with_sets(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by its shingle set, packed."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch = whole.slice(start, TEXTS_AT_ONCE)
-                sets = pa.array([x.tobytes() for x in shingle_sets(batch.column("text"))], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("copies"), batch.column("component"), sets],
-                                                 ["node", "copies", "component", "shingles"])
+        for batch in text_slices(batches):
+            sets = pa.array([x.tobytes() for x in shingle_sets(batch.column("text"))], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("copies"), batch.column("component"), sets],
+                                             ["node", "copies", "component", "shingles"])
 
     return texts.select("node", "copies", "component", "text").mapInArrow(pack, "node long, copies long, component long, shingles binary")
 
@@ -123,18 +118,22 @@ def text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def alike(table: pa.Table) -> pa.RecordBatch | None:
         sizes = np.minimum(table["size"].to_numpy(), SKETCH)
-        share = shared_counts(_unpack(table["sketch"])) / np.maximum(sizes[:, None], sizes[None, :])
-        return stars(different_blocks(table, share >= least - SKETCH_SLACK), table["node"].to_numpy())
+        shared = shared_counts(_unpack(table["sketch"]))
+        near = [part / np.maximum(size[:, None], sizes[None, :]) >= least - SKETCH_SLACK
+                for part, size in zip(row_parts(shared), row_parts(sizes), strict=True)]
+        return stars(different_blocks(table, np.concatenate(near)), table["node"].to_numpy())
 
     def exact(table: pa.Table) -> pa.RecordBatch:
         sets, nodes = _unpack(table["shingles"]), table["node"].to_numpy()
         sizes = np.array([len(x) for x in sets])
-        shared = shared_counts(sets).astype(float)
-        linked = different_blocks(table, shared / (sizes[:, None] + sizes[None, :] - shared) >= least)
+        near = [part / (size[:, None] + sizes[None, :] - part.astype(float)) >= least
+                for part, size in zip(row_parts(shared_counts(sets)), row_parts(sizes), strict=True)]
+        linked = different_blocks(table, np.concatenate(near))
+        links = np.concatenate([part @ table["copies"].to_numpy() for part in row_parts(linked)])
         star = stars(linked, nodes)
         root = dict(zip(star["src"].to_pylist(), star["dst"].to_pylist(), strict=True)) if star else {}
         return pa.RecordBatch.from_arrays(
-            [pa.array(nodes), pa.array([root.get(x, x) for x in nodes.tolist()]), pa.array(linked @ table["copies"].to_numpy())],
+            [pa.array(nodes), pa.array([root.get(x, x) for x in nodes.tolist()]), pa.array(links)],
             ["src", "dst", "links"])
 
     reached = distinct.select("node", F.explode("leaves").alias("leaf"))
