@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bizlens.session import checkpointed
 
-BLOCK = 1500  # rows; two blocks meet in a matrix of twice that side
+BLOCK = 1200  # rows; two blocks meet in a matrix of twice that side
 
 
 def in_blocks(df: DataFrame, group: str, member: str, groups: DataFrame | None = None) -> DataFrame:
@@ -58,9 +58,10 @@ def by_group(df: DataFrame, group: str, work: Callable[[pa.Table], pa.RecordBatc
             held = held.slice(last)
         if held is not None and held.num_rows:
             yield from groups(held, held[group].to_numpy())
+        del held
+        pa.default_memory_pool().release_unused()
 
     def groups(table: pa.Table, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-        table = table.combine_chunks()
         starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         for start, end in zip(starts, np.r_[starts[1:], len(keys)], strict=True):
             if end - start > 1 and (out := work(table.slice(start, end - start))) is not None:

@@ -53,7 +53,7 @@ def leaves(shingles: np.ndarray, least: float, depth: int, runs: int) -> np.ndar
     return np.unique(nodes).view(np.int64)
 
 
-def shared_counts(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+def shared_counts(sets: list[np.ndarray], columns: int = 1024) -> np.ndarray:
     """Matrix of how many elements every two sets have in common."""
     sizes = [len(x) for x in sets]
     owner = np.repeat(np.arange(len(sets)), sizes)
