@@ -26,6 +26,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bizlens import DEFAULT_AS_OF
 from bizlens.functions.calendar import add_months, as_date, month_start, quarter_start
@@ -175,8 +176,7 @@ def monthly_update_rows(deltas: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF)
 
     The cut comes after the windows, which need the older months.
     """
-    cut = add_months(as_of_date(as_of), -OUTPUT_MONTHS)
-    return deltas.filter(F.col("month") >= F.lit(cut)).select(
+    return deltas.filter(F.col("month") >= F.lit(output_cut(as_of))).select(
         F.col("month").alias("invoice_date"), "domain", "customer_id", "customer_name", "invoice_num",
         F.col("total_features").alias("current_month_total_features"), "final_bill", "if_final_bill",
         "prev_month_total", "diff_features",
@@ -361,6 +361,11 @@ def input_cut(as_of: str | dt.date) -> dt.date:
     return max(HISTORY_FLOOR, add_months(as_of_date(as_of), -INPUT_MONTHS))
 
 
+def output_cut(as_of: str | dt.date) -> dt.date:
+    """Earliest month that a run as of ``as_of`` stores."""
+    return add_months(as_of_date(as_of), -OUTPUT_MONTHS)
+
+
 def eligible_lines_job(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, source_dir)
     return eligible_billing_lines(t.feature_lines, t.invoices, t.sales_records, as_of)
@@ -385,6 +390,18 @@ BILLING_TABLE = "billing_csm_data"
 SUMMARY_VIEW = "csm_dashboard"
 
 
+def monthly_rows(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The rows that a run as of ``as_of`` stores, computed (not stored)."""
+    return monthly_update_rows(_deltas(Tables(spark, source_dir), as_of), as_of)
+
+
+def stored_schema() -> StructType:
+    """Columns of the stored billing table."""
+    return StructType.fromDDL(
+        f"invoice_date date, domain string, customer_id bigint, customer_name string, invoice_num int, current_month_total_features {MONEY}, "
+        f"final_bill {MONEY}, if_final_bill string, prev_month_total {MONEY}, diff_features {MONEY}")
+
+
 def billing_monthly_update(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run the monthly billing job and store its months in the month-partitioned billing table.
 
@@ -392,9 +409,9 @@ def billing_monthly_update(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
     rows any more; older months stay.  The stored rows of this run's months are
     returned, and the view ``billing_csm_data`` shows the whole table.
     """
-    rows = monthly_update_rows(_deltas(Tables(spark, source_dir), as_of), as_of)
+    rows = monthly_rows(spark, source_dir, as_of)
     location = table_location(spark, BILLING_TABLE, dataset_namespace(source_dir))
-    cut = add_months(as_of_date(as_of), -OUTPUT_MONTHS)
+    cut = output_cut(as_of)
     publish_since(rows, location, "invoice_date", cut, as_of_date(as_of))
     stored = read_since(spark, location, "invoice_date", rows.schema)
     stored.createOrReplaceTempView(BILLING_TABLE)

@@ -297,10 +297,14 @@ def _staged(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFr
     return staged_leads(t.leads, t.opportunities, t.campaigns, t.customers, t.product_sales, as_of)
 
 
+def staging_rows(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The rows of the staging table, newest entries first, computed (not stored)."""
+    return _staged(spark, source_dir, as_of).orderBy(F.col("date_entered").desc(), "leadid")
+
+
 def lead_staging_load(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Daily full reload: publish the staging rows as the new table version, newest entries first."""
-    rows = _staged(spark, source_dir, as_of).orderBy(F.col("date_entered").desc(), "leadid")
-    return replace_table(rows, STAGING_TABLE, view=STAGING_TABLE, namespace=dataset_namespace(source_dir))
+    """Daily full reload: publish the staging rows as the new table version."""
+    return replace_table(staging_rows(spark, source_dir, as_of), STAGING_TABLE, view=STAGING_TABLE, namespace=dataset_namespace(source_dir))
 
 
 def campaign_cost_per_lead(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -314,16 +314,28 @@ def timeline_rows(projects: DataFrame, latest: DataFrame) -> DataFrame:
 # Jobs over a folder of extracts
 # ---------------------------------------------------------------------------
 
+PROJECTS_TABLE = "projects_lake"
+TASKS_TABLE = "tasks_lake"
+
+
+def flat_projects(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return project_rows(t.projects, t.people)
+
+
+def flat_tasks(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return task_rows(t.tasks, t.people)
+
+
 def projects_lake_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flatten projects and replace the warehouse projects table with them."""
-    t = Tables(spark, source_dir)
-    return replace_table(project_rows(t.projects, t.people), "projects_lake", namespace=dataset_namespace(source_dir))
+    return replace_table(flat_projects(spark, source_dir), PROJECTS_TABLE, namespace=dataset_namespace(source_dir))
 
 
 def tasks_lake_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flatten tasks and replace the warehouse tasks table with them."""
-    t = Tables(spark, source_dir)
-    return replace_table(task_rows(t.tasks, t.people), "tasks_lake", namespace=dataset_namespace(source_dir))
+    return replace_table(flat_tasks(spark, source_dir), TASKS_TABLE, namespace=dataset_namespace(source_dir))
 
 
 def clean_task_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:

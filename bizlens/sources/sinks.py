@@ -1,10 +1,11 @@
 """Writing results: full replacement, refresh since a date, partition refresh, JDBC.
 
-``publish_snapshot`` gives the "replace the whole table in one step" behaviour of
-a transactional truncate-and-load on plain files: each run writes a new,
-never-reused folder and only then appends one row naming it to the table's
-version log.  Readers resolve the newest logged version, so they never see an
-empty or half-written table, and a failed run leaves the previous one readable.
+Stored tables behave like a transactional truncate-and-load on plain files.  A run
+writes each table to a new, never-reused folder.  The tables of one folder share a
+version log, and new versions count once the log names them.  One entry may name
+several tables, so a run that loads many publishes them all in one step, and one
+that fails leaves all of them as they were.  Readers look versions up in the log, so
+they never see an empty or half-written table.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import os
 import re
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -25,6 +27,7 @@ from bizlens.session import warehouse_root
 
 _VERSIONS = "_versions"
 _DATA = "data"
+_LOG_SCHEMA = "table string, version string, since date, run date"
 
 
 def dataset_namespace(source_dir: str) -> str:
@@ -43,33 +46,78 @@ def table_location(spark: SparkSession, name: str, namespace: str | None = None)
     return os.path.join(*parts)
 
 
-def publish_snapshot(df: DataFrame, location: str) -> str:
-    """Write ``df`` as the new current version of the table at ``location``."""
-    spark = df.sparkSession
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-    data_path = os.path.join(location, _DATA, version)
-    df.write.mode("errorifexists").parquet(data_path)
-    log = spark.createDataFrame([(version,)], "version string")
-    log.coalesce(1).write.mode("append").parquet(os.path.join(location, _VERSIONS))
-    return data_path
+@dataclass(frozen=True)
+class Version:
+    """A written version of the table at ``location``; readers see it once it is published.
 
+    It replaces the whole table, or all rows dated ``since`` or later if that is set;
+    ``run`` is then the date that the load stands for.
+    """
 
-def current_snapshot_path(spark: SparkSession, location: str) -> str | None:
-    """Folder of the newest published version, or None when nothing is published."""
-    log_path = os.path.join(location, _VERSIONS)
+    location: str
+    name: str
+    since: dt.date | None = None
+    run: dt.date | None = None
+
+
+def _new_version(location: str, since: dt.date | None = None, run: dt.date | None = None) -> Version:
+    return Version(location.rstrip("/"), f"v{time.time_ns():020d}-{uuid.uuid4().hex[:12]}", since, run)
+
+
+def publish(spark: SparkSession, versions: list[Version]) -> None:
+    """Make all ``versions``, of tables in one folder, the current ones in one step: one file of the log names them all."""
+    folder, = {os.path.dirname(version.location) for version in versions}
+    rows = [(os.path.basename(v.location), v.name, v.since, v.run) for v in versions]
+    spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/{_VERSIONS}")
+
+
+def published(spark: SparkSession, folder: str) -> list[Row]:
+    """(table, version, since, run) of everything published in ``folder``, oldest first; one small row for each load.
+
+    Pass one such list to all readers that must see the same run.
+    """
     try:
-        row = spark.read.parquet(log_path).agg(F.max("version").alias("v")).first()
-    except Exception as exc:  # no log yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+        return sorted(spark.read.schema(_LOG_SCHEMA).parquet(f"{folder.rstrip('/')}/{_VERSIONS}").collect(), key=lambda row: row.version)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return []
         raise
-    if row is None or row.v is None:
-        return None
-    return os.path.join(location, _DATA, row.v)
 
 
-def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
-    path = current_snapshot_path(spark, location)
+def _log_of(spark: SparkSession, location: str, log: list[Row] | None) -> list[Row]:
+    location = location.rstrip("/")
+    log = published(spark, os.path.dirname(location)) if log is None else log
+    return [row for row in log if row.table == os.path.basename(location)]
+
+
+def write_snapshot(df: DataFrame, location: str) -> Version:
+    """Write ``df`` as a version that replaces the whole table at ``location`` once it is published."""
+    version = _new_version(location)
+    df.write.mode("errorifexists").parquet(version_path(version))
+    return version
+
+
+def version_path(version: Version) -> str:
+    """Folder that holds the rows of ``version``."""
+    return f"{version.location}/{_DATA}/version={version.name}"
+
+
+def publish_snapshot(df: DataFrame, location: str) -> str:
+    """Write ``df`` as the new current version of the table at ``location``; returns its folder."""
+    version = write_snapshot(df, location)
+    publish(df.sparkSession, [version])
+    return version_path(version)
+
+
+def current_snapshot_path(spark: SparkSession, location: str, log: list[Row] | None = None) -> str | None:
+    """Folder of the newest published version, or None when nothing is published."""
+    found = _log_of(spark, location, log)
+    return version_path(Version(location.rstrip("/"), found[-1].version)) if found else None
+
+
+def read_snapshot(spark: SparkSession, location: str, log: list[Row] | None = None) -> DataFrame:
+    """The current rows of a table written as a whole."""
+    path = current_snapshot_path(spark, location, log)
     if path is None:
         raise FileNotFoundError(f"no published version under {location}")
     return spark.read.parquet(path)
@@ -101,33 +149,31 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     )
 
 
-def publish_since(df: DataFrame, location: str, date_col: str, since: dt.date, run: dt.date) -> None:
-    """Replace all rows of the table at ``location`` dated ``since`` or later by ``df``, in one step.
+def write_since(df: DataFrame, location: str, date_col: str, since: dt.date, run: dt.date) -> Version:
+    """Write ``df`` as a version that replaces all rows dated ``since`` or later once it is published.
 
-    Earlier rows stay, and a month that ``df`` no longer has keeps nothing.  The
-    rows go to a new folder, partitioned by ``date_col``; they count once the
-    version log names it.  ``run`` is noted there as the date the run stands for.
+    Earlier rows stay, and a month that ``df`` no longer has keeps nothing.  The rows
+    are partitioned by ``date_col``.  ``run`` is noted as the date the load stands for.
     """
-    version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").partitionBy(date_col).parquet(f"{location}/{_DATA}/version={version}")
-    log = df.sparkSession.createDataFrame([(version, since, run)], "version string, since date, run date")
-    log.coalesce(1).write.mode("append").parquet(f"{location}/{_VERSIONS}")
+    version = _new_version(location, since, run)
+    df.write.mode("errorifexists").partitionBy(date_col).parquet(version_path(version))
+    return version
 
 
-def published_runs(spark: SparkSession, location: str) -> list[Row]:
-    """(version, since, run) of every ``publish_since``, oldest first; one small row for each run."""
-    try:
-        return sorted(spark.read.parquet(f"{location}/{_VERSIONS}").collect())
-    except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
+def publish_since(df: DataFrame, location: str, date_col: str, since: dt.date, run: dt.date) -> None:
+    """Replace all rows of the table at ``location`` dated ``since`` or later by ``df``, in one step."""
+    publish(df.sparkSession, [write_since(df, location, date_col, since, run)])
+
+
+def published_runs(spark: SparkSession, location: str, log: list[Row] | None = None) -> list[Row]:
+    """(version, since, run) of every load of a table refreshed since a date, oldest first."""
+    return [Row(version=row.version, since=row.since, run=row.run) for row in _log_of(spark, location, log)]
 
 
-def read_since(spark: SparkSession, location: str, date_col: str, schema: StructType) -> DataFrame:
-    """The current rows of a table written by ``publish_since``: each date's from the newest run that covers it."""
+def read_since(spark: SparkSession, location: str, date_col: str, schema: StructType, log: list[Row] | None = None) -> DataFrame:
+    """The current rows of a table refreshed since a date: each date's from the newest run that covers it."""
     live, until = [], dt.date.max
-    for version, since, _ in reversed(published_runs(spark, location)):
+    for version, since, _ in reversed(published_runs(spark, location, log)):
         if since < until:
             live.append((version, until))
             until = since

@@ -71,7 +71,7 @@ def test_backfill_rerun_of_one_month_keeps_the_others(spark):
 
 def test_a_month_emptied_in_the_input_disappears(spark, scratch_dir):
     for name in ["feature_lines", "invoices", "sales_records"]:
-        shutil.copy(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), scratch_dir)
+        shutil.copyfile(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), os.path.join(scratch_dir, f"{name}.parquet"))
     before = billing.billing_monthly_update(spark, scratch_dir, "2025-12-31").select("invoice_date").distinct().collect()
     lines = pq.read_table(os.path.join(scratch_dir, "feature_lines.parquet"))
     february = pc.and_(pc.equal(pc.year(lines["invoice_date"]), 2026), pc.equal(pc.month(lines["invoice_date"]), 2))
