@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bizlens.operators.sizing import broadcast_if_small
+
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 24 * _MICROS_PER_HOUR
 
-# The working calendar: Sunday to Thursday, 09:00 to 18:00 wall-clock time, no
-# holidays.  Day 0 of the week is Sunday.
+# The regular week: Sunday to Thursday, 09:00 to 18:00 wall-clock time.  Day 0 of the
+# week is Sunday.  Holidays and special hours come from a calendar table.
 WORKDAY_START_HOUR = 9
 WORKDAY_END_HOUR = 18
 WORKDAYS_PER_WEEK = 5
@@ -93,6 +95,60 @@ def business_hours(start: Column | str, end: Column | str, clamp: bool = False)
     return result.cast("double")
 
 
+def _special_days(calendar: DataFrame) -> DataFrame:
+    """(day, opens, closes, change): hours of the listed days in minutes, equal when closed, against the regular week."""
+    opens, closes = (F.least(F.greatest(F.col(c), F.lit(0)), F.lit(24 * 60)) for c in ("opens", "closes"))
+    works = F.col("opens").isNotNull() & F.col("closes").isNotNull() & (opens < closes)
+    hours = F.struct(F.when(works, opens).otherwise(0).alias("opens"), F.when(works, closes).otherwise(0).alias("closes"))
+    days = calendar.filter(F.col("day").isNotNull()).groupBy("day").agg(F.max(hours).alias("hours")).select("day", "hours.*")
+    regular = F.when(F.dayofweek("day") <= WORKDAYS_PER_WEEK, (WORKDAY_END_HOUR - WORKDAY_START_HOUR) * 60).otherwise(0)
+    return days.withColumn("change", F.col("closes") - F.col("opens") - regular)
+
+
+def with_business_hours(df: DataFrame, start: str, end: str, out: str, calendar: DataFrame) -> DataFrame:
+    """Add ``out``: working hours from ``start`` to ``end``, as ``business_hours`` gives them, under a calendar.
+
+    ``calendar`` lists the days that depart from the regular week, with day, opens and
+    closes in minutes after midnight; either is NULL on a day off.  If a day is listed
+    more than once, its latest hours count.  Running totals of what the listed days add
+    or take are looked up by day, so a long wait costs no more than a short one.
+    """
+    special = _special_days(calendar)
+    last, total = special.agg(F.max("day"), F.coalesce(F.sum("change"), F.lit(0))).first()
+    in_order = Window.orderBy("day")  # one row for each listed day
+    until = F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), F.col("day"))
+    sums = special.select("*", F.sum("change").over(in_order).alias("through"), until.alias("until"))
+    own = F.col("each") == F.col("day")
+    days = sums.withColumn("each", F.explode(F.sequence("day", "until"))).select(
+        "each", F.when(own, F.col("opens")).alias("opens"), F.when(own, F.col("closes")).alias("closes"),
+        (F.col("through") - F.when(own, F.col("change")).otherwise(0)).alias("extra"))
+    minute = F.lit(_MICROS_PER_HOUR // 60).cast("bigint")
+    names = {side: {c: f"{out}__{side}_{c}" for c in ("each", "opens", "closes", "extra")} for side in ("start", "end")}
+    joined = df
+    for side, ts in (("start", start), ("end", end)):
+        looked_up = broadcast_if_small(days.select(*[F.col(c).alias(name) for c, name in names[side].items()]))
+        joined = joined.join(looked_up, F.to_date(ts) == F.col(names[side]["each"]), "left")
+
+    def worked(side: str, ts: str) -> tuple[Column, Column, Column, Column]:
+        """Working time up to an instant, its day, its time after opening, and whether the day is worked."""
+        micros = _micros_since_epoch_sunday(F.col(ts))
+        day = F.floor(micros / F.lit(_MICROS_PER_DAY))
+        regular = F.pmod(day, F.lit(7)) < WORKDAYS_PER_WEEK
+        opens, closes = (F.coalesce(names[side][c], F.when(regular, hour * 60).otherwise(0)) * minute
+                         for c, hour in (("opens", WORKDAY_START_HOUR), ("closes", WORKDAY_END_HOUR)))
+        extra = F.coalesce(names[side]["extra"], F.when(F.to_date(ts) > F.lit(last).cast("date"), F.lit(total)).otherwise(0)) * minute
+        since_opening = micros - day * F.lit(_MICROS_PER_DAY) - opens
+        today = F.least(F.greatest(since_opening, F.lit(0)), closes - opens)
+        return _cumulative_work_micros(day * F.lit(_MICROS_PER_DAY)) + extra + today, day, since_opening, opens < closes
+
+    before, first_day, _, _ = worked("start", start)
+    after, last_day, since_opening, works = worked("end", end)
+    early = (first_day == last_day) & works & (since_opening < 0)
+    hours = F.round(F.when(early, since_opening).otherwise(after - before).cast("decimal(38,6)") / F.lit(_MICROS_PER_HOUR), 0)
+    none = F.col(start).isNull() | F.col(end).isNull() | (F.col(start) >= F.col(end))
+    return joined.select(*df.columns, F.when(none, F.lit(0)).otherwise(hours).cast("double").alias(out))
+
+
 def as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
@@ -108,7 +164,3 @@ def add_months(day: dt.date, months: int) -> dt.date:
         except ValueError:
             continue
     raise ValueError(day)
-
-
-def first_of_month(day: dt.date) -> dt.date:
-    return day.replace(day=1)

@@ -31,11 +31,6 @@ def id_array(c: Column | str) -> Column:
     return F.when(is_array & parsed.isNotNull(), parsed).otherwise(F.array().cast("array<string>"))
 
 
-def id_array_bigint(c: Column | str) -> Column:
-    """Elements of a JSON id array as BIGINT; numeric text counts, other elements are NULL."""
-    return F.transform(id_array(c), lambda x: F.trim(x).try_cast("bigint"))
-
-
 def is_valid_json(c: Column | str) -> Column:
     """True when the text parses as JSON, false when it does not, NULL for NULL."""
     col = _c(c)

@@ -10,6 +10,11 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def stripped(c: Column | str) -> Column:
+    """The text without white space at its ends: spaces, tabs and line breaks."""
+    return F.btrim(_c(c), F.lit(" \t\n\x0b\f\r"))
+
+
 def full_name(first: Column | str, last: Column | str) -> Column:
     """``first + ' ' + last``; NULL when either part is NULL (unlike concat_ws)."""
     return F.concat(_c(first), F.lit(" "), _c(last))

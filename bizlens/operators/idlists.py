@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bizlens.functions.text import stripped
+
 
 def containment_bridge(lists: DataFrame, ids: DataFrame, list_col: str = "customer_ids",
                        id_col: str = "leadid") -> DataFrame:
@@ -58,7 +60,7 @@ def split_members(df: DataFrame, list_col: str = "customer_ids", trim: bool = Fa
     """
     pieces = F.split(F.col(list_col), ",", -1)
     if trim:
-        pieces = F.transform(pieces, lambda x: F.trim(x))
+        pieces = F.transform(pieces, stripped)
     if drop_empty:
         pieces = F.filter(pieces, lambda x: x != "")
     return df.withColumn("list_size", F.size(pieces)).select(

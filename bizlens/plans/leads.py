@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens import DEFAULT_AS_OF
-from bizlens.functions.calendar import add_months, as_date, business_hours, month_start
+from bizlens.functions.calendar import add_months, as_date, business_hours, month_start, with_business_hours
 from bizlens.functions.sql import business_hours_sql, register_sql_functions
 from bizlens.functions.text import full_name, placeholder_to, yes_no
 from bizlens.operators.idlists import containment_bridge, member_bridge, split_members
@@ -518,3 +518,18 @@ def first_response_all_leads(leads: DataFrame, interactions: DataFrame, clamp: b
 def response_hours_history(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return first_response_all_leads(t.leads, t.interactions)
+
+
+def calendar_responses(responses: DataFrame, calendar: DataFrame) -> DataFrame:
+    """First responses in regular hours and under ``calendar``, and the SLA breaches that this lifts or adds."""
+    timed = with_business_hours(responses, "date_entered", "first_interaction_at", "worked", calendar)
+    regular, hours = F.col("regular_hours"), F.when(F.col("first_interaction_at").isNotNull(), F.col("worked"))
+    change = F.when((regular > SLA_HOURS) & (hours <= SLA_HOURS), "lifted").when((regular <= SLA_HOURS) & (hours > SLA_HOURS), "added")
+    return timed.select(
+        "leadid", "date_entered", "first_interaction_at", "regular_hours", hours.alias("calendar_hours"), change.alias("breach_change"))
+
+
+def calendar_response_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First response of every lead in hours that respect holidays, short days and special openings."""
+    responses = response_hours_history(spark, source_dir).withColumnRenamed("first_response_hours", "regular_hours")
+    return calendar_responses(responses, Tables(spark, source_dir).work_calendar)

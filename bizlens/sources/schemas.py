@@ -68,6 +68,8 @@ TASKS = (
 )
 
 PEOPLE = ("id bigint, first_name string, last_name string, email string")
+TASK_DUE_DATES = "task_id bigint, set_at timestamp_ntz, due_date date"
+WORK_CALENDAR = "day date, opens int, closes int, reason string"
 
 SCHEMAS: dict[str, str] = {
     "leads": LEADS,
@@ -82,4 +84,6 @@ SCHEMAS: dict[str, str] = {
     "projects": PROJECTS,
     "tasks": TASKS,
     "people": PEOPLE,
+    "task_due_dates": TASK_DUE_DATES,
+    "work_calendar": WORK_CALENDAR,
 }
