@@ -14,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bizlens.functions.text import stripped
 from bizlens.operators.graph import connected_components
+from bizlens.operators.idlists import split_members
+from bizlens.session import checkpointed
 from bizlens.sources.sinks import dataset_namespace, replace_table
 from bizlens.sources.tables import Tables
 
@@ -48,7 +51,7 @@ def identity_groups(leads: DataFrame, interactions: DataFrame) -> DataFrame:
     """Per lead: the smallest lead id of its group, the group's size and its earliest entry."""
     known = leads.select("leadid", "date_entered").dropDuplicates(["leadid"])
     lists = interactions.select("customer_ids").filter(F.col("customer_ids").isNotNull()).distinct()
-    pieces = F.array_distinct(F.filter(F.transform(F.split("customer_ids", ",", -1), lambda x: F.trim(x)),
+    pieces = F.array_distinct(F.filter(F.transform(F.split("customer_ids", ",", -1), stripped),
                                        lambda x: x != ""))
     members = lists.select("customer_ids", F.explode(pieces).alias("leadid")).join(known.select("leadid"), "leadid")
     anchors = members.groupBy("customer_ids").agg(F.min("leadid").alias("anchor"))
@@ -83,6 +86,40 @@ def workload_balance(leads: DataFrame, interactions: DataFrame) -> DataFrame:
         lead_pct.alias("lead_pct"), interaction_pct.alias("interaction_pct"))
 
 
+def list_timelines(interactions: DataFrame, leads: DataFrame) -> DataFrame:
+    """(customer_ids, timeline): for each distinct id list its leads by entry, as (date_entered, leadid).
+
+    Of leads that entered at the same time, the smallest id stands for all.
+    """
+    lists = interactions.select("customer_ids").filter(F.col("customer_ids").isNotNull()).distinct()
+    entries = leads.groupBy(F.col("leadid").alias("member")).agg(F.min("date_entered").alias("date_entered"))
+    moments = split_members(lists, trim=True).join(entries, "member").groupBy("customer_ids", "date_entered").agg(F.min("member").alias("leadid"))
+    return moments.groupBy("customer_ids").agg(F.sort_array(F.collect_list(F.struct("date_entered", "leadid"))).alias("timeline"))
+
+
+def credited_interactions(interactions: DataFrame, leads: DataFrame) -> DataFrame:
+    """Each interaction with the latest lead of its id list at that time, and its place among that lead's contacts.
+
+    Few lists may hold much of the log.  The list side of the join is stored and has
+    one row per list, so Spark can split a large list among tasks; contacts are
+    numbered within each hour of a lead and continue from the hours before.
+    """
+    timelines = checkpointed(list_timelines(interactions, leads))
+    so_far = F.filter("timeline", lambda lead: lead["date_entered"] <= F.col("date"))
+    hour = F.timestamp_diff("HOUR", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("date"))
+    rows = checkpointed(interactions.join(timelines, "customer_ids", "left").select(
+        F.try_element_at(so_far, F.lit(-1)).alias("lead"), "customer_ids", "interaction", "date", "status", "admin_user_name", hour.alias("hour"),
+    ).select("lead.leadid", "lead.date_entered", "*").drop("lead"))
+    credited = rows.filter("leadid IS NOT NULL")
+    before = F.sum("contacts").over(Window.partitionBy("leadid").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    hours = credited.groupBy("leadid", "hour").agg(F.count("*").alias("contacts")).select("leadid", "hour", F.coalesce(before, F.lit(0)).alias("before"))
+    place = F.rank().over(Window.partitionBy("leadid", "hour").orderBy("date"))
+    numbered = credited.withColumn("place", place).join(hours, ["leadid", "hour"]).withColumn("contact_number", F.col("place") + F.col("before"))
+    columns = ["leadid", "date_entered", "customer_ids", "interaction", "date", "status", "admin_user_name", "contact_number"]
+    others = rows.filter("leadid IS NULL").withColumn("contact_number", F.lit(None).cast("bigint"))
+    return numbered.select(*columns).unionByName(others.select(*columns))
+
+
 def interaction_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the deduplicated log and quarantine the rows that name no lead; return the log."""
     ns = dataset_namespace(source_dir)
@@ -105,3 +142,9 @@ def lead_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def agent_workload_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return workload_balance(t.leads, t.interactions)
+
+
+def interaction_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credit every interaction to the lead it was about: the person's latest one at that time."""
+    t = Tables(spark, source_dir)
+    return credited_interactions(t.interactions, t.leads)

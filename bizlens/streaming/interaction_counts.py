@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizlens.functions.text import stripped
 from bizlens.sources.sinks import dataset_namespace, table_location
 from bizlens.streaming.common import read_upserted, stream_checkpoint, stream_table, upsert
 
@@ -20,7 +21,7 @@ KEYS = ["leadid", "interaction"]
 def lead_mentions(interactions: DataFrame) -> DataFrame:
     """One row per (interaction row, lead id it mentions); pieces trimmed, empty ones dropped."""
     pieces = F.array_distinct(
-        F.filter(F.transform(F.split("customer_ids", ",", -1), lambda x: F.trim(x)), lambda x: x != "")
+        F.filter(F.transform(F.split("customer_ids", ",", -1), stripped), lambda x: x != "")
     )
     return interactions.select(F.explode(pieces).alias("leadid"), "interaction", "status", "date")
 
