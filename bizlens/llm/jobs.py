@@ -106,18 +106,9 @@ def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's place in the dataset manifest, and whether it can be verified after a trial change.
-
-    Every other document, by a checksum of its id, loses its line breaks first; those that had some must fail.
-    """
-    docs = read_table(spark, source_dir, "documents")
-    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
-    changed = F.when(set_aside("doc_id", 2, 0), F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
-    found = manifest.row_proofs(
-        docs, "doc_id", "source", manifest.row_digest(*fields, F.col("text")), received=manifest.row_digest(*fields, changed))
-    return found.select(
-        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(F.flatten("proof.others"), "").cast("binary"), 256).alias("proof_sha256"),
-        manifest.folded(F.col("received"), F.col("proof")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+    """Every document's digest, the root of the dataset's manifest, and the proof that leads from one to the other."""
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    return manifest.row_proofs(read_table(spark, source_dir, "documents"), "doc_id", "source", manifest.row_digest(*fields))
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,14 +118,6 @@ def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def embedding_negatives(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hard negatives for every hundredth embedding: five for each of its five best positives.
-
-    Components are cut to 256ths, which makes all scores exact.  Every seventh
-    row gets the next label, so that near vectors with another label are certain to exist.
-    """
+    """Hard negatives for every hundredth embedding: five for each of its five best positives."""
     rows = read_table(spark, source_dir, "embeddings")
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    return negatives.hard_negatives(
-        rows.filter(finite).select("vec_id", label.alias("label"), whole.alias("embedding")), F.col("vec_id") % 100 == 0, "vec_id", "embedding", "label")
+    return negatives.hard_negatives(negatives.in_whole_numbers(rows, "embedding"), F.col("vec_id") % 100 == 0, "vec_id", "embedding", "label")

@@ -200,6 +200,12 @@ class Candidates:
         return checkpointed(found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k))
 
 
+def in_whole_numbers(df: DataFrame, vector_col: str = "vector", steps: int = 256) -> DataFrame:
+    """``df`` with vectors cut to whole numbers of 1/``steps``, which makes scores exact; vectors with a null or non-finite component go."""
+    finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return df.filter(finite).withColumn(vector_col, F.transform(vector_col, lambda x: F.floor(x.cast("double") * steps)))
+
+
 def hard_negatives(df: DataFrame, is_anchor: Column, id_col: str = "id", vector_col: str = "vector", label_col: str = "label",
                    positives: int = 5, negatives: int = 5, least_percent: int = 80) -> DataFrame:
     """(anchor_id, positive_id, rank, negative_id, positive_score, negative_score) for the rows that ``is_anchor`` picks.

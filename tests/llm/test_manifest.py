@@ -1,7 +1,6 @@
 """The dataset manifest against a tree built in plain Python."""
 
 from hashlib import sha256
-from zlib import crc32
 
 from pyspark.sql import functions as F
 
@@ -45,30 +44,30 @@ def _expected(rows):
     return found
 
 
-def _documents(spark, folder, rows):
-    spark.createDataFrame(rows, "doc_id long, source string, lang string, n_chars long, text string").write.parquet(f"{folder}/documents.parquet")
+SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 
 
-def test_manifest_equals_a_plain_tree(spark, scratch_dir):
+def test_manifest_equals_a_plain_tree(spark):
     # 2,400 rows in one source need two pages of records; the others hold 1 to 28 rows.
     sources = ["hot"] * 2400 + [None] * 3 + [""] + ["é"] * 28 + ["z"] * 9 + ["Z"] * 4
     rows = [(i * 7919 % 10007, source, None if i % 5 else "de", i, None if i % 11 == 0 else f"line {i}\nü" if i % 2 else "one line")
             for i, source in enumerate(sources)]
-    _documents(spark, scratch_dir, rows)
-    got = jobs.document_proofs(spark, scratch_dir).collect()
-    assert {r.doc_id: (r.leaf, r.subroot, r.root, r.proof_sha256) for r in got} == _expected(rows) and len(got) == len(rows)
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    # The texts are changed for the test: documents that had a line break must fail.
+    changed = manifest.row_digest(*fields, F.replace("text", F.lit("\n"), F.lit("")))
+    found = manifest.row_proofs(spark.createDataFrame(rows, SCHEMA), "doc_id", "source", manifest.row_digest(*fields, F.col("text")), received=changed)
+    got = found.select("*", manifest.folded(F.col("leaf"), F.col("proof")).alias("own"), manifest.folded(F.col("received"), F.col("proof")).alias("other")).collect()
+    proofs = {r.doc_id: (r.leaf, r.subroot, r.root, _digest(*[x for step in r.proof for x in step.others])) for r in got}
+    assert proofs == _expected(rows) and len(got) == len(rows)
     texts = {row[0]: row[4] or "" for row in rows}
-    for row in got:
-        changed = "\n" in texts[row.doc_id] and crc32(str(row.doc_id).encode()) % 2 == 0
-        assert row.verified is not changed and (row.folded_root == row.root) is row.verified
-    assert any(not r.verified for r in got) and any(r.verified for r in got)
+    assert all(r.own == r.root and (r.other == r.root) is ("\n" not in texts[r.doc_id]) for r in got)
 
 
 def test_repeated_rows_missing_ids_and_empty_tables(spark, scratch_dir):
     rows = [(None, None, None, None, None), (None, None, None, None, None), (4, "a", "en", 1, "x"), (4, "a", "en", 1, "x")]
-    _documents(spark, scratch_dir, rows)
-    got = jobs.document_proofs(spark, scratch_dir).collect()
-    assert len(got) == 4 and all(r.verified for r in got) and len({r.root for r in got}) == 1
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch_dir}/documents.parquet")
+    got = jobs.document_proofs(spark, scratch_dir).withColumn("end", manifest.folded(F.col("leaf"), F.col("proof"))).collect()
+    assert len(got) == 4 and all(r.end == r.root for r in got) and len({r.root for r in got}) == 1
     empty = spark.createDataFrame([], "doc_id long, source string, root string")
     assert manifest.row_proofs(empty, "doc_id", "source", manifest.row_digest(F.col("root"))).count() == 0
 

@@ -28,10 +28,7 @@ def _plain(rows, anchors, least=80, k=5):
 
 def test_embeddings_equal_a_full_comparison(spark):
     folder = data_dir("sf0.1")
-    rows = []
-    for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect():
-        label = (r.label + 1) % 10 if r.vec_id % 7 == 0 else r.label
-        rows.append((r.vec_id, label, [math.floor(256 * x) for x in r.embedding]))
+    rows = [(r.vec_id, r.label, [math.floor(256 * x) for x in r.embedding]) for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]
     got = [tuple(r) for r in jobs.embedding_negatives(spark, folder).collect()]
     assert len(got) == len(set(got)) and set(got) == _plain(rows, [r[0] for r in rows if r[0] % 100 == 0])
 
