@@ -6,7 +6,7 @@ customer and counts once, however many copies of the invoice there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens import DEFAULT_AS_OF
@@ -118,6 +118,69 @@ def cohort_retention(feature_lines: DataFrame, invoices: DataFrame) -> DataFrame
         (100.0 * F.col("revenue").cast("double") / F.col("first_revenue").cast("double")).alias("revenue_retention_pct"))
 
 
+def survival(feature_lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per month since the first bill: accounts at risk, departed and unfinished, and the share that stays.
+
+    An account leaves with its first final bill.  One without a final bill is unfinished:
+    it counts as staying up to its last bill, and not at all after that.
+    """
+    lines = clean_account(bills(feature_lines, invoices).filter(F.col("customer_type").isin(*BILLED_TYPES))).dropna(subset=ACCOUNT)
+    month, is_final = month_start("invoice_date"), F.col("customerinvoicestatus") == FINAL_BILL
+    accounts = lines.groupBy(*ACCOUNT).agg(F.min(month).alias("first"), F.max(month).alias("last"), F.min(F.when(is_final, month)).alias("left"))
+    lasted = F.months_between(F.coalesce("left", "last"), "first").cast("int")
+    ends = accounts.groupBy(lasted.alias("months_since")).agg(F.count("left").alias("departed"), F.count_if(F.col("left").isNull()).alias("unfinished"))
+    longest = ends.agg(F.max("months_since")).scalar()
+    # From here on there is one row for each month of the longest stay.
+    months = ends.sparkSession.range(1).select(F.explode(F.sequence(F.lit(0), longest)).alias("months_since"))
+    rows = months.join(ends, "months_since", "left").fillna(0)
+    later = Window.orderBy(F.desc("months_since"))
+    rows = rows.withColumn("at_risk", F.sum(F.col("departed") + F.col("unfinished")).over(later))
+    stay = F.product(1 - F.col("departed") / F.col("at_risk")).over(Window.orderBy("months_since"))
+    return rows.select("months_since", "at_risk", "departed", "unfinished", stay.alias("survival"))
+
+
+def _won_values(leads: DataFrame, opportunities: DataFrame, customers: DataFrame) -> DataFrame:
+    """(customer, cents): won opportunities of a customer's leads, and the profit of each account of its profit-product leads once."""
+    is_profit = F.coalesce(F.col("product") == staging.PROFIT_PRODUCT, F.lit(False))
+    live = ~F.col("is_deleted") & (F.col("product_type_c") == staging.LIVE_PRODUCT_TYPE)
+    won = opportunities.filter(live & F.col("opportunity_mid_status").isin(*staging.WON_STATUSES)).groupBy("leadid").agg(
+        F.sum(F.col("product_amount") * F.col("product_price")).alias("value"))
+    profits = customers.groupBy("accountid").agg(F.max("estimated_profit").alias("value"))
+    accounts = leads.filter(is_profit).select("customer", "accountid").distinct()
+    values = leads.filter(~is_profit).join(won, "leadid").select("customer", "value").union(accounts.join(profits, "accountid").select("customer", "value"))
+    return values.groupBy("customer").agg((F.sum("value") * 100).cast("bigint").alias("cents"))
+
+
+def shared_credit(leads: DataFrame, opportunities: DataFrame, customers: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per campaign and month of entry: its part of the value won from the customers it brought, against its cost.
+
+    A customer's first and last lead get 40% each and those between share the rest; two
+    leads get halves.  Parts are cut to whole cents, and the first lead gets what is
+    left over, so all parts add up to the value won.
+    """
+    own = F.when(F.col("customer_id") != 0, F.concat(F.lit("customer "), "customer_id")).otherwise(F.concat(F.lit("lead "), "leadid"))
+    live = staging.distinct_leads(leads.filter(F.col("status") != staging.EXCLUDED_STATUS)).select(
+        "leadid", "product", "accountid", "campaignnum", "date_entered", own.alias("customer"))
+    place = F.struct("date_entered", "leadid")
+    # Only the ends of a customer's row of leads matter, so it never has to be sorted.
+    ends = live.groupBy("customer").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n"))
+    values = ends.join(_won_values(live, opportunities, customers), "customer", "left").fillna(0, ["cents"])
+    values = values.withColumns({
+        "end_part": F.expr("CASE WHEN n = 1 THEN 0 WHEN n = 2 THEN cents div 2 ELSE cents * 40 div 100 END"),
+        "inner_part": F.expr("CASE WHEN n > 2 THEN cents * 20 div (100 * (n - 2)) ELSE 0 END")})
+    rest = F.col("cents") - F.col("end_part") - F.col("inner_part") * F.greatest(F.col("n") - 2, F.lit(0))
+    part = F.when(place == F.col("first"), rest).when(place == F.col("last"), F.col("end_part")).otherwise(F.col("inner_part"))
+    months = live.join(values, "customer").groupBy("campaignnum", month_start("date_entered").alias("entry_month")).agg(
+        F.count("*").alias("leads"), (F.sum(part).cast("decimal(30,0)") / 100).cast("decimal(28,2)").alias("credited"))
+    costs = campaigns.groupBy(F.col("campaignid").alias("campaignnum"), F.make_date("year", "month", F.lit(1)).alias("entry_month")).agg(
+        *[F.max(f"cost_per_lead_{c}").alias(f"each_{c}") for c in ("usd", "ils")])
+    rows = months.join(costs, ["campaignnum", "entry_month"], "left").withColumns(
+        {f"cost_{c}": (F.col("leads") * F.col(f"each_{c}")).cast("decimal(28,2)") for c in ("usd", "ils")})
+    returns = {c: F.when(F.col(f"cost_{c}") != 0, (F.col("credited") - F.col(f"cost_{c}")).cast("double") / F.col(f"cost_{c}").cast("double"))
+               for c in ("usd", "ils")}
+    return rows.select("campaignnum", "entry_month", "leads", "credited", "cost_usd", "cost_ils", *[r.alias(f"return_{c}") for c, r in returns.items()])
+
+
 def counted_twice(feature_lines: DataFrame, invoices: DataFrame, sales_records: DataFrame, leads: DataFrame,
                   opportunities: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per report and month: the amount reported, and the amount when every item counts once."""
@@ -160,3 +223,15 @@ def billing_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 def double_count_audit(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(spark, source_dir)
     return counted_twice(t.feature_lines, t.invoices, t.sales_records, t.leads, t.opportunities, t.customers, as_of)
+
+
+def account_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of billed accounts that stay, by months since the first bill."""
+    t = Tables(spark, source_dir)
+    return survival(t.feature_lines, t.invoices)
+
+
+def campaign_credit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Won value shared among all leads that brought a customer, by campaign month and against its cost."""
+    t = Tables(spark, source_dir)
+    return shared_credit(t.leads, t.opportunities, t.customers, t.campaigns)

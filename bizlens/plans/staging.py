@@ -22,9 +22,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens import DEFAULT_AS_OF
-from bizlens.functions.calendar import add_months, as_date, month_start
+from bizlens.functions.calendar import add_months, as_date, month_start, quarter_start
 from bizlens.functions.text import blank_bucket
-from bizlens.sources.sinks import dataset_namespace, replace_table
+from bizlens.sources.sinks import dataset_namespace, overwrite_partitions, replace_table, table_location
 from bizlens.sources.tables import Tables
 
 LEAD_COLUMNS = [
@@ -275,6 +275,23 @@ def distinct_customers(leads: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def store_customer_sketches(leads: DataFrame, path: str, precision: int = 15) -> None:
+    """Store a sketch of the distinct customers of each month and product in ``leads``, replacing only those months.
+
+    A sketch takes up to 2^``precision`` bytes and is off by about 0.6%.
+    """
+    rows = leads.filter(F.col("customer_id").isNotNull() & (F.col("customer_id") != 0))
+    sketches = rows.groupBy(month_start("date_entered").alias("entry_month"), "product").agg(
+        F.hll_sketch_agg("customer_id", precision).alias("customers"), F.count("*").alias("lead_rows"))
+    overwrite_partitions(sketches, path, ["entry_month"])
+
+
+def customers_by_quarter(sketches: DataFrame) -> DataFrame:
+    """Distinct customers of each quarter and product, merged from monthly sketches: a customer of several months counts once."""
+    return sketches.groupBy(quarter_start("entry_month").alias("quarter"), "product").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers"), F.sum("lead_rows").alias("lead_rows"))
+
+
 def source_conversion(leads: DataFrame) -> DataFrame:
     """Per lead-source bucket and entry month, over all products: leads, converted, conversion rate."""
     rows = distinct_leads(leads).filter(F.col("status").isNotNull() & (F.col("status") != EXCLUDED_STATUS))
@@ -349,3 +366,10 @@ def distinct_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame
 
 def lead_source_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     return source_conversion(Tables(spark, source_dir).leads)
+
+
+def quarterly_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate number of distinct customers per quarter and product, from stored monthly sketches."""
+    path = table_location(spark, "customer_sketches", dataset_namespace(source_dir))
+    store_customer_sketches(Tables(spark, source_dir).leads, path)
+    return customers_by_quarter(spark.read.schema("product string, customers binary, lead_rows bigint, entry_month date").parquet(path))

@@ -51,7 +51,7 @@ class Version:
     """A written version of the table at ``location``; readers see it once it is published.
 
     It replaces the whole table, or all rows dated ``since`` or later if that is set;
-    ``run`` is then the date that the load stands for.
+    ``run`` is the date that the load stands for, if that matters.
     """
 
     location: str
@@ -90,9 +90,9 @@ def _log_of(spark: SparkSession, location: str, log: list[Row] | None) -> list[R
     return [row for row in log if row.table == os.path.basename(location)]
 
 
-def write_snapshot(df: DataFrame, location: str) -> Version:
+def write_snapshot(df: DataFrame, location: str, run: dt.date | None = None) -> Version:
     """Write ``df`` as a version that replaces the whole table at ``location`` once it is published."""
-    version = _new_version(location)
+    version = _new_version(location, run=run)
     df.write.mode("errorifexists").parquet(version_path(version))
     return version
 
