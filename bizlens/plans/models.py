@@ -105,12 +105,16 @@ def score_leads(model: PipelineModel, leads: DataFrame, since: dt.date) -> DataF
 
 
 def lead_conversion_propensity(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Train on leads before 1 January of ``as_of``'s year (once), then score this month's leads."""
+    """Train on leads before 1 January of ``as_of``'s year, then score this month's leads.
+
+    A model is stored under the date up to which it has learnt, and used again for that year only.
+    """
     day = as_date(as_of)
+    before = dt.date(day.year, 1, 1)
     leads = Tables(spark, source_dir).leads
-    location = table_location(spark, "models/lead_conversion", dataset_namespace(source_dir))
+    location = table_location(spark, f"models/lead_conversion/before-{before}", dataset_namespace(source_dir))
     if latest_model(spark, location) is None:
-        save_model(train_conversion_model(leads, dt.date(day.year, 1, 1)), location)
+        save_model(train_conversion_model(leads, before), location)
     return score_leads(latest_model(spark, location), leads, day.replace(day=1))
 
 
@@ -154,13 +158,13 @@ def churn_pipeline() -> Pipeline:
 def account_churn_risk(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Probability that each account active in the latest month gets a final bill next month.
 
-    Trained (once) on account-months whose next month is already known; the
-    latest month's active accounts are scored with the stored model.
+    Trained on account-months whose next month is already known; the latest month's
+    active accounts are scored.  The model is stored and used again for the same month only.
     """
     day = as_date(as_of)
     latest = day.replace(day=1)
     history = account_history(with_feature_deltas(final_bill_backfill(spark, source_dir, as_of)))
-    location = table_location(spark, "models/account_churn", dataset_namespace(source_dir))
+    location = table_location(spark, f"models/account_churn/before-{latest}", dataset_namespace(source_dir))
     if latest_model(spark, location) is None:
         train = history.filter(
             (F.col("month") < F.lit(add_months(latest, -1))) & (F.col("final") == 0)
