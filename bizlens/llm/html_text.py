@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -23,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A comment, a declaration, or a tag with its attributes; a tag left open at the end of the page counts as one.
+# A quote opens a value right after = only, so that a stray one hides no text.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)""", re.S
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*+)(?:>|\Z)""", re.S
 )
 NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 SPACE = re.compile(r"\s+")
@@ -52,17 +54,19 @@ ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt"
 CONTAINERS = {"article", "main", "body", "div", "section", "td", "center", "form", "html", "#page"}  # may be the core of an article
 LINK_BLOCKS = {"div", "section", "ul", "ol", "dl", "table", "td", "center"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "header"}
+PARAGRAPH = 150  # characters outside links, from which a paragraph is no notice, advert or list of links
 DENSE_PART = 0.25  # of the highest density on the path: sections of one article differ, menus and footers are far thinner
 HOLDERS = {"article", "main", "body", "div", "section", "td", "th", "li", "blockquote", "table", "html"}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "left_out", "names", "text", "chars", "tags", "link_chars", "link_tags", "density", "children_sum")
+    __slots__ = ("tag", "parent", "parts", "left_out", "names", "text", "prose", "chars", "tags", "link_chars", "link_tags", "density", "children_sum")
 
     def __init__(self, tag: str, parent: Node | None, left_out: bool = False):
         self.tag, self.parent, self.left_out = tag, parent, left_out
         self.names: set[str] = set()  # what marks the node as something beside the article
         self.text = 0  # characters outside links
+        self.prose = False  # whether it holds a long paragraph
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.children_sum = 0.0
@@ -89,13 +93,19 @@ def _around(node: Node) -> Iterator[Node]:
         yield node
 
 
-def _leave_out_named(nodes: list[Node]) -> None:
-    """Leave out what is named as something beside the article, but no wrapper around the article or most of the text."""
+def _leave_out_named(nodes: list[Node]) -> Node:
+    """Leave out what is named as something beside the article, but no wrapper around the article or most of the text.
+
+    Within an article, such a name alone does not decide: whole paragraphs of unlinked text stay.
+    Returns the article element, the main element or the page, whichever marks the article.
+    """
     for node in reversed(nodes):
         if not node.left_out and node.tag != "a":
             node.text += sum(len(part) - part.count(" ") for part in node.parts if isinstance(part, str))
+            node.prose = node.prose or (node.tag == "p" and node.text >= PARAGRAPH)
             if node.parent is not None:
                 node.parent.text += node.text
+                node.parent.prose = node.parent.prose or node.prose
         else:
             node.text = 0
     whole = nodes[0].text
@@ -107,14 +117,26 @@ def _leave_out_named(nodes: list[Node]) -> None:
     for node in nodes:
         if node.names and node not in wrappers:
             least = 0.9 if node.names & COMMENTS else 0.5  # comments can be longer than the article above them
-            node.left_out = node.left_out or node.text <= least * core.text or core not in _around(node)
+            prose = node.prose and not node.names & COMMENTS and core.tag == "article" and core in _around(node)
+            node.left_out = node.left_out or not prose and (node.text <= least * core.text or core not in _around(node))
         node.left_out = node.left_out or (node.parent is not None and node.parent.left_out)
+    return core
 
 
 def read_page(html: str) -> list[Node]:
     """All nodes of the page's tree, parents first.  Unclosed and stray tags are allowed."""
     root = here = Node("#page", None)
     nodes, at, end = [root], 0, len(html)
+    opened: Counter[str] = Counter()  # elements around ``here`` by tag, so that none is searched for in vain
+
+    def leave(node: Node) -> Node:
+        """Close all elements up to ``node``, and return the one around it."""
+        last = here
+        while last is not node.parent:
+            opened[last.tag] -= 1
+            last = last.parent
+        return last
+
     while at < end:
         found = MARKUP.search(html, at)
         if found is None:
@@ -127,25 +149,25 @@ def read_page(html: str) -> list[Node]:
             continue
         tag = found[2].lower()
         if found[1]:
-            node = here
+            node = here if opened[tag] else root
             while node is not root and node.tag != tag and not (tag not in HOLDERS and node.tag in HOLDERS):
                 node = node.parent
             if node.tag == tag:
-                here = node.parent
+                here = leave(node)
             continue
         if tag in BLOCKS and tag != "br":  # a block ends an open paragraph
-            node = here
+            node = here if opened["p"] else root
             while node is not root and node.tag != "p" and node.tag not in HOLDERS:
                 node = node.parent
             if node.tag == "p":
-                here = node.parent
+                here = leave(node)
         if tag in ENDS:
             closed, within = ENDS[tag]
-            node = here
+            node = here if any(opened[x] for x in closed) else root
             while node is not root and node.tag not in closed and node.tag not in within:
                 node = node.parent
             if node.tag in closed:
-                here = node.parent
+                here = leave(node)
         new = Node(tag, here, here.left_out or _is_left_out(tag, here))
         new.names = _names(tag, found[3])
         here.parts.append(new)
@@ -155,6 +177,7 @@ def read_page(html: str) -> list[Node]:
             at = close.end() if close else end
         elif tag not in VOID and not found[3].endswith("/"):
             here = new
+            opened[tag] += 1
     return nodes
 
 
@@ -205,7 +228,13 @@ def _path(kept: list[Node]) -> tuple[list[Node], float]:
 
 def _article(nodes: list[Node]) -> Node:
     """The node that holds the article; everything below it that does not belong there is cut off or left out."""
-    _leave_out_named(nodes)
+    marked = _leave_out_named(nodes)
+    if marked.tag == "article" and not marked.left_out:  # it says itself where it ends, so nothing outside counts
+        marked.parent, within = None, {marked}
+        for node in nodes:  # parents come first
+            if node.parent in within:
+                within.add(node)
+        nodes = [node for node in nodes if node in within]
     kept = [node for node in nodes if not node.left_out]
     path, threshold = _path(kept)
     links = [node for node in kept if node.tag in LINK_BLOCKS and node.link_tags > 1 and 2 * node.link_chars > node.chars

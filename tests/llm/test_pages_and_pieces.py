@@ -1,5 +1,7 @@
 """Page text on hand-written pages, and piece ids against the SentencePiece library."""
 
+import time
+
 import pytest
 import sentencepiece
 
@@ -77,3 +79,31 @@ def test_pieces_equal_the_library(spark):
         want = library.encode(texts[row.doc_id] or "")
         assert list(row.token_ids) == want and row.decoded == library.decode(want)
     assert pieces.with_pieces(rows.limit(0), model).count() == 0
+
+
+def _page(inside, outside=""):
+    return f"<html><body><div class=menu><a href=a>Home</a><a href=b>News</a></div><article>{inside}</article>{outside}</body></html>"
+
+
+def _paragraph(word):
+    return f"<p>{(word + ' ') * 60}</p>"
+
+
+def test_stray_quotes_hide_no_text():
+    for start in ('<p class="a"">', "<p title=Reader's>", "<p class='a'' id=\"b\">", '<p class = "x>y">'):
+        lines = html_text.main_text(_page(f"{_paragraph('first')}{start}second part</p>{_paragraph('third')}")).split("\n")
+        assert [line.split()[0] for line in lines] == ["first", "second", "third"], start
+
+
+def test_an_article_ends_where_it_says_and_keeps_its_own_parts():
+    parts = [f"<div class='related-work'>{_paragraph('earlier')}</div>", f"<section class='share-of-votes'>{_paragraph('votes')}</section>",
+             "<div class=share><a href=x>Share</a> this</div>", "<div class=related><ul><li><a href=y>Another story</a></li></ul></div>"]
+    text = html_text.main_text(_page(_paragraph("start") + "".join(parts), f"<div class=zone>{_paragraph('outside') * 9}</div>"))
+    assert [line.split()[0] for line in text.split("\n")] == ["start", "earlier", "votes"]
+
+
+def test_time_grows_with_the_page_only():
+    for tags in ("<b>", "<div>", "<p><i>", "<b></i>"):
+        began = time.process_time()
+        assert html_text.main_text(_page(_paragraph("text") + tags * 100_000 + "end")).endswith("end")
+        assert time.process_time() - began < 20, tags
