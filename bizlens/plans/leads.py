@@ -37,6 +37,7 @@ from bizlens.functions.calendar import add_months, as_date, business_hours, mont
 from bizlens.functions.sql import business_hours_sql, register_sql_functions
 from bizlens.functions.text import full_name, placeholder_to, yes_no
 from bizlens.operators.idlists import containment_bridge, member_bridge, split_members
+from bizlens.session import checkpointed
 from bizlens.sources.sinks import dataset_namespace, overwrite_partitions, replace_table, table_location
 from bizlens.sources.tables import Tables
 
@@ -189,15 +190,15 @@ class LeadScoring:
         self.tagged = interactions.filter(F.col("products") == INTERACTION_TAG)
         self._cache: dict[str, DataFrame] = {}
 
-    def _memo(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Build each relation once, so that steps which share one also share its shuffles."""
+    def _memo(self, name: str, build: Callable[[], DataFrame], stored: bool = False) -> DataFrame:
+        """Build each relation once.  A small one that several steps read is ``stored``, which keeps their plans short."""
         if name not in self._cache:
-            self._cache[name] = build()
+            self._cache[name] = checkpointed(build()) if stored else build()
         return self._cache[name]
 
     @property
     def eligible(self) -> DataFrame:
-        return self._memo("eligible", lambda: eligible_leads(self.leads, self.customers, self.scope))
+        return self._memo("eligible", lambda: eligible_leads(self.leads, self.customers, self.scope), stored=True)
 
     @property
     def bridge(self) -> DataFrame:
@@ -239,7 +240,7 @@ class LeadScoring:
         def build():
             lead_entry = self.eligible.select("score_month", "leadid", "date_entered")
             return self.bridge.join(lead_entry, "leadid").join(self.matched_lists, ["customer_ids", "score_month"])
-        return self._memo("lead_lists", build)
+        return self._memo("lead_lists", build, stored=True)
 
     @property
     def activity(self) -> DataFrame:
@@ -326,7 +327,7 @@ class LeadScoring:
                 F.lit("None").alias("previous_leadids"),
             )
             return in_lists.unionByName(alone)
-        return self._memo("history", build)
+        return self._memo("history", build, stored=True)
 
     @property
     def interaction_counts(self) -> DataFrame:
