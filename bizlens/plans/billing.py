@@ -67,18 +67,23 @@ def billed_lines(feature_lines: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF)
 
 
 def eligible_billing_lines(feature_lines: DataFrame, invoices: DataFrame, sales_records: DataFrame,
-                           as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+                           as_of: str | dt.date = DEFAULT_AS_OF, dedupe: bool = False) -> DataFrame:
     """Feature lines that count for billing, paired with invoice number and sales department.
 
     A line pairs with its invoice (inner) and with every sales record of the
     invoice's customer (left), so a customer with two sales records doubles its
-    lines, as the source system does.  Literal filters reach the Parquet scans.
+    lines, as the source system does.  With ``dedupe``, every line that counts at all
+    counts once, and its department is Support if any of the records is.  Literal
+    filters reach the Parquet scans.
     """
     lines = billed_lines(feature_lines, as_of)
     live_invoices = invoices.filter(F.col("is_deleted") == F.lit(False)).select(
         "invoice_id", "invoice_num", F.col("customer_id").alias("billed_customer_id")
     )
     sellers = sales_records.select(F.col("customer_id").alias("billed_customer_id"), "createdbydepartment")
+    if dedupe:
+        support = F.when(F.col("createdbydepartment") == SUPPORT_DEPARTMENT, SUPPORT_DEPARTMENT)
+        sellers = sellers.groupBy("billed_customer_id").agg(F.coalesce(F.max(support), F.min("createdbydepartment")).alias("createdbydepartment"))
     paired = lines.join(live_invoices, "invoice_id").join(sellers, "billed_customer_id", "left")
     return paired.filter(
         (F.col("invoice_num") >= MIN_INVOICE_NUM) | (F.col("createdbydepartment") == SUPPORT_DEPARTMENT)
@@ -351,8 +356,8 @@ def as_of_date(value: str | dt.date) -> dt.date:
 # Jobs over a folder of extracts: (spark, source_dir) -> DataFrame
 # ---------------------------------------------------------------------------
 
-def _deltas(t: Tables, as_of) -> DataFrame:
-    eligible = eligible_billing_lines(t.feature_lines, t.invoices, t.sales_records, as_of)
+def _deltas(t: Tables, as_of, dedupe: bool = False) -> DataFrame:
+    eligible = eligible_billing_lines(t.feature_lines, t.invoices, t.sales_records, as_of, dedupe)
     return with_feature_deltas(backfill_final_bills(account_month_totals(eligible)))
 
 
@@ -390,9 +395,9 @@ BILLING_TABLE = "billing_csm_data"
 SUMMARY_VIEW = "csm_dashboard"
 
 
-def monthly_rows(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def monthly_rows(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, dedupe: bool = False) -> DataFrame:
     """The rows that a run as of ``as_of`` stores, computed (not stored)."""
-    return monthly_update_rows(_deltas(Tables(spark, source_dir), as_of), as_of)
+    return monthly_update_rows(_deltas(Tables(spark, source_dir), as_of, dedupe), as_of)
 
 
 def stored_schema() -> StructType:

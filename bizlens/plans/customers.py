@@ -98,12 +98,17 @@ def billing_return(leads: DataFrame, campaigns: DataFrame, feature_lines: DataFr
         "return_on_cost", F.when(cost != 0, (F.col("billed_ils").cast("double") - cost) / cost))
 
 
-def cohort_retention(feature_lines: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Per month of first billing and month since: accounts and revenue that remain."""
+def active_months(feature_lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """(domain, customer_id, month, paid): months in which an account paid more than it was credited, final bills aside."""
     lines = bills(feature_lines, invoices).filter(
         F.col("customer_type").isin(*BILLED_TYPES) & ~F.coalesce(F.col("customerinvoicestatus") == FINAL_BILL, F.lit(False)))
-    months = clean_account(lines).dropna(subset=ACCOUNT).groupBy(*ACCOUNT, month_start("invoice_date").alias("month")).agg(
+    return clean_account(lines).dropna(subset=ACCOUNT).groupBy(*ACCOUNT, month_start("invoice_date").alias("month")).agg(
         F.sum("feature_total_price").alias("paid")).filter("paid > 0")
+
+
+def cohort_retention(feature_lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per month of first billing and month since: accounts and revenue that remain."""
+    months = active_months(feature_lines, invoices)
     first = months.groupBy(*ACCOUNT).agg(F.min("month").alias("cohort_month"))
     active = months.join(first, ACCOUNT).groupBy("cohort_month", "month").agg(
         F.count("*").alias("active_accounts"), F.sum("paid").cast("decimal(28,2)").alias("revenue"))
@@ -118,6 +123,37 @@ def cohort_retention(feature_lines: DataFrame, invoices: DataFrame) -> DataFrame
         (100.0 * F.col("revenue").cast("double") / F.col("first_revenue").cast("double")).alias("revenue_retention_pct"))
 
 
+def revenue_changes(feature_lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per month: how the month before's revenue became this month's, by what its accounts did.
+
+    One pass over each account's months finds its neighbouring ones.  An account
+    that is not active in the month after counts there as lost.
+    """
+    in_order = Window.partitionBy(*ACCOUNT).orderBy("month")
+    months = active_months(feature_lines, invoices).select(
+        "month", "paid", F.lag("month").over(in_order).alias("before"), F.lag("paid").over(in_order).alias("paid_before"),
+        F.lead("month").over(in_order).alias("after"))
+    stayed, change = F.col("before") == F.add_months("month", -1), F.col("paid") - F.col("paid_before")
+    next_month = F.add_months("month", 1)
+    now = months.select(
+        "month", F.col("paid").alias("closing"), F.when(F.col("before").isNull(), F.col("paid")).alias("new_revenue"),
+        F.when(~stayed, F.col("paid")).alias("returned"), F.when(stayed & (change > 0), change).alias("expansion"),
+        F.when(stayed & (change < 0), -change).alias("contraction"))
+    gone = months.filter(F.col("after").isNull() | (F.col("after") != next_month)).select(next_month.alias("month"), F.col("paid").alias("lost"))
+    amounts = ["new_revenue", "returned", "expansion", "contraction", "lost", "closing"]
+    sums = now.unionByName(gone, allowMissingColumns=True).groupBy("month").agg(*[F.sum(a).alias(a) for a in amounts])
+    # From here on there is one row for each calendar month.
+    span = now.agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    calendar = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    money = "decimal(28,2)"
+    rows = calendar.join(sums, "month", "left").select("month", *[F.coalesce(a, F.lit(0)).cast(money).alias(a) for a in amounts])
+    rows = rows.withColumn("opening", F.lag("closing", 1, 0).over(Window.orderBy("month")).cast(money))
+    kept = F.col("opening") + F.col("expansion") - F.col("contraction") - F.col("lost")
+    return rows.select(
+        "month", "opening", *amounts,
+        F.when(F.col("opening") != 0, 100.0 * kept.cast("double") / F.col("opening").cast("double")).alias("net_retention_pct"))
+
+
 def survival(feature_lines: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per month since the first bill: accounts at risk, departed and unfinished, and the share that stays.
 
@@ -235,3 +271,9 @@ def campaign_credit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Won value shared among all leads that brought a customer, by campaign month and against its cost."""
     t = Tables(spark, source_dir)
     return shared_credit(t.leads, t.opportunities, t.customers, t.campaigns)
+
+
+def revenue_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each month's billed revenue came out of the month before."""
+    t = Tables(spark, source_dir)
+    return revenue_changes(t.feature_lines, t.invoices)
