@@ -34,6 +34,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 WORD = re.compile(r"[^ \t\n\v\f\r]+")
+NAME = re.compile(r"@?\w+(?:[-'’./:]\w+)*")  # names with hyphens, user names and numbers included
 LEAST_TEXTS = 3  # texts, near copies counted once, in which a term must occur with an entity
 MARKS = 1 << 23  # bits of the table that tells in passing which hashes may be among those looked for
 SPAN = "struct<kind:string,start:int,end:int>"
@@ -85,7 +86,7 @@ def term(word: str) -> str:
 
 
 def _may_disclose(word: str) -> bool:
-    return len(word) >= 3 and word.isalpha()
+    return len(word) >= 3 and NAME.fullmatch(word) is not None
 
 
 def _scan(texts: DataFrame) -> DataFrame:
@@ -104,9 +105,19 @@ def _scan(texts: DataFrame) -> DataFrame:
         "id", "key", "found.spans", "found.entities", F.when(F.size("found.entities") > 0, F.col("text")).alias("text"))
 
 
-def _terms(texts: pd.Series) -> pd.Series:
+def _without_entities(text: str, spans: list[dict]) -> str:
+    """``text`` with each entity replaced by a mark that no name holds, so that its own parts do not count as terms."""
+    out, at = [], 0
+    for start, end in sorted((x["start"], x["end"]) for x in spans):
+        out += [text[at:start], "\0"]
+        at = max(at, end)
+    return "".join([*out, text[at:]])
+
+
+def _terms(texts: pd.Series, spans: pd.Series) -> pd.Series:
     """Hashes of the distinct words of each text that may disclose something."""
-    words = [sorted({word for word in map(term, WORD.findall(text)) if _may_disclose(word)}) for text in texts]
+    open_texts = map(_without_entities, texts, spans)
+    words = [sorted({word for word in map(term, WORD.findall(text)) if _may_disclose(word)}) for text in open_texts]
     return pd.Series([hash_words(x).view(np.int64) if x else [] for x in words], dtype=object)
 
 
@@ -182,16 +193,19 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, threshold: float = 0.9)
 
     All counts are of distinct texts.  A pair counts only if it occurs in several texts
     that are no near copies of each other, and in more than chance would bring together.
+    Entities of exactly the same texts are revealed by the same terms, so one stands for
+    all: a long list of addresses is not paired with every word beside it.
     """
     pairs = found.select("key", F.explode("entities").alias("entity")).distinct()
-    repeated = pairs.groupBy("entity").agg(F.count("*").alias("with_entity")).filter(F.col("with_entity") >= LEAST_TEXTS)
-    pairs = checkpointed(pairs.join(repeated, "entity"))
+    repeated = pairs.groupBy("entity").agg(F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("key")).alias("its_texts")).filter(
+        F.col("with_entity") >= LEAST_TEXTS)
+    pairs = checkpointed(pairs.join(repeated.groupBy("with_entity", "its_texts").agg(F.min("entity").alias("entity")), "entity").drop("its_texts"))
     if pairs.isEmpty():
         return None
     total = found.select("key").distinct().count()
-    known = checkpointed(found.filter("text IS NOT NULL").select("key", "text").join(pairs, "key", "left_semi").dropDuplicates(["key"]))
+    known = checkpointed(found.filter("text IS NOT NULL").select("key", "text", "spans").join(pairs, "key", "left_semi").dropDuplicates(["key"]))
     classes = text_links.text_classes(known, "key").select("key", F.col("keep_key").alias("class"))
-    together = known.select("key", F.explode(F.pandas_udf(_terms, "array<long>")("text")).alias("term")).join(pairs, "key").join(classes, "key").groupBy("entity", "term").agg(
+    together = known.select("key", F.explode(F.pandas_udf(_terms, "array<long>")("text", "spans")).alias("term")).join(pairs, "key").join(classes, "key").groupBy("entity", "term").agg(
         F.count("*").alias("together"), F.countDistinct("class").alias("support"), F.first("with_entity").alias("with_entity"))
     by_chance = F.col("support") * F.log(F.lit(float(total)) / F.col("with_entity")) < math.log(total)
     together = together.filter((F.col("support") >= LEAST_TEXTS) & ~by_chance)

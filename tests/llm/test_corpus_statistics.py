@@ -120,6 +120,29 @@ def test_copies_and_fixed_signatures_do_not_hide_a_disclosing_term(spark):
     assert hidden.filter("text LIKE '%Vexmoor%'").count() == 50
 
 
+def test_names_of_every_form_can_disclose_an_entity(spark):
+    # Made-up letters: each address comes with a hyphenated name, a user name or an account number.
+    draw = random.Random(9)
+    words = [f"w{i}" for i in range(300)]
+    forms = ["Zorb-Lax", "zorb_42", "@zorbie", "77-310-2046", "O'Zorb"]
+    texts = [" ".join([*draw.choices(words, k=30), name, *draw.choices(words, k=9), f"box{i}@mail.example.org", "+44 20 7946 0958"])
+             for i, name in enumerate(forms) for _ in range(12)]
+    texts += [" ".join([*draw.choices(words, k=20), name, *draw.choices(words, k=20)]) for name in forms]
+    texts += [" ".join(draw.choices(words, k=40)) for _ in range(600)]
+    hidden = [r.text for r in privacy.without_private_data(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()]
+    assert not [name for name in forms if any(name in text for text in hidden)]
+    assert sum(text in set(texts) for text in hidden) == 600  # nothing else is touched
+
+
+def test_long_lists_of_addresses_are_not_paired_with_every_word(spark):
+    # Made-up directories: different texts around the same 10,000 addresses.
+    addresses = " ".join(f"p{i}@mail.example.org" for i in range(10_000))
+    texts = [" ".join([*(f"v{part}x{i}" for i in range(20_000)), "Zorblax", addresses]) for part in range(4)]
+    texts += [f"plain text number {i}" for i in range(200)]
+    hidden = privacy.without_private_data(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    assert hidden.filter("text LIKE '%Zorblax%' OR text LIKE '%@mail%'").count() == 0
+
+
 def katz_by_hand(train, text):
     """log10 probability of ``text`` and the sum over all next words after each seen history."""
     pairs = Counter(p for t in train for p in zip(["<s>"] + t, t + ["</s>"], strict=True))
