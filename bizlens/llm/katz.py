@@ -22,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bizlens.llm.common import stored
 from bizlens.llm.words import hash_words, mix, word_hashes
+from bizlens.session import stored
 
 START, END = hash_words([" start", " end"])  # no word holds a space
 RELIABLE = 5  # pairs seen more often keep their frequency

@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bizlens.llm.common import stored
-from bizlens.session import checkpointed
+from bizlens.session import checkpointed, stored
 
 FAN = 3
 DEPTH = 6  # levels of a page

@@ -21,9 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bizlens.llm.common import stored
 from bizlens.llm.words import mix, text_slices, word_grams, word_hashes
-from bizlens.session import checkpointed
+from bizlens.session import checkpointed, stored
 
 WINDOW = 50  # words of an edge, and of the shortest passage that counts
 KEY = 16  # words of the gram that a path is filed under

@@ -1,8 +1,8 @@
 """Iterative graph jobs on DataFrames: connected components, depths and sums of trees.
 
 All run as a loop of joins and aggregations until nothing changes.  Each
-round's state is checkpointed to the shared checkpoint folder, so the lineage
-stays one round deep and a lost executor only repeats the current round.
+round's state is saved in the shared checkpoint folder, so the lineage stays
+one round deep and a lost executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizlens.session import checkpointed
+from bizlens.session import checkpointed, stored
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "node") -> DataFrame:
@@ -54,15 +54,19 @@ def chain_depths(parents: DataFrame) -> DataFrame:
     one row per node throughout.  Returns (``node``, ``depth``, ``cycle``): depth is
     NULL when the chain runs into a cycle, and ``cycle`` is the smallest node of the
     cycle that the node itself lies on, or NULL.
+
+    Rounds are stored as files.  Spark estimates a join as large as the product of its
+    sides, and a checkpoint keeps the estimate: its digits would double with every round
+    and fill the driver.
     """
-    rows = checkpointed(parents.select("node", F.col("parent").alias("ahead"), F.lit(1).alias("steps"), F.col("parent").alias("least")))
+    rows = stored(parents.select("node", F.col("parent").alias("ahead"), F.lit(1).alias("steps"), F.col("parent").alias("least")), "chains")
     links, reach = rows.count(), 1
     while reach <= links and any_rows(rows.filter("ahead IS NOT NULL")):
         there = rows.select(
             F.col("node").alias("ahead"), F.col("ahead").alias("beyond"), F.col("steps").alias("more"), F.col("least").alias("other"))
-        rows = checkpointed(rows.join(there, "ahead", "left").select(
+        rows = stored(rows.join(there.hint("merge"), "ahead", "left").select(
             "node", F.col("beyond").alias("ahead"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            F.least("least", "other").alias("least")))
+            F.least("least", "other").alias("least")), "chains")
         reach *= 2
     # Whoever still has a node ahead, after more steps than there are links, is going round a cycle.
     circling = rows.filter("ahead IS NOT NULL").select(F.col("ahead").alias("node"), F.lit(True).alias("on_cycle")).distinct()
@@ -77,10 +81,10 @@ def subtree_sums(nodes: DataFrame, values: list[str]) -> DataFrame:
     columns ``values``, without NULLs; parents must not form a cycle.  Every round
     hands the sums so far to the ancestor twice as far up as the round before.
     """
-    rows = checkpointed(nodes.select("node", "parent", *values))
+    rows = stored(nodes.select("node", "parent", *values), "subtrees")
     while any_rows(rows.filter("parent IS NOT NULL")):
         handed = rows.filter("parent IS NOT NULL").groupBy(F.col("parent").alias("node")).agg(*[F.sum(v).alias(f"add_{v}") for v in values])
         above = rows.select(F.col("node").alias("parent"), F.col("parent").alias("next"))
-        rows = checkpointed(rows.join(above, "parent", "left").join(handed, "node", "left").select(
-            "node", F.col("next").alias("parent"), *[(F.col(v) + F.coalesce(f"add_{v}", F.lit(0))).alias(v) for v in values]))
+        rows = stored(rows.join(above.hint("merge"), "parent", "left").join(handed.hint("merge"), "node", "left").select(
+            "node", F.col("next").alias("parent"), *[(F.col(v) + F.coalesce(f"add_{v}", F.lit(0))).alias(v) for v in values]), "subtrees")
     return rows.drop("parent")

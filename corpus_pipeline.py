@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm import jobs, pieces, privacy, quality, text_links
-from bizlens.llm.common import stored
+from bizlens.session import stored
 from bizlens.sources.tables import read_table
 
 

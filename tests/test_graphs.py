@@ -1,5 +1,7 @@
 """Graph operators against brute-force Python on small hand-built inputs."""
 
+import re
+
 from bizlens.operators.graph import chain_depths, connected_components, subtree_sums
 from bizlens.plans.tracker import subtree_rollup
 
@@ -81,5 +83,14 @@ def test_deep_chain_takes_few_rounds(spark):
     assert {r.node: r.n for r in subtree_sums(chain, ["n"]).collect()} == {node: 301 - node for node in range(1, 301)}
 
 
+def test_size_estimates_stay_small_over_many_rounds(spark, capsys):
+    ring = spark.range(1000).selectExpr("id AS node", "(id + 1) % 1000 AS parent")
+    depths = chain_depths(ring)
+    assert {(r.depth, r.cycle) for r in depths.collect()} == {(None, 0)}
+    depths.explain(mode="cost")
+    digits = [int(power) for power in re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", capsys.readouterr().out)]
+    assert max(digits, default=0) < 40
+
+
 def test_depths_without_links(spark):
     assert chain_depths(spark.createDataFrame([], "node bigint, parent bigint")).count() == 0
