@@ -189,10 +189,11 @@ class Candidates:
         def with_blocks(df: DataFrame) -> DataFrame:
             return df.join(F.broadcast(asked.sparkSession.createDataFrame(self.cells[["cell", "blocks"]])), "cell")  # no more than CELLS rows
 
+        # Both sides' keys need the same types: equal numbers of different types go to different partitions.
         key = ["cell", "block", "turn"]
         visits = asked.mapInArrow(choose_cells, "request long, id long, label long, vector array<double>, low double, high double, enough double, cell int")
         visits = with_blocks(visits).withColumns({
-            "block": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "turn": F.pmod(F.xxhash64("request"), F.lit(turns)).cast("int")})
+            "block": F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)), "turn": F.pmod(F.xxhash64("request"), F.lit(turns)).cast("int")})
         rows = with_blocks(self.rows).withColumns({
             "block": F.pmod(F.xxhash64("id"), "blocks").cast("int"), "turn": F.explode(F.sequence(F.lit(0), F.lit(turns - 1)))})
         found = visits.groupBy(*key).cogroup(rows.groupBy(*key)).applyInArrow(answer, "request long, id long, score long")

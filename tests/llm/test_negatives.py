@@ -46,6 +46,20 @@ def test_ties_copies_and_blocks(spark, monkeypatch):
     assert len(got) == len(set(got)) and set(got) == _plain(rows, anchors)
 
 
+def test_searches_meet_their_rows_in_every_partition(spark):
+    draw = random.Random(4)
+    rows = [(i, draw.randrange(3), [draw.randrange(-9, 10) for _ in range(4)]) for i in range(400)]
+    docs = spark.createDataFrame(rows, "id long, label long, vector array<long>")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # small tables would otherwise end up in one partition
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = {tuple(r) for r in negatives.hard_negatives(docs, F.col("id") % 20 == 0).collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert got == _plain(rows, range(0, 400, 20))
+
+
 def test_rows_that_take_no_part(spark):
     rows = [(0, 1, [3, 4]), (1, 1, [3, 3]), (2, 2, [3, 3]), (2, 2, [3, 3]), (3, None, [3, 3]), (4, 2, None), (5, 2, [3, None]), (None, 2, [3, 3]), (6, 2, [7]), (7, 2, [])]
     docs = spark.createDataFrame(rows, "id long, label long, vector array<long>").withColumn("cell", F.lit(1))
