@@ -6,76 +6,187 @@ frees goes to the words not seen after the same word, in proportion to their
 own frequency; a weight for each history makes the sum over the vocabulary,
 with one place for unknown words, exactly one.
 
-The counts are stored as partitioned tables.  Texts are scored by joins with
-them, so neither the tables nor a text's words have to fit into one task.
+Most word pairs of a corpus are rare, so a table with a row for each of them is
+larger than the texts.  Here texts are coded in blocks.  A block sends each of
+its words and pairs once, as sorted lists of hashes cut by range; each range is
+added up over all blocks, and the totals go back in the order of the hashes,
+without them.  Neither the counts nor the texts ever have to fit into one task.
+Words and pairs are told apart by 63 bits of their hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bizlens.llm.words import hash_words, mix, word_hashes
+from bizlens.llm.words import hash_words, mix, text_slices, word_hashes
 from bizlens.session import stored
 
-START, END = hash_words([" start", " end"])  # no word holds a space
+END = hash_words([" end"])  # no word holds a space
 RELIABLE = 5  # pairs seen more often keep their frequency
 ROOM = 0.5  # added to each word's count, so that unknown words have a probability
+BLOCK = 1 << 21  # tokens coded together; larger blocks repeat fewer pairs and take more memory
+RANGE = 1 << 21  # at most about as many hashes are added up together
 
 
-def text_pairs(docs: DataFrame) -> DataFrame:
-    """(row, id, held_out, history, word, n): each row's distinct word pairs and how often they occur.
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers in little space: the lowest bytes of all, then the next ones and so on, compressed."""
+    planes = np.ascontiguousarray(numbers.reshape(-1).view(np.uint8).reshape(-1, 8).T)
+    return np.int64(planes.size).tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
-    Letters A to Z count as lower case.  Every text ends with an end token, so a
-    null or empty text has one pair.  ``row`` is unique within one use of the result.
+
+def unpacked(data: pa.Scalar) -> np.ndarray:
+    """The numbers that were ``packed``."""
+    data = data.as_buffer()
+    size = int(np.frombuffer(data[:8], np.int64)[0])
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd"), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.int64).reshape(-1)
+
+
+def learnt_from(held_out: pa.Array) -> np.ndarray:
+    """Which rows the model learns from; one that may be held out is not among them."""
+    return ~held_out.fill_null(True).to_numpy(zero_copy_only=False)
+
+
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """(block, n_tokens, learnt, ids, held_out, words, tokens): the rows of ``docs`` (id, held_out, text), many to a block.
+
+    ``learnt`` counts the tokens of rows that are not held out.  ``words`` has the hashes of the block's
+    distinct words, the end token first, and ``tokens`` their places there, text after text.  Letters
+    A to Z count as lower case.  Every text ends with an end token, so a null or empty text has one
+    token.  One more end token stands before the first text.
     """
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                hashes, starts = word_hashes(pc.ascii_lower(pc.fill_null(batch.column("text"), "")))
-                lengths = np.diff(starts)
-                word = np.insert(hashes, starts[1:], END)
-                history = np.r_[START, word[:-1]]
-                first = np.r_[0, np.cumsum(lengths + 1)[:-1]].astype(np.int64)
-                history[first] = START
-                text = np.repeat(np.arange(len(lengths)), lengths + 1)
-                pair = mix(history * np.uint64(3) + mix(word) + mix(text.astype(np.uint64)))
-                _, one, n = np.unique(pair, return_index=True, return_counts=True)
-                where = text[one]
-                order = np.argsort(where, kind="stable")
-                one, n, where = one[order], n[order], pa.array(where[order])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row + at + where.to_numpy()), batch.column("id").take(where), batch.column("held_out").take(where),
-                     pa.array(history[one].view(np.int64)), pa.array(word[one].view(np.int64)), pa.array(n)],
-                    ["row", "id", "held_out", "history", "word", "n"])
-            row += whole.num_rows
-
-    return docs.mapInArrow(pairs, f"row long, id {dict(docs.dtypes)['id']}, held_out boolean, history long, word long, n long")
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, rows, parts, size, learnt = TaskContext.get().partitionId() << 33, [], [END], 0, 0
 
+        def whole() -> pa.RecordBatch:
+            tokens, words = pd.factorize(np.concatenate(parts))
+            table = pa.Table.from_batches(rows).combine_chunks()
+            lists = [pa.ListArray.from_arrays([0, table.num_rows], table[name].combine_chunks()) for name in ("id", "held_out")]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([block]), pa.array([size]), pa.array([learnt]), *lists, pa.array([packed(words)]), pa.array([packed(tokens)])],
+                ["block", "n_tokens", "learnt", "ids", "held_out", "words", "tokens"])
 
-@dataclass
-class KatzModel:
-    """``words`` (word, seen), ``pairs`` (history, word, pair_probability, alone) and ``histories`` (history, back_off)."""
+        for batch in text_slices(batches):
+            hashes, starts = word_hashes(pc.ascii_lower(pc.fill_null(batch.column("text"), "")))
+            parts.append(np.insert(hashes, starts[1:], END))
+            rows.append(batch.select(["id", "held_out"]))
+            size += len(parts[-1])
+            learnt += int((np.diff(starts) + 1)[learnt_from(batch.column("held_out"))].sum())
+            if size >= BLOCK:
+                yield whole()
+                block, rows, parts, size, learnt = block + 1, [], [END], 0, 0
+        if rows:
+            yield whole()
 
-    words: DataFrame
-    pairs: DataFrame
-    histories: DataFrame
-    tokens: int
-    vocabulary: int
+    return docs.mapInArrow(coded, f"block long, n_tokens long, learnt long, ids array<{dict(docs.dtypes)['id']}>, held_out array<boolean>, words binary, tokens binary")
+
+
+class Block:
+    """The tokens of a block and its distinct word pairs; ``pair`` says which one each token ends."""
+
+    def __init__(self, row: dict[str, pa.Scalar]):
+        self.words = unpacked(row["words"]).view(np.uint64)
+        tokens = unpacked(row["tokens"])
+        self.token = tokens[1:]
+        self.pair, distinct = pd.factorize(tokens[:-1] * len(self.words) + self.token)
+        self.history, self.word = np.divmod(distinct, len(self.words))
+        self.ends = np.flatnonzero(self.token == 0)
+        learnt = np.repeat(learnt_from(row["held_out"].values), np.diff(self.ends, prepend=-1))
+        self.word_seen = np.bincount(self.token[learnt], minlength=len(self.words))
+        self.pair_seen = np.bincount(self.pair[learnt], minlength=len(distinct))
+
+    def keys(self) -> np.ndarray:
+        """Hashes of all words, which are odd, and of all pairs, which are even."""
+        pairs = mix(self.words[self.history] * np.uint64(3) + mix(self.words)[self.word])
+        return np.r_[mix(self.words) | np.uint64(1), pairs & ~np.uint64(1)]
+
+    def learn(self, totals: np.ndarray) -> None:
+        """Take in what ``add_up`` says of all words and pairs."""
+        self.all_words, self.all_pairs = np.split(totals[0], [len(self.words)])
+        own = np.flatnonzero(totals[1, len(self.words):])
+        history, seen = self.history[own], self.all_pairs[own]
+
+        def by_history(of: np.ndarray | slice, weights: np.ndarray | None = None) -> np.ndarray:
+            return np.bincount(history[of], weights, len(self.words)).astype(np.int64)
+
+        # For each history its followers, their own counts, and how many pairs were seen once, twice and so on.
+        self.followers = np.stack([by_history(slice(None)), by_history(slice(None), self.all_words[self.word[own]]),
+                                   *(by_history(seen == count) for count in range(1, RELIABLE + 1))])
+        # Only blocks that have a word, be it in a held-out text, know of its followers or ask for them.
+        self.shared = np.flatnonzero((self.all_words > 0) & (totals[2, :len(self.words)] > 0))
+
+
+def requests(block: int, keys: np.ndarray, values: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """A row for each range of hashes, with the block's ``keys`` in it and their ``values`` (a row for each kind)."""
+    order = np.argsort(keys)
+    keys, values = keys[order], values[:, order]
+    cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
+    full = np.flatnonzero(np.diff(cuts))
+    sent = [packed(np.vstack([np.diff(keys[a:b], prepend=np.uint64(0)).view(np.int64), values[:, a:b]])) for a, b in zip(cuts[full], cuts[full + 1], strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(full), block)), pa.array(full), pa.array(sent, pa.binary())], ["block", "range", "sent"])
+
+
+def add_up(kinds: int) -> Callable[[pa.Table], pa.Table]:
+    """Add up ``kinds`` values for each key of a range, over all blocks.
+
+    Each block gets the totals of its keys, and for each key whether it is the one block that counts
+    it among the distinct keys seen, and whether other blocks have the key too.
+    """
 
-    def word_probability(self, seen: Column) -> Column:
-        """The lower order: a word's own frequency, with room for unknown words."""
-        return (F.coalesce(seen, F.lit(0)) + ROOM) / (self.tokens + ROOM * (self.vocabulary + 1))
+    def added(table: pa.Table) -> pa.Table:
+        lists = [unpacked(sent).reshape(kinds + 1, -1) for sent in table["sent"]]
+        keys = np.concatenate([np.cumsum(one[0].view(np.uint64)) for one in lists])
+        values = np.concatenate([one[1:] for one in lists], axis=1)
+        which, distinct = pd.factorize(keys)
+        totals = np.stack([np.bincount(which, kind, len(distinct)).astype(np.int64)[which] for kind in values])
+        seen = np.flatnonzero(values[0])
+        first = np.zeros(len(keys), np.int64)
+        first[seen[~pd.Series(which[seen]).duplicated().to_numpy()]] = 1
+        elsewhere = np.bincount(which)[which] > 1
+        # Distinct words at place 0, then pairs seen once, twice and so on.
+        found = np.where(keys & np.uint64(1), 0, np.minimum(totals[0], RELIABLE + 2))
+        ends = np.cumsum([one.shape[1] for one in lists])[:-1]
+        return pa.table({
+            "block": table["block"], "range": table["range"],
+            "totals": pa.array([packed(one) for one in np.split(np.vstack([totals, first, elsewhere]), ends, axis=1)], pa.binary()),
+            "found": pa.array([np.bincount(one[own], minlength=RELIABLE + 3) for one, own in zip(np.split(found, ends), np.split(first > 0, ends), strict=True)],
+                              pa.list_(pa.int64()))})
+
+    return added
+
+
+def answers(sent: DataFrame, kinds: int) -> DataFrame:
+    """What ``add_up`` makes of all ``requests``: a row for each of them."""
+    return sent.groupBy("range").applyInArrow(add_up(kinds), "block long, range long, totals binary, found array<long>")
+
+
+def by_block(answered: DataFrame, name: str) -> DataFrame:
+    """A row for each block, with its answers in the order of their ranges."""
+    return answered.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("range", "totals"))).alias(name))
+
+
+def in_order(keys: np.ndarray, answered: pa.Scalar, kinds: int) -> np.ndarray:
+    """What ``add_up`` found for ``keys``."""
+    out = np.zeros((kinds + 2, len(keys)), np.int64)
+    if answered.is_valid:
+        out[:, np.argsort(keys)] = np.concatenate([unpacked(one["totals"]).reshape(kinds + 2, -1) for one in answered], axis=1)
+    return out
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield {name: batch.column(name)[at] for name in batch.schema.names}
 
 
 def kept_shares(pairs_seen: dict[int, int]) -> dict[int, float]:
@@ -94,29 +205,28 @@ def kept_shares(pairs_seen: dict[int, int]) -> dict[int, float]:
     return shares
 
 
-def fit(pairs: DataFrame) -> KatzModel:
-    """The model of all ``pairs`` (history, word, n)."""
-    counts = stored(pairs.groupBy("history", "word").agg(F.sum("n").alias("pair_seen")), "pair_counts")
-    words = stored(counts.groupBy("word").agg(F.sum("pair_seen").alias("seen")), "word_counts")
-    tokens, vocabulary = words.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count("*")).first()
-    few = counts.filter(F.col("pair_seen") <= RELIABLE + 1).groupBy("pair_seen").count()
-    shares = kept_shares({row["pair_seen"]: row["count"] for row in few.collect()})
-    kept = F.coalesce(*(F.when(F.col("pair_seen") == count, share) for count, share in shares.items()), F.lit(1.0))
-
-    model = KatzModel(words, counts, counts, tokens, vocabulary)
-    totals = counts.join(words, "word").groupBy("history").agg(
-        F.sum("pair_seen").alias("history_seen"), F.sum(kept * F.col("pair_seen")).alias("kept"),
-        F.sum(model.word_probability(F.col("seen"))).alias("followers"))
-    # A history whose pairs are all frequent frees nothing by itself; half an occurrence is set free for it.
-    kept_total = F.least("kept", F.col("history_seen") - 0.5)
-    histories = totals.select(
-        "history", (kept_total / F.col("kept") / F.col("history_seen")).alias("scale"),
-        ((1 - kept_total / F.col("history_seen")) / (1 - F.col("followers"))).alias("back_off"))
-    model.histories = stored(histories, "histories")
-    model.pairs = counts.join(model.histories, "history").join(words, "word").select(
-        "history", "word", (F.col("pair_seen") * kept * F.col("scale")).alias("pair_probability"),
-        model.word_probability(F.col("seen")).alias("alone"))
-    return model
+@dataclass
+class KatzModel:
+    """What the probabilities need besides the counts of a text's own words and pairs."""
+
+    tokens: int
+    vocabulary: int
+    shares: dict[int, float]
+
+    def log_probabilities(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probability of each word alone, the lower order, and of each pair's word after its history."""
+        places = self.tokens + ROOM * (self.vocabulary + 1)
+        alone = np.log10((block.all_words + ROOM) / places)
+        followers, their_counts, *rare = block.followers
+        # Every token but the last is a history, and each text's end stands for the next one's start.
+        seen = np.maximum(block.all_words, 1)
+        kept = seen - sum(count * (1 - share) * pairs for (count, share), pairs in zip(self.shares.items(), rare, strict=True))
+        # A history whose pairs are all frequent frees nothing by itself; half an occurrence is set free for it.
+        kept_total = np.minimum(kept, seen - 0.5)
+        back_off = np.where(block.all_words > 0, (1 - kept_total / seen) * places / (places - their_counts - ROOM * followers), 1.0)
+        share = np.array([1.0, *self.shares.values(), 1.0])[np.minimum(block.all_pairs, RELIABLE + 1)]
+        known = np.maximum(block.all_pairs, 1) * share * (kept_total / kept / seen)[block.history]
+        return alone, np.where(block.all_pairs > 0, np.log10(known), np.log10(back_off)[block.history] + alone[block.word])
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -126,23 +236,46 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     Both scores are log10 probabilities of the whole text, the first by single words.
     Repeated rows each count and get a score; an empty table gives an empty result.
     """
-    pairs = text_pairs(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), held_out.alias("held_out")))
-    model = fit(pairs.filter("NOT held_out"))
-    # Pairs that the model has seen are added up at once; only the others go on to the lower order.
-    new = F.col("pair_probability").isNull()
-    spread = F.xxhash64("row")  # seen pairs have no word left to look up, and must not all meet in one task
-    parts = pairs.join(model.pairs, ["history", "word"], "left").groupBy(
-        "row", "id", "held_out", new.alias("new"), F.when(new, F.col("history")).otherwise(spread).alias("history"),
-        F.when(new, F.col("word")).otherwise(spread).alias("word"),
-    ).agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log10("alone")).alias("base"),
-          F.sum(F.col("n") * F.log10("pair_probability")).alias("pair_score"))
-    # Recursion of the model: the history's back-off weight times the probability of the word alone.
-    alone = F.log10(model.word_probability(F.col("seen")))
-    backed_off = F.coalesce(F.log10("back_off"), F.lit(0.0)) + alone
-    joined = parts.join(model.words, "word", "left").join(model.histories.select("history", "back_off"), "history", "left")
-    return joined.groupBy("row").agg(
-        F.first("id").alias(id_col), F.first("held_out").alias("held_out"), F.sum("n").alias("n_tokens"),
-        F.sum(F.when(~F.col("new") | (F.col("seen") > 0), F.col("n")).otherwise(0)).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        F.sum(F.when(F.col("new"), F.col("n") * alone).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(F.col("new"), F.col("n") * backed_off).otherwise(F.col("pair_score"))).alias("score")).drop("row")
+    blocks = stored(text_blocks(docs.select(F.col(id_col).alias("id"), held_out.alias("held_out"), F.col(text_col).alias("text"))), "text_blocks")
+    size = blocks.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_tokens", "learnt"))).first()
+    ranges = 1 + size["n_tokens"] // RANGE
+    request = "block long, range long, sent binary"
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            block = Block(row)
+            yield requests(row["block"].as_py(), block.keys(), np.r_[block.word_seen, block.pair_seen][None], ranges)
+
+    counts = stored(answers(blocks.mapInArrow(count, request), 1), "pair_counts")
+    found = counts.agg(*(F.coalesce(F.sum(F.col("found")[times]), F.lit(0)) for times in range(RELIABLE + 2))).first()
+    counted = blocks.join(by_block(counts, "counts"), "block")
+
+    def informed(row: dict[str, pa.Scalar]) -> Block:
+        """A block that knows how often all its words and pairs were seen anywhere."""
+        block = Block(row)
+        block.learn(in_order(block.keys(), row["counts"], 1))
+        return block
+
+    def ask_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            block = informed(row)
+            yield requests(row["block"].as_py(), mix(block.words[block.shared]), block.followers[:, block.shared], ranges)
+
+    followers = by_block(answers(counted.mapInArrow(ask_followers, request), RELIABLE + 2), "followers")
+    model = KatzModel(size["learnt"], found[0], kept_shares(dict(enumerate(found[1:], 1))))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            block = informed(row)
+            block.followers[:, block.shared] = in_order(mix(block.words[block.shared]), row["followers"], RELIABLE + 2)[:-2]
+            alone, after = model.log_probabilities(block)
+            starts = np.r_[0, block.ends[:-1] + 1]
+            yield pa.RecordBatch.from_arrays(
+                [row["ids"].values, row["held_out"].values, pa.array(np.diff(block.ends, prepend=-1)),
+                 pa.array(np.add.reduceat((block.all_words > 0).astype(np.int64)[block.token], starts)), pa.array(np.full(len(starts), model.tokens)),
+                 pa.array(np.add.reduceat(alone[block.token], starts)), pa.array(np.add.reduceat(after[block.pair], starts))],
+                [id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    kind = dict(docs.dtypes)[id_col]
+    return counted.join(followers, "block", "left").mapInArrow(
+        score, f"`{id_col}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -3,7 +3,9 @@
 import random
 from collections import Counter
 from math import isclose, log10
+from pathlib import Path
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from bizlens.llm import jobs, katz, mixing, privacy, quality, shards
@@ -186,3 +188,36 @@ def test_text_probabilities_equal_a_model_by_hand(spark):
         assert row.n_tokens == len(split[row.doc_id]) + 1 and row.n_known == 1 + sum(w in known for w in split[row.doc_id])
         assert row.train_tokens == sum(len(t) + 1 for t in train) and row.held_out == (row.doc_id % 5 == 1)
     assert katz.score_texts(rows.limit(0), F.lit(False)).count() == 0
+
+
+def test_rare_words_are_scored_alike_wherever_their_texts_are_read(spark):
+    draw = random.Random(11)
+    texts = [" ".join(draw.choices([f"w{i}" for i in range(40)], weights=[1 / (i + 1) ** 2 for i in range(40)], k=draw.randrange(1, 12))) for _ in range(48)]
+    texts[3], texts[41] = "only here w0", "w1 only w0 here here"  # the second is held out and far from the first
+    split = [t.split() for t in texts]
+    train = [t for i, t in enumerate(split) if i % 5 != 1]
+    for parts in (1, 16):
+        rows = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), parts), DOCS)
+        got = {r.doc_id: r for r in katz.score_texts(rows, F.col("doc_id") % 5 == 1).collect()}
+        assert len(got) == len(texts)
+        for i, text in enumerate(split):
+            score, base = katz_by_hand(train, text)
+            assert isclose(got[i].score, score, abs_tol=1e-9) and isclose(got[i].base_score, base, abs_tol=1e-9)
+
+
+def test_text_probabilities_take_little_disk(spark):
+    context = spark.sparkContext
+
+    def files():
+        """Sizes of all shuffle and checkpoint files of the session."""
+        kept = context._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        shuffled = {kept.apply(i).getPath(): kept.apply(i).length() for i in range(kept.size())}
+        return shuffled | {str(f): f.stat().st_size for f in Path(context.getConf().get("spark.checkpoint.dir")).rglob("*") if f.is_file()}
+
+    draw = np.random.default_rng(12)
+    texts = [" ".join(f"word{i}" for i in draw.zipf(1.3, 1000) % 100_000) for _ in range(400)]
+    rows = spark.createDataFrame(list(enumerate(texts)), DOCS).coalesce(2)
+    before = files()
+    katz.score_texts(rows, F.col("doc_id") % 5 == 1).write.format("noop").mode("overwrite").save()
+    taken = sum(size for name, size in files().items() if name not in before)
+    assert 0 < taken < 2 * sum(map(len, texts))
