@@ -35,6 +35,7 @@ RELIABLE = 5  # pairs seen more often keep their frequency
 ROOM = 0.5  # added to each word's count, so that unknown words have a probability
 BLOCK = 1 << 21  # tokens coded together; larger blocks repeat fewer pairs and take more memory
 RANGE = 1 << 21  # at most about as many hashes are added up together
+FIRST, ELSEWHERE = 1, 2  # marks of a block's keys
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -43,12 +44,12 @@ def packed(numbers: np.ndarray) -> bytes:
     return np.int64(planes.size).tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
-def unpacked(data: pa.Scalar) -> np.ndarray:
-    """The numbers that were ``packed``."""
+def unpacked(data: pa.Scalar, kind: type[np.integer] = np.int64) -> np.ndarray:
+    """The numbers that were ``packed``, as ``kind``, which must have room for them."""
     data = data.as_buffer()
     size = int(np.frombuffer(data[:8], np.int64)[0])
     planes = np.frombuffer(pa.decompress(data[8:], size, "zstd"), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(np.int64).reshape(-1)
+    return np.ascontiguousarray(planes[:np.dtype(kind).itemsize].T).view(kind).reshape(-1)
 
 
 def learnt_from(held_out: pa.Array) -> np.ndarray:
@@ -92,18 +93,24 @@ def text_blocks(docs: DataFrame) -> DataFrame:
 
 
 class Block:
-    """The tokens of a block and its distinct word pairs; ``pair`` says which one each token ends."""
+    """The tokens of a block and its distinct word pairs; ``pair`` says which one each token ends.
+
+    Places within a block fit into 32 bits, which halves what a task holds all the time.
+    """
 
     def __init__(self, row: dict[str, pa.Scalar]):
         self.words = unpacked(row["words"]).view(np.uint64)
-        tokens = unpacked(row["tokens"])
+        tokens = unpacked(row["tokens"], np.int32)
         self.token = tokens[1:]
-        self.pair, distinct = pd.factorize(tokens[:-1] * len(self.words) + self.token)
-        self.history, self.word = np.divmod(distinct, len(self.words))
+        pair, distinct = pd.factorize(np.multiply(tokens[:-1], len(self.words), dtype=np.int64) + self.token)
+        self.pair = pair.astype(np.int32)
+        self.history, self.word = (distinct // len(self.words)).astype(np.int32), (distinct % len(self.words)).astype(np.int32)
         self.ends = np.flatnonzero(self.token == 0)
-        learnt = np.repeat(learnt_from(row["held_out"].values), np.diff(self.ends, prepend=-1))
-        self.word_seen = np.bincount(self.token[learnt], minlength=len(self.words))
-        self.pair_seen = np.bincount(self.pair[learnt], minlength=len(distinct))
+
+    def seen(self, held_out: pa.Array) -> np.ndarray:
+        """How often all words and all pairs occur in the texts that are not ``held_out``."""
+        learnt = np.repeat(learnt_from(held_out), np.diff(self.ends, prepend=-1))
+        return np.r_[np.bincount(self.token[learnt], minlength=len(self.words)), np.bincount(self.pair[learnt], minlength=len(self.word))]
 
     def keys(self) -> np.ndarray:
         """Hashes of all words, which are odd, and of all pairs, which are even."""
@@ -112,8 +119,9 @@ class Block:
 
     def learn(self, totals: np.ndarray) -> None:
         """Take in what ``add_up`` says of all words and pairs."""
-        self.all_words, self.all_pairs = np.split(totals[0], [len(self.words)])
-        own = np.flatnonzero(totals[1, len(self.words):])
+        # Copies, so that the marks don't stay in memory with them.
+        self.all_words, self.all_pairs = (part.copy() for part in np.split(totals[0], [len(self.words)]))
+        own = np.flatnonzero(totals[1, len(self.words):] & FIRST)
         history, seen = self.history[own], self.all_pairs[own]
 
         def by_history(of: np.ndarray | slice, weights: np.ndarray | None = None) -> np.ndarray:
@@ -123,44 +131,45 @@ class Block:
         self.followers = np.stack([by_history(slice(None)), by_history(slice(None), self.all_words[self.word[own]]),
                                    *(by_history(seen == count) for count in range(1, RELIABLE + 1))])
         # Only blocks that have a word, be it in a held-out text, know of its followers or ask for them.
-        self.shared = np.flatnonzero((self.all_words > 0) & (totals[2, :len(self.words)] > 0))
+        self.shared = np.flatnonzero((self.all_words > 0) & (totals[1, :len(self.words)] & ELSEWHERE > 0))
 
 
 def requests(block: int, keys: np.ndarray, values: np.ndarray, ranges: int) -> pa.RecordBatch:
     """A row for each range of hashes, with the block's ``keys`` in it and their ``values`` (a row for each kind)."""
     order = np.argsort(keys)
-    keys, values = keys[order], values[:, order]
+    keys = keys[order]
     cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
     full = np.flatnonzero(np.diff(cuts))
-    sent = [packed(np.vstack([np.diff(keys[a:b], prepend=np.uint64(0)).view(np.int64), values[:, a:b]])) for a, b in zip(cuts[full], cuts[full + 1], strict=True)]
+    sent = [packed(np.vstack([np.diff(keys[a:b], prepend=np.uint64(0)).view(np.int64), values[:, order[a:b]]])) for a, b in zip(cuts[full], cuts[full + 1], strict=True)]
     return pa.RecordBatch.from_arrays([pa.array(np.full(len(full), block)), pa.array(full), pa.array(sent, pa.binary())], ["block", "range", "sent"])
 
 
 def add_up(kinds: int) -> Callable[[pa.Table], pa.Table]:
     """Add up ``kinds`` values for each key of a range, over all blocks.
 
-    Each block gets the totals of its keys, and for each key whether it is the one block that counts
-    it among the distinct keys seen, and whether other blocks have the key too.
+    Each block gets the totals of its keys and a mark for each: ``FIRST`` in the one block that
+    counts it among the distinct keys seen, and ``ELSEWHERE`` if other blocks have the key too.
     """
 
     def added(table: pa.Table) -> pa.Table:
         lists = [unpacked(sent).reshape(kinds + 1, -1) for sent in table["sent"]]
-        keys = np.concatenate([np.cumsum(one[0].view(np.uint64)) for one in lists])
+        ends = np.cumsum([0, *(one.shape[1] for one in lists)])
+        which, distinct = pd.factorize(np.concatenate([np.cumsum(one[0].view(np.uint64)) for one in lists]))
         values = np.concatenate([one[1:] for one in lists], axis=1)
-        which, distinct = pd.factorize(keys)
-        totals = np.stack([np.bincount(which, kind, len(distinct)).astype(np.int64)[which] for kind in values])
+        del lists
+        marks = np.where(np.bincount(which)[which] > 1, ELSEWHERE, 0).astype(np.int8)
         seen = np.flatnonzero(values[0])
-        first = np.zeros(len(keys), np.int64)
-        first[seen[~pd.Series(which[seen]).duplicated().to_numpy()]] = 1
-        elsewhere = np.bincount(which)[which] > 1
+        marks[seen[~pd.Series(which[seen]).duplicated().to_numpy()]] |= FIRST
+        del seen
+        totals = [np.bincount(which, kind, len(distinct)).astype(np.int64) for kind in values]
         # Distinct words at place 0, then pairs seen once, twice and so on.
-        found = np.where(keys & np.uint64(1), 0, np.minimum(totals[0], RELIABLE + 2))
-        ends = np.cumsum([one.shape[1] for one in lists])[:-1]
-        return pa.table({
-            "block": table["block"], "range": table["range"],
-            "totals": pa.array([packed(one) for one in np.split(np.vstack([totals, first, elsewhere]), ends, axis=1)], pa.binary()),
-            "found": pa.array([np.bincount(one[own], minlength=RELIABLE + 3) for one, own in zip(np.split(found, ends), np.split(first > 0, ends), strict=True)],
-                              pa.list_(pa.int64()))})
+        found = np.where(distinct & np.uint64(1), 0, np.minimum(totals[0], RELIABLE + 2))
+        answers, counts = [], []
+        for start, end in zip(ends[:-1], ends[1:], strict=True):
+            own, mark = which[start:end], marks[start:end]
+            answers.append(packed(np.stack([*(kind[own] for kind in totals), mark])))
+            counts.append(np.bincount(found[own[mark & FIRST > 0]], minlength=RELIABLE + 3))
+        return pa.table({"block": table["block"], "range": table["range"], "totals": pa.array(answers, pa.binary()), "found": pa.array(counts, pa.list_(pa.int64()))})
 
     return added
 
@@ -176,10 +185,13 @@ def by_block(answered: DataFrame, name: str) -> DataFrame:
 
 
 def in_order(keys: np.ndarray, answered: pa.Scalar, kinds: int) -> np.ndarray:
-    """What ``add_up`` found for ``keys``."""
-    out = np.zeros((kinds + 2, len(keys)), np.int64)
-    if answered.is_valid:
-        out[:, np.argsort(keys)] = np.concatenate([unpacked(one["totals"]).reshape(kinds + 2, -1) for one in answered], axis=1)
+    """What ``add_up`` found for ``keys``: a row for each kind, then the marks."""
+    out = np.zeros((kinds + 1, len(keys)), np.int64)
+    order, start = np.argsort(keys), 0
+    for one in answered if answered.is_valid else ():
+        totals = unpacked(one["totals"]).reshape(kinds + 1, -1)
+        out[:, order[start:start + totals.shape[1]]] = totals
+        start += totals.shape[1]
     return out
 
 
@@ -224,9 +236,12 @@ class KatzModel:
         # A history whose pairs are all frequent frees nothing by itself; half an occurrence is set free for it.
         kept_total = np.minimum(kept, seen - 0.5)
         back_off = np.where(block.all_words > 0, (1 - kept_total / seen) * places / (places - their_counts - ROOM * followers), 1.0)
-        share = np.array([1.0, *self.shares.values(), 1.0])[np.minimum(block.all_pairs, RELIABLE + 1)]
-        known = np.maximum(block.all_pairs, 1) * share * (kept_total / kept / seen)[block.history]
-        return alone, np.where(block.all_pairs > 0, np.log10(known), np.log10(back_off)[block.history] + alone[block.word])
+        after = np.log10(back_off)[block.history] + alone[block.word]
+        known = np.flatnonzero(block.all_pairs)
+        times = block.all_pairs[known]
+        share = np.array([1.0, *self.shares.values(), 1.0])[np.minimum(times, RELIABLE + 1)]
+        after[known] = np.log10(times * share * (kept_total / kept / seen)[block.history[known]])
+        return alone, after
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -244,38 +259,38 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             block = Block(row)
-            yield requests(row["block"].as_py(), block.keys(), np.r_[block.word_seen, block.pair_seen][None], ranges)
+            yield requests(row["block"].as_py(), block.keys(), block.seen(row["held_out"].values)[None], ranges)
 
     counts = stored(answers(blocks.mapInArrow(count, request), 1), "pair_counts")
     found = counts.agg(*(F.coalesce(F.sum(F.col("found")[times]), F.lit(0)) for times in range(RELIABLE + 2))).first()
     counted = blocks.join(by_block(counts, "counts"), "block")
 
-    def informed(row: dict[str, pa.Scalar]) -> Block:
-        """A block that knows how often all its words and pairs were seen anywhere."""
+    def informed(table: pa.Table) -> tuple[dict[str, pa.Scalar], Block]:
+        """The one row of ``table``, and its block, which knows how often all its words and pairs were seen anywhere."""
+        (row,) = rows_of(table.to_batches())
         block = Block(row)
         block.learn(in_order(block.keys(), row["counts"], 1))
-        return block
+        return row, block
 
-    def ask_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
-            block = informed(row)
-            yield requests(row["block"].as_py(), mix(block.words[block.shared]), block.followers[:, block.shared], ranges)
+    def ask_followers(table: pa.Table) -> pa.Table:
+        row, block = informed(table)
+        return pa.Table.from_batches([requests(row["block"].as_py(), mix(block.words[block.shared]), block.followers[:, block.shared], ranges)])
 
-    followers = by_block(answers(counted.mapInArrow(ask_followers, request), RELIABLE + 2), "followers")
+    # Grouped by block, so that a task gets one at a time and not all of its blocks in one batch.
+    followers = by_block(answers(counted.groupBy("block").applyInArrow(ask_followers, request), RELIABLE + 2), "followers")
     model = KatzModel(size["learnt"], found[0], kept_shares(dict(enumerate(found[1:], 1))))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
-            block = informed(row)
-            block.followers[:, block.shared] = in_order(mix(block.words[block.shared]), row["followers"], RELIABLE + 2)[:-2]
-            alone, after = model.log_probabilities(block)
-            starts = np.r_[0, block.ends[:-1] + 1]
-            yield pa.RecordBatch.from_arrays(
-                [row["ids"].values, row["held_out"].values, pa.array(np.diff(block.ends, prepend=-1)),
-                 pa.array(np.add.reduceat((block.all_words > 0).astype(np.int64)[block.token], starts)), pa.array(np.full(len(starts), model.tokens)),
-                 pa.array(np.add.reduceat(alone[block.token], starts)), pa.array(np.add.reduceat(after[block.pair], starts))],
-                [id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+    def score(table: pa.Table) -> pa.Table:
+        row, block = informed(table)
+        block.followers[:, block.shared] = in_order(mix(block.words[block.shared]), row["followers"], RELIABLE + 2)[:-1]
+        alone, after = model.log_probabilities(block)
+        starts = np.r_[0, block.ends[:-1] + 1]
+        return pa.table(
+            [row["ids"].values, row["held_out"].values, pa.array(np.diff(block.ends, prepend=-1)),
+             pa.array(np.add.reduceat((block.all_words > 0).astype(np.int64)[block.token], starts)), pa.array(np.full(len(starts), model.tokens)),
+             pa.array(np.add.reduceat(alone[block.token], starts)), pa.array(np.add.reduceat(after[block.pair], starts))],
+            [id_col, "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = dict(docs.dtypes)[id_col]
-    return counted.join(followers, "block", "left").mapInArrow(
+    return counted.join(followers, "block", "left").groupBy("block").applyInArrow(
         score, f"`{id_col}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

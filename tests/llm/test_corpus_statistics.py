@@ -1,11 +1,13 @@
 """Shards, mixing, quality, privacy and text probabilities on small corpora."""
 
 import random
+import tracemalloc
 from collections import Counter
 from math import isclose, log10
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from bizlens.llm import jobs, katz, mixing, privacy, quality, shards
@@ -221,3 +223,27 @@ def test_text_probabilities_take_little_disk(spark):
     katz.score_texts(rows, F.col("doc_id") % 5 == 1).write.format("noop").mode("overwrite").save()
     taken = sum(size for name, size in files().items() if name not in before)
     assert 0 < taken < 2 * sum(map(len, texts))
+
+
+def test_scoring_a_block_of_texts_takes_little_memory():
+    size = 1 << 19
+    tokens = np.r_[0, np.random.default_rng(13).zipf(1.1, size) % 60_000]
+    tokens[-1] = 0
+    row = {"words": pa.scalar(katz.packed(np.arange(60_000) * 7919)), "tokens": pa.scalar(katz.packed(tokens)),
+           "held_out": pa.scalar([False] * np.count_nonzero(tokens[1:] == 0), pa.list_(pa.bool_()))}
+    block = katz.Block(row)
+    seen = np.r_[np.bincount(block.token, minlength=60_000), np.bincount(block.pair)]
+    sent = pa.Table.from_batches([katz.requests(0, block.keys(), seen[None], 16)])
+    added = pa.concat_tables(katz.add_up(1)(sent.slice(at, 1)) for at in range(sent.num_rows))
+    answered = pa.scalar(added.select(["range", "totals"]).to_pylist(), pa.list_(pa.struct([("range", pa.int64()), ("totals", pa.binary())])))
+    del block, seen
+    tracemalloc.start()
+    try:
+        block = katz.Block(row)
+        block.learn(katz.in_order(block.keys(), answered, 1))
+        alone, after = katz.KatzModel(size, 60_000, katz.kept_shares({})).log_probabilities(block)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(alone) == 60_000 and np.isfinite(after).all() and len(after) > size // 4
+    assert peak < 90 * size  # bytes for each token
