@@ -6,8 +6,9 @@ cut before each run of spaces, every distinct chunk is segmented once, and the
 ids are put back together by position.  Words repeat many times in a corpus,
 which makes this cheaper than segmenting every text as a whole.
 
-The table is kept by each task for the texts it reads.  A table for the whole
-corpus would need every word occurrence shuffled twice.
+The table is kept by each task for the texts it reads, and emptied at its end:
+Spark uses the same worker process for later tasks, which need the memory.  A table
+for the whole corpus would need every word occurrence shuffled twice.
 """
 
 from __future__ import annotations
@@ -98,14 +99,20 @@ def with_pieces(df: DataFrame, model_file: str, text_col: str = "text", ids: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _table(model_file)
-        for whole in batches:
-            for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch = whole.slice(start, TEXTS_AT_ONCE)
-                found = table.encode(batch.column(text_col).to_pylist())
-                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                columns = [*batch.columns, pa.ListArray.from_arrays(ends, np.concatenate(found))]
-                if decoded:
-                    columns.append(pa.array([table.processor.decode(x.tolist()) if len(x) else "" for x in found], pa.string()))
-                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *(f.name for f in added)])
+        try:
+            for whole in batches:
+                for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                    batch = whole.slice(start, TEXTS_AT_ONCE)
+                    found = table.encode(batch.column(text_col).to_pylist())
+                    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                    columns = [*batch.columns, pa.ListArray.from_arrays(ends, np.concatenate(found))]
+                    if decoded:
+                        columns.append(pa.array([table.processor.decode(x.tolist()) if len(x) else "" for x in found], pa.string()))
+                    yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *(f.name for f in added)])
+                    del batch, columns
+                del whole
+                pa.default_memory_pool().release_unused()
+        finally:
+            table.ids.clear()
 
     return df.mapInArrow(encode, T.StructType([*df.schema.fields, *added]))

@@ -68,7 +68,8 @@ def shared_counts(sets: list[np.ndarray], columns: int = 1024) -> np.ndarray:
         low, high = np.searchsorted(code, [start, start + columns])
         table = np.zeros((len(sets), min(columns, int(code[-1]) + 1 - start)), np.float32)
         table[owner[low:high], code[low:high] - start] = 1
-        total += table @ table.T
+        for part, rows in zip(row_parts(total), row_parts(table), strict=True):
+            part += rows @ table.T
     return total
 
 

@@ -43,13 +43,18 @@ def word_hashes(texts: pa.Array, form: Callable[[str], str] | None = None) -> tu
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices of about ``most`` bytes of text, so that memory does not depend on the texts' lengths."""
+    """The rows of ``batches`` in slices of about ``most`` bytes of text, so that memory does not depend on the texts' lengths.
+
+    What Arrow keeps of earlier batches is given back after each, as the worker process outlives its task.
+    """
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         cuts = np.flatnonzero(np.diff(ends // most)) + 1
         for start, end in zip(np.r_[0, cuts], np.r_[cuts, batch.num_rows], strict=True):
             if end > start:
                 yield batch.slice(start, end - start)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def word_grams(hashes: np.ndarray, size: int) -> np.ndarray:

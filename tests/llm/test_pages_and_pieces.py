@@ -2,6 +2,7 @@
 
 import time
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -81,6 +82,18 @@ def test_pieces_equal_the_library(spark):
     assert pieces.with_pieces(rows.limit(0), model).count() == 0
 
 
+def test_workers_keep_no_chunks_after_their_task(spark):
+    model = pieces.model_path()
+    rows = spark.range(0, 4000, 1, 16).selectExpr("id AS doc_id", "concat('word', id, ' and more') AS text")
+    assert pieces.with_pieces(rows, model).agg({"doc_id": "count"}).first()[0] == 4000
+
+    def kept(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"chunks": pa.array([len(pieces._table(model).ids)], pa.int64())})
+
+    assert {r.chunks for r in spark.range(0, 16, 1, 16).mapInArrow(kept, "chunks long").collect()} == {0}
+
+
 def _page(inside, outside=""):
     return f"<html><body><div class=menu><a href=a>Home</a><a href=b>News</a></div><article>{inside}</article>{outside}</body></html>"
 
